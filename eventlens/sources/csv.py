@@ -9,6 +9,7 @@ digits, and doubles use Java's round-tripping text form.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
@@ -29,7 +30,10 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
-READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": "", "mode": "FAILFAST"}
+# The reader maps both an unquoted empty field and a quoted "" to its null value unless the
+# quoted one is given a different stand-in, so it is read as a NUL character and mapped back.
+_EMPTY_STAND_IN = "\u0000"
+READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": _EMPTY_STAND_IN, "mode": "FAILFAST"}
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -49,6 +53,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """
     try:
         # Listing the folder happens here, so a missing folder fails at once.
-        return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+        raw = spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
     except AnalysisException as e:
         raise DataQualityError(f"cannot read CSV folder {path}: {e}") from e
+    fixes = {
+        f.name: F.when(F.col(f.name) == _EMPTY_STAND_IN, F.lit("")).otherwise(F.col(f.name))
+        for f in schema.fields
+        if isinstance(f.dataType, T.StringType)
+    }
+    return raw.withColumns(fixes) if fixes else raw
