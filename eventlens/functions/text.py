@@ -11,14 +11,12 @@ from pyspark.sql import functions as F
 
 # The characters Python's str.isspace() treats as white space: ASCII controls \t \n \v \f \r,
 # the separators \x1c-\x1f, space, NEL, no-break space and the Unicode space separators.
-# Written with \x{...} escapes, which both Java regex (Spark) and RE2 (DuckDB) understand.
-WHITESPACE_CLASS = (
-    r"[\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
-    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
-_EDGE_WHITESPACE = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
-
 # Canonical vocabularies and the action spellings folded onto them.
 CANONICAL_EVENT_TYPES = ("adhoc", "annual")
 CANONICAL_ACTIONS = ("add", "del")
@@ -30,8 +28,11 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_whitespace(c: Column | str) -> Column:
-    """Remove leading and trailing white space of any kind (tabs, no-break spaces, ...)."""
-    return F.regexp_replace(_col(c).cast("string"), _EDGE_WHITESPACE, "")
+    """Remove leading and trailing white space of any kind (tabs, no-break spaces, ...).
+
+    A character-set trim: no regular expression runs per value.
+    """
+    return F.trim(_col(c).cast("string"), F.lit(WHITESPACE_CHARS))
 
 
 def normalize_symbol(c: Column | str) -> Column:

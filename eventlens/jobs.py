@@ -208,13 +208,21 @@ def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hedge_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per class, the summary hedged with QQQ next to the unhedged summary."""
-    classified, bars = _classified(spark, data_dir), _bars(spark, data_dir)
-    parts = []
-    for label, hedge in (("QQQ", SingleBenchmarkHedge("QQQ")), ("none", NoHedge())):
-        s = stats.class_summary(enrich_events(classified, bars, hedge))
-        parts.append(s.select("classification", F.lit(label).alias("hedge"), *[c for c in s.columns if c != "classification"]))
-    return parts[0].unionByName(parts[1]).orderBy(F.asc_nulls_first("classification"), "hedge")
+    """Per class, the summary hedged with QQQ next to the unhedged summary.
+
+    Unhedged, the hedge return is 0.0 on every valid window, so the unhedged excess return is
+    the stock return. One enrichment therefore serves both hedges: each leg is emitted once per
+    hedge and the summary is grouped by class and hedge.
+    """
+    enriched = _enriched(spark, data_dir, SingleBenchmarkHedge("QQQ"))
+    both = enriched.select(
+        "classification", "holding_period_trading_days", "first_day_return",
+        F.inline(F.array(
+            F.struct(F.lit("QQQ").alias("hedge"), F.col("excess_return").alias("excess_return")),
+            F.struct(F.lit("none").alias("hedge"), F.col("stock_return").alias("excess_return")),
+        )),
+    )
+    return stats.class_summary(both, extra_keys=("hedge",))
 
 
 # Audits and research ----------------------------------------------------------------------

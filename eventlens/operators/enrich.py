@@ -6,8 +6,9 @@ legs at the end. Repeated legs, however many, cost one window.
 
 Plan: bars collapse to one row per (symbol, timestamp) with partial aggregation (shuffle 1),
 window probes and hedge probes join them in one as-of sweep partitioned by symbol (shuffle 2),
-the hedge answers join the windows (small, broadcast by adaptive execution when they fit), and
-the windows join the legs (shuffle 3, skew-split by adaptive execution).
+whose probe rows are stored once as a table in the shared folder; the hedge answers join the windows (small, broadcast by
+adaptive execution when they fit), and the windows join the legs (shuffle 3, skew-split by
+adaptive execution). The bars are read exactly once.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from eventlens.functions.returns import excess_return, holding_return, intraday_
 from eventlens.operators.asof import sweep
 from eventlens.operators.bars import collapse_bars, require_price_columns
 from eventlens.operators.hedges import HEDGE_COLUMNS, Hedge, SingleBenchmarkHedge
+from eventlens.session import checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +59,10 @@ def price_windows(
                 F.lit(None).cast("timestamp_ntz").alias("eff_date"),
             )
         )
-    swept = sweep(collapsed, probes)
+    # The probe results feed the stock windows and every hedge lookup. Catalyst pushes different
+    # filters into each branch, so without materialising them the bars would be scanned, collapsed
+    # and swept once per branch; the stored probe rows are few compared with the bars.
+    swept = checkpointed(sweep(collapsed, probes), "asof-probes")
     at_ann, at_eff = F.col("role") == 0, F.col("role") == 1
     # Grouping by keys that start with the sweep's partition key needs no new shuffle.
     found = swept.where(F.col("role") < 2).groupBy("symbol", "ann_date", "eff_date").agg(

@@ -31,17 +31,24 @@ def _optional_avg(df: DataFrame, c: str):
     return F.lit(None).cast("double")
 
 
-def class_summary(enriched: DataFrame, approximate_median: bool = False, accuracy: int = 10_000) -> DataFrame:
+def class_summary(
+    enriched: DataFrame,
+    approximate_median: bool = False,
+    accuracy: int = 10_000,
+    extra_keys: tuple[str, ...] = (),
+) -> DataFrame:
     """One row per class with measurable legs, ordered by class.
 
     ``event_count``, ``mean_excess_return``, ``median_excess_return`` (exact and interpolated,
     or a sketch estimate with ``approximate_median``), ``win_rate`` (share strictly above 0),
     ``avg_holding_period_trading_days`` and ``avg_first_day_return`` (mean of non-null values;
-    null when the column is absent). A null class forms its own row.
+    null when the column is absent). A null class forms its own row. ``extra_keys`` split each
+    class further (they follow ``classification`` in the output and the ordering).
     """
-    for c in ("classification", "excess_return"):
+    for c in ("classification", "excess_return", *extra_keys):
         if c not in enriched.columns:
             raise DataQualityError(f"enriched legs lack column {c} needed for the summary")
+    keys = ["classification", *extra_keys]
     m = measurable_legs(enriched)
     metrics = [
         F.count(F.lit(1)).alias("event_count"),
@@ -52,20 +59,20 @@ def class_summary(enriched: DataFrame, approximate_median: bool = False, accurac
     ]
     if approximate_median:
         metrics.append(F.percentile_approx("excess_return", 0.5, accuracy).alias("median_excess_return"))
-        agg = m.groupBy("classification").agg(*metrics)
+        agg = m.groupBy(*keys).agg(*metrics)
     else:
-        agg = m.groupBy("classification").agg(*metrics)
-        med = exact_quantiles(m, "excess_return", [0.5], ["median_excess_return"], ["classification"])
-        agg = null_safe_join(agg, med, ["classification"], "left")
+        agg = m.groupBy(*keys).agg(*metrics)
+        med = exact_quantiles(m, "excess_return", [0.5], ["median_excess_return"], keys)
+        agg = null_safe_join(agg, med, keys, "left")
     return agg.select(
-        "classification",
+        *keys,
         F.col("event_count").cast("bigint").alias("event_count"),
         "mean_excess_return",
         "median_excess_return",
         "win_rate",
         "avg_holding_period_trading_days",
         "avg_first_day_return",
-    ).orderBy(F.asc_nulls_first("classification"))
+    ).orderBy(*[F.asc_nulls_first(k) for k in keys])
 
 
 def class_moments(enriched: DataFrame) -> DataFrame:

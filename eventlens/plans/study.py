@@ -1,9 +1,9 @@
 """The whole event study as one plan: load, classify, enrich, flag, summarise, write.
 
 Each stage is a ``DataFrame -> DataFrame`` function, so Catalyst plans the chain at the first
-action. The flagged legs feed two writes and the summary, so they are checkpointed once to the
-shared folder: that cuts the lineage, survives lost executors and avoids pricing the legs three
-times.
+action. The flagged legs feed two writes and the summary, so they are stored once as a table in
+the shared folder: that cuts the lineage, survives lost executors and avoids pricing the legs
+three times.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from eventlens.operators.events import (
 from eventlens.operators.hedges import Hedge, get_hedge
 from eventlens.operators.quality import enrichment_coverage
 from eventlens.operators.stats import DEFAULT_OUTLIER_THRESHOLD, class_summary, flag_outliers
-from eventlens.session import shared_dir
+from eventlens.session import checkpointed
 from eventlens.sources.csv import ENRICHED_FOLDER, SUMMARY_FOLDER, write_csv
 
 log = logging.getLogger(__name__)
@@ -89,8 +89,7 @@ def summarise_and_flag(
     """
     flagged = flag_outliers(enriched, threshold)
     if output_dir is not None:
-        shared_dir(flagged.sparkSession)
-        flagged = flagged.checkpoint(eager=True)
+        flagged = checkpointed(flagged, "flagged-legs")
     summary = class_summary(flagged)
     if output_dir is not None:
         write_csv(flagged, f"{output_dir.rstrip('/')}/{ENRICHED_FOLDER}")
@@ -133,8 +132,7 @@ def run_event_study(
 
     write = run_summary and output_dir is not None
     if write or report:
-        shared_dir(flagged.sparkSession)
-        flagged = flagged.checkpoint(eager=True)
+        flagged = checkpointed(flagged, "flagged-legs")
     if report:
         report_coverage(flagged, bars)
     flagged = flagged.drop(*[c for c in DIAGNOSTIC_COLUMNS if c in flagged.columns])

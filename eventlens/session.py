@@ -6,7 +6,7 @@ import logging
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -51,3 +51,17 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused path in the shared folder, for one run's output."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise ``df`` as a Parquet table in the shared folder and read it back.
+
+    Used where one intermediate result has several consumers: they read the stored rows instead
+    of each recomputing the plan, the lineage is cut, and a lost executor costs a re-read, not a
+    recomputation. (An RDD checkpoint would compute the plan twice, once to count and once to
+    write; a table write computes it once and stores it columnar.)
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
