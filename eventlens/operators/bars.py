@@ -93,13 +93,15 @@ def collapse_bars(bars: DataFrame, order_cols: Sequence[str] = S.BAR_ROW_KEY) ->
     """One price record per (symbol, exact timestamp): the first line's prices and the count.
 
     Output ``symbol, date, open, close, bar_rows``. Prices come from the first line in input
-    order, taken as they are (null, zero or negative) and never filled from another line;
+    order, taken as they are (null, zero or negative; NaN counts as null) and never filled from
+    another line;
     ``bar_rows`` counts every line of the pair. Bars with a null symbol are left out.
     ``min_by`` and ``count`` aggregate partially before the shuffle, so a pair repeated in
     thousands of files still costs one row per partition.
     """
     require_price_columns(bars)
-    first = F.min_by(F.struct("open", "close"), input_order(bars, order_cols))
+    prices = F.struct(nan_to_null("open").alias("open"), nan_to_null("close").alias("close"))
+    first = F.min_by(prices, input_order(bars, order_cols))
     return (
         bars.where(F.col("symbol").isNotNull())
         .groupBy("symbol", "date")
