@@ -17,10 +17,11 @@ from eventlens.operators import asof, bars as bars_ops, events, quality, stats
 from eventlens.operators.bars import collapse_bars, load_bars
 from eventlens.operators.enrich import enrich_events
 from eventlens.operators.hedges import Hedge, NoHedge, SingleBenchmarkHedge, get_hedge, normalize_symbol_text
+from eventlens.plans.incremental import IncrementalStudy
 from eventlens.plans.study import run_event_study, summarise_and_flag
 from eventlens.session import fresh_folder
 from eventlens.sources import csv as csv_io
-from eventlens.sources.tables import read_announcements, read_daily_bars
+from eventlens.sources.tables import read_announcements, read_daily_bars, read_deliveries
 
 LEG_KEY = list(S.LEG_KEY)
 
@@ -342,3 +343,28 @@ def summary_csv_reload(spark: SparkSession, data_dir: str, output_dir: str | Non
         read_announcements(spark, data_dir), read_daily_bars(spark, data_dir), output_dir=out, report=False,
     )
     return csv_io.read_csv(spark, f"{out}/{csv_io.SUMMARY_FOLDER}", S.SUMMARY_SCHEMA)
+
+
+# Incremental ------------------------------------------------------------------------------
+
+
+def incremental_event_study(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The study kept in a store and updated run by run as deliveries are received.
+
+    Deliveries are taken in order of arrival in four runs, cut at the quartiles of their
+    arrival times; each run processes only the files not yet processed, re-prices stored legs
+    whose tickers received bars, and rewrites the summary folder. Returns the stored legs after
+    the last run, which equal the hedged study on all files.
+    """
+    store = IncrementalStudy(spark, store_dir or fresh_folder(spark, "incremental_study"))
+    deliveries = read_deliveries(spark, data_dir)
+    announcements, raw_bars = read_announcements(spark, data_dir), read_daily_bars(spark, data_dir)
+    # Three timestamps from a one-row sketch aggregate: the run boundaries.
+    cuts = deliveries.agg(F.percentile_approx("received_at", [0.25, 0.5, 0.75]).alias("q")).first()["q"] or []
+    for until in [*cuts, None]:
+        store.run(deliveries, announcements, raw_bars, received_until=until, summary_dir=store.root)
+    return store.enriched().select(
+        *LEG_KEY[:2], "action", "ticker", "classification", "entry_date", "exit_date",
+        "holding_period_trading_days", "stock_return", "hedge_return", "excess_return",
+        "first_day_return", "is_outlier",
+    )

@@ -312,6 +312,11 @@ BARS_SCHEMA_CHECK = """SELECT raw_name, target_name, raw_name IN (SELECT column_
 FROM (VALUES ('Date', 'date'), ('Symbol', 'symbol'), ('open_daily', 'open'), ('close_daily', 'close'),
              ('volume_daily', 'volume')) t(raw_name, target_name)"""
 
+INCREMENTAL_EVENT_STUDY = f"""WITH {ENRICHED_QQQ_CTE}, {FLAGS_CTE}
+SELECT delivery_id, sheet_row, action, ticker, classification, entry_date, exit_date, holding_period_trading_days,
+       stock_return, hedge_return, excess_return, first_day_return, is_outlier
+FROM flagged"""
+
 SUMMARY_CSV_RELOAD = CLASS_SUMMARY
 
 SUMMARISE_AND_FLAG = CLASS_SUMMARY
@@ -359,4 +364,5 @@ REFERENCE_SQL = {
     "first_symbols": FIRST_SYMBOLS,
     "measurable_legs": MEASURABLE_LEGS,
     "outlier_counts": OUTLIER_COUNTS,
+    "incremental_event_study": INCREMENTAL_EVENT_STUDY,
 }

@@ -43,17 +43,21 @@ def _window_probes(windows: DataFrame) -> DataFrame:
     )
 
 
-def price_windows(
-    windows: DataFrame, bars: DataFrame, hedge: Hedge, keep_diagnostics: bool = False
-) -> DataFrame:
-    """Enrichment columns for distinct windows ``(symbol, ann_date, eff_date)``."""
+def stock_windows(
+    windows: DataFrame, bars: DataFrame, extra_probes: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """Stock-side as-of results for distinct windows ``(symbol, ann_date, eff_date)``.
+
+    Returns ``(stock, answers)``: per window the unmasked entry and exit bars, the line count
+    between them, the first-day return, ``valid`` and ``ticker_has_bars``; and the as-of answers
+    (``symbol, t, next_bar, prev_bar``) for ``extra_probes``, answered in the same sweep.
+    """
     require_price_columns(bars)
     collapsed = collapse_bars(bars)
     probes = _window_probes(windows)
-    hedge_probes = hedge.probes(windows)
-    if hedge_probes is not None:
+    if extra_probes is not None:
         probes = probes.unionByName(
-            hedge_probes.select(
+            extra_probes.select(
                 "symbol", "t", F.lit(2).alias("role"),
                 F.lit(None).cast("timestamp_ntz").alias("ann_date"),
                 F.lit(None).cast("timestamp_ntz").alias("eff_date"),
@@ -74,7 +78,7 @@ def price_windows(
     )
     answers = (
         swept.where(F.col("role") == 2).select("symbol", "t", "next_bar", "prev_bar")
-        if hedge_probes is not None
+        if extra_probes is not None
         else None
     )
     valid = (
@@ -93,8 +97,21 @@ def price_windows(
         intraday_return("entry_bar.open", "entry_bar.close").alias("first_day_return"),
         (F.col("exit_bar").isNotNull() | F.col("after_eff_bar").isNotNull()).alias("ticker_has_bars"),
     )
-    # The hedge sees every window; its columns are masked below wherever the stock window is
-    # invalid, so a hedge never has to check validity itself.
+    return stock, answers
+
+
+def finish_windows(
+    stock: DataFrame,
+    bars: DataFrame,
+    hedge: Hedge,
+    answers: DataFrame | None,
+    keep_diagnostics: bool = False,
+) -> DataFrame:
+    """Apply the hedge to stock-side window results and mask invalid windows.
+
+    The hedge sees every window; its columns are masked wherever the stock window is invalid,
+    so a hedge never has to check validity itself.
+    """
     priced = hedge.apply(stock, bars, answers)
     missing = [c for c in HEDGE_COLUMNS if c not in priced.columns]
     if missing:
@@ -104,17 +121,17 @@ def price_windows(
         return F.when(F.col("valid"), F.col(c))
 
     stock_return = holding_return("entry_open", "exit_close")
-    out = priced.select(
+    return priced.select(
         "symbol", "ann_date", "eff_date",
         masked("entry_date").alias("entry_date"),
         masked("exit_date").alias("exit_date"),
         masked("entry_open").alias("entry_open"),
         masked("exit_close").alias("exit_close"),
-        masked("hedge_entry_open").alias("hedge_entry_open"),
-        masked("hedge_exit_close").alias("hedge_exit_close"),
+        masked("hedge_entry_open").cast("double").alias("hedge_entry_open"),
+        masked("hedge_exit_close").cast("double").alias("hedge_exit_close"),
         masked("holding_period_trading_days").cast("bigint").alias("holding_period_trading_days"),
         F.when(F.col("valid"), stock_return).alias("stock_return"),
-        masked("hedge_return").alias("hedge_return"),
+        masked("hedge_return").cast("double").alias("hedge_return"),
         F.when(F.col("valid"), excess_return(stock_return, F.col("hedge_return"))).alias("excess_return"),
         masked("first_day_return").alias("first_day_return"),
         *(
@@ -127,7 +144,33 @@ def price_windows(
             else []
         ),
     )
-    return out
+
+
+def price_windows(
+    windows: DataFrame, bars: DataFrame, hedge: Hedge, keep_diagnostics: bool = False
+) -> DataFrame:
+    """Enrichment columns for distinct windows ``(symbol, ann_date, eff_date)``."""
+    stock, answers = stock_windows(windows, bars, hedge.probes(windows))
+    return finish_windows(stock, bars, hedge, answers, keep_diagnostics)
+
+
+def leg_windows(legs: DataFrame) -> DataFrame:
+    """Distinct ``(symbol, ann_date, eff_date)`` windows of legs with a ticker and both dates."""
+    return (
+        legs.where(
+            F.col("ticker").isNotNull() & F.col("ann_date").isNotNull() & F.col("eff_date").isNotNull()
+        )
+        .select(F.col("ticker").alias("symbol"), "ann_date", "eff_date")
+        .distinct()
+    )
+
+
+def attach_windows(legs: DataFrame, priced: DataFrame) -> DataFrame:
+    """Join priced windows back to the legs; leg columns first and unchanged."""
+    priced = priced.withColumnRenamed("symbol", "ticker")
+    added = [c for c in priced.columns if c not in ("ticker", "ann_date", "eff_date")]
+    joined = legs.join(priced, ["ticker", "ann_date", "eff_date"], "left")
+    return joined.select(*legs.columns, *added)
 
 
 def enrich_events(
@@ -149,17 +192,8 @@ def enrich_events(
             raise DataQualityError(f"legs lack column {c} needed for enrichment")
     require_price_columns(bars)
     hedge = hedge if hedge is not None else SingleBenchmarkHedge()
-    windows = (
-        legs.where(
-            F.col("ticker").isNotNull() & F.col("ann_date").isNotNull() & F.col("eff_date").isNotNull()
-        )
-        .select(F.col("ticker").alias("symbol"), "ann_date", "eff_date")
-        .distinct()
-    )
-    priced = price_windows(windows, bars, hedge, keep_diagnostics).withColumnRenamed("symbol", "ticker")
-    added = [c for c in priced.columns if c not in ("ticker", "ann_date", "eff_date")]
-    joined = legs.join(priced, ["ticker", "ann_date", "eff_date"], "left")
-    return joined.select(*legs.columns, *added)
+    priced = price_windows(leg_windows(legs), bars, hedge, keep_diagnostics)
+    return attach_windows(legs, priced)
 
 
 def coverage_counts(enriched: DataFrame) -> DataFrame:

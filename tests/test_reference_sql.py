@@ -50,6 +50,7 @@ JOBS = {
     "first_symbols": jobs.first_symbols,
     "measurable_legs": jobs.measurable_legs,
     "outlier_counts": jobs.outlier_counts,
+    "incremental_event_study": jobs.incremental_event_study,
 }
 
 ORDERED = {"first_legs", "first_symbols", "distinct_tickers", "class_summary", "leg_frequencies",
