@@ -312,6 +312,21 @@ BARS_SCHEMA_CHECK = """SELECT raw_name, target_name, raw_name IN (SELECT column_
 FROM (VALUES ('Date', 'date'), ('Symbol', 'symbol'), ('open_daily', 'open'), ('close_daily', 'close'),
              ('volume_daily', 'volume')) t(raw_name, target_name)"""
 
+# The example user hedge: QQQ priced exactly on the stock's own entry and exit dates.
+ENRICH_CUSTOM_HEDGE = f"""WITH {_enriched_cte(None)},
+qpx AS (SELECT date, open, close FROM px WHERE symbol = 'QQQ'),
+custom AS (
+  SELECT e.*, qi.open AS c_open, qx.close AS c_close
+  FROM enriched e LEFT JOIN qpx qi ON qi.date = e.entry_date LEFT JOIN qpx qx ON qx.date = e.exit_date
+)
+SELECT delivery_id, sheet_row, ann_date, eff_date, ticker, action, event_type, trade_est_mm, classification,
+       entry_date, exit_date, entry_open, exit_close, c_open AS hedge_entry_open, c_close AS hedge_exit_close,
+       holding_period_trading_days, stock_return,
+       CASE WHEN c_open <> 0 AND c_close <> 0 THEN (c_close - c_open) / c_open END AS hedge_return,
+       stock_return - CASE WHEN c_open <> 0 AND c_close <> 0 THEN (c_close - c_open) / c_open END AS excess_return,
+       first_day_return
+FROM custom"""
+
 INCREMENTAL_EVENT_STUDY = f"""WITH {ENRICHED_QQQ_CTE}, {FLAGS_CTE}
 SELECT delivery_id, sheet_row, action, ticker, classification, entry_date, exit_date, holding_period_trading_days,
        stock_return, hedge_return, excess_return, first_day_return, is_outlier
@@ -365,4 +380,5 @@ REFERENCE_SQL = {
     "measurable_legs": MEASURABLE_LEGS,
     "outlier_counts": OUTLIER_COUNTS,
     "incremental_event_study": INCREMENTAL_EVENT_STUDY,
+    "enrich_custom_hedge": ENRICH_CUSTOM_HEDGE,
 }
