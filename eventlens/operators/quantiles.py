@@ -23,6 +23,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.session import broadcast_if_small
+
 SKETCH_ACCURACY = 10_000
 BRACKET_HALF_WIDTH = 1e-3
 SMALL_GROUP = 100_000
@@ -86,8 +88,8 @@ def exact_quantiles(
     brackets = st.select(*g, F.inline(F.array(*spec)))
     # Values joined with their brackets: the bracket table has one row per group and quantile.
     # Ungrouped, that is a proven len(probs) rows, so it is broadcast outright; grouped, its
-    # size follows the number of groups and adaptive execution decides from runtime sizes.
-    tagged = null_safe_join(vals, F.broadcast(brackets) if ungrouped else brackets, g)
+    # size follows the number of groups, so it is counted before being broadcast.
+    tagged = null_safe_join(vals, F.broadcast(brackets) if ungrouped else broadcast_if_small(brackets), g)
     below = tagged.groupBy(*g, "i").agg(F.count_if(F.col("x") < F.col("lo")).alias("below"))
     inside = (
         tagged.where((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi")))

@@ -3,7 +3,9 @@
 A *measurable* leg has a non-null excess return; every summary metric uses only those. Class
 statistics are grouped aggregates with partial (map-side) aggregation, and the flags join the
 few class rows back to the legs — never a window over a whole class, which would put a class
-holding a third of all legs into one task.
+holding a third of all legs into one task. Each statistic reads its input several times (moments,
+sketch, ranks), so the few columns it needs are stored once as a table in the shared folder and
+the upstream plan (loading and pricing) runs once.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from eventlens.errors import DataQualityError
 from eventlens.functions.returns import nan_to_null
 from eventlens.operators.quantiles import exact_quantiles, null_safe_join
+from eventlens.session import broadcast_if_small, checkpointed
 
 DEFAULT_OUTLIER_THRESHOLD = 2.0
 
@@ -49,7 +52,8 @@ def class_summary(
         if c not in enriched.columns:
             raise DataQualityError(f"enriched legs lack column {c} needed for the summary")
     keys = ["classification", *extra_keys]
-    m = measurable_legs(enriched)
+    needed = [c for c in (*keys, "excess_return", "holding_period_trading_days", "first_day_return") if c in enriched.columns]
+    m = checkpointed(measurable_legs(enriched).select(*needed), "measurable-legs")
     metrics = [
         F.count(F.lit(1)).alias("event_count"),
         F.avg("excess_return").alias("mean_excess_return"),
@@ -101,7 +105,10 @@ def flag_outliers(enriched: DataFrame, threshold: float = DEFAULT_OUTLIER_THRESH
         raise ValueError(f"outlier threshold must be non-negative, got {threshold!r}")
     if "classification" not in enriched.columns or "excess_return" not in enriched.columns:
         return enriched.withColumn("is_outlier", F.lit(False))
-    moments = class_moments(enriched)
+    enriched = checkpointed(enriched, "legs-to-flag")
+    # One row per class: broadcast after a size check, so a class holding a third of all legs
+    # is never gathered into one join task.
+    moments = broadcast_if_small(class_moments(enriched))
     joined = enriched.join(moments, "classification", "left")
     x = nan_to_null("excess_return")
     z = F.when(F.col("_std") == 0, F.lit(0.0)).otherwise((x - F.col("_mean")) / F.col("_std"))
@@ -143,7 +150,7 @@ def return_distribution(enriched: DataFrame) -> DataFrame:
     One row; quartiles interpolate linearly between order statistics. All statistics are null
     when there is no measurable leg, and ``std`` is null for a single one.
     """
-    m = measurable_legs(enriched)
+    m = checkpointed(measurable_legs(enriched).select("excess_return"), "measurable-returns")
     moments = m.agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("excess_return").alias("mean"),

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
@@ -65,3 +66,18 @@ def checkpointed(df: DataFrame, name: str = "stage") -> DataFrame:
     path = fresh_folder(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+# Above this many rows a small-side table is joined with a shuffle instead of being broadcast.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when a count shows at most ``max_rows`` rows, else ``df``.
+
+    The count is one small job over a table that is expected to be small (class statistics,
+    delivered-file lists, per-timestamp lookups); beyond the limit the join falls back to a
+    shuffle join, with adaptive execution splitting skewed partitions. Pass a stored table when
+    recomputing ``df`` would be costly.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

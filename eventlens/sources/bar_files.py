@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.errors import DataQualityError
+from eventlens.session import broadcast_if_small
 
 NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
 
@@ -52,7 +53,8 @@ def read_bar_files(spark: SparkSession, folder: str, deliveries: DataFrame) -> D
     missing = [r.file_name for r in listed.join(found, "file_name", "left_anti").limit(20).collect()]
     if missing:
         raise DataQualityError(f"bar files missing from {folder}: {', '.join(missing)}")
-    return lines.join(listed, "file_name").select(
+    # The file list is broadcast (after a size check) so bar lines are not shuffled to be tagged.
+    return lines.join(broadcast_if_small(listed), "file_name").select(
         "delivery_id", "row_in_file", "Date", "Symbol", "open_daily", "close_daily",
         F.col("volume_daily").cast("bigint").alias("volume_daily"),
     )
