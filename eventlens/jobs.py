@@ -368,3 +368,22 @@ def incremental_event_study(spark: SparkSession, data_dir: str, store_dir: str |
         "holding_period_trading_days", "stock_return", "hedge_return", "excess_return",
         "first_day_return", "is_outlier",
     )
+
+
+# Further data-quality reports ---------------------------------------------------------------
+
+
+def bar_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated bars whose prices disagree, with first and last line in input order."""
+    return quality.bar_restatements(_bars(spark, data_dir))
+
+
+def repeated_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legs repeated by pasted rows or re-issued workbooks, with their effective-date range."""
+    return quality.repeated_legs(_legs(spark, data_dir))
+
+
+def workbook_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per workbook, days between its latest announcement and its arrival; backfills flagged."""
+    parsed = events.parse_event_dates(read_announcements(spark, data_dir))
+    return quality.workbook_arrival_lag(parsed, read_deliveries(spark, data_dir))

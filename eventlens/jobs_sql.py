@@ -338,6 +338,35 @@ SUMMARISE_AND_FLAG = CLASS_SUMMARY
 
 ENRICHED_CSV_ROUND_TRIP = EVENT_STUDY
 
+BAR_RESTATEMENTS = f"""WITH {BARS_CTE},
+g AS (
+  SELECT symbol, date, count(*) AS bar_rows,
+         first(open ORDER BY delivery_id, row_in_file) AS first_open,
+         first(close ORDER BY delivery_id, row_in_file) AS first_close,
+         first(open ORDER BY delivery_id DESC, row_in_file DESC) AS last_open,
+         first(close ORDER BY delivery_id DESC, row_in_file DESC) AS last_close,
+         min(close) AS min_close, max(close) AS max_close,
+         count(DISTINCT (open, close)) AS variants,
+         count(open) AS n_open, count(close) AS n_close
+  FROM bars WHERE symbol IS NOT NULL GROUP BY symbol, date
+)
+SELECT symbol, date, bar_rows, first_open, first_close, last_open, last_close, min_close, max_close
+FROM g
+WHERE bar_rows > 1 AND (variants > 1 OR (n_open > 0 AND n_open < bar_rows) OR (n_close > 0 AND n_close < bar_rows))"""
+
+REPEATED_LEGS = f"""WITH {LEGS_CTE}
+SELECT ticker, action, ann_date, count(*)::BIGINT AS legs, min(delivery_id) AS first_delivery_id,
+       max(delivery_id) AS last_delivery_id, min(eff_date) AS first_eff_date, max(eff_date) AS last_eff_date
+FROM legs GROUP BY ticker, action, ann_date HAVING count(*) > 1"""
+
+WORKBOOK_ARRIVAL_LAG = f"""WITH {PARSED_CTE},
+w AS (SELECT delivery_id, count(*)::BIGINT AS rows, min(ann_date) AS first_ann_date, max(ann_date) AS last_ann_date
+      FROM parsed GROUP BY delivery_id)
+SELECT w.delivery_id, d.file_name, d.received_at, w.rows, w.first_ann_date, w.last_ann_date,
+       (CAST(d.received_at AS DATE) - CAST(w.last_ann_date AS DATE))::INT AS lag_days,
+       coalesce((CAST(d.received_at AS DATE) - CAST(w.last_ann_date AS DATE)) > 90, false) AS is_backfill
+FROM w JOIN deliveries d ON d.delivery_id = w.delivery_id AND d.kind = 'events'"""
+
 # Job name -> reference SQL.
 REFERENCE_SQL = {
     "classify_legs": CLASSIFY_LEGS,
@@ -381,4 +410,7 @@ REFERENCE_SQL = {
     "outlier_counts": OUTLIER_COUNTS,
     "incremental_event_study": INCREMENTAL_EVENT_STUDY,
     "enrich_custom_hedge": ENRICH_CUSTOM_HEDGE,
+    "bar_restatements": BAR_RESTATEMENTS,
+    "repeated_legs": REPEATED_LEGS,
+    "workbook_arrival_lag": WORKBOOK_ARRIVAL_LAG,
 }

@@ -67,3 +67,74 @@ def unenriched_legs(enriched: DataFrame) -> DataFrame:
     return enriched.where(F.col("excess_return").isNull()).select(
         "delivery_id", "sheet_row", "action", "ticker", "ann_date", "eff_date", reason.alias("reason")
     )
+
+
+def bar_restatements(bars: DataFrame, order_cols=("delivery_id", "row_in_file")) -> DataFrame:
+    """Repeated bars (same symbol and timestamp) whose prices disagree.
+
+    Pricing takes the first line in input order, so a later restated line never changes a
+    return; this lists where that choice matters: line count, the first and last line's prices
+    in input order, and the lowest and highest close. All aggregates combine partially, so a
+    pair repeated in many files costs one row per partition before the shuffle.
+    """
+    order = F.struct(*order_cols)
+    prices = F.struct("open", "close")
+    grouped = bars.where(F.col("symbol").isNotNull()).groupBy("symbol", "date").agg(
+        F.count(F.lit(1)).alias("bar_rows"),
+        F.min_by(prices, order).alias("first"),
+        F.max_by(prices, order).alias("last"),
+        F.min("open").alias("_min_open"), F.max("open").alias("_max_open"),
+        F.min("close").alias("min_close"), F.max("close").alias("max_close"),
+        F.count("open").alias("_n_open"), F.count("close").alias("_n_close"),
+    )
+    mixed_nulls = ((F.col("_n_open") > 0) & (F.col("_n_open") < F.col("bar_rows"))) | (
+        (F.col("_n_close") > 0) & (F.col("_n_close") < F.col("bar_rows"))
+    )
+    differ = (F.col("_min_open") != F.col("_max_open")) | (F.col("min_close") != F.col("max_close")) | mixed_nulls
+    return grouped.where((F.col("bar_rows") > 1) & differ).select(
+        "symbol", "date", "bar_rows",
+        F.col("first.open").alias("first_open"), F.col("first.close").alias("first_close"),
+        F.col("last.open").alias("last_open"), F.col("last.close").alias("last_close"),
+        "min_close", "max_close",
+    )
+
+
+def repeated_legs(legs: DataFrame) -> DataFrame:
+    """Legs naming the same ticker, action and announcement time more than once.
+
+    Rows pasted twice in a sheet and rows repeated by re-issued workbooks (often with a
+    corrected effective date) all stay in the study as separate legs; this shows where, with the
+    first and last workbook and the range of effective dates among the repeats.
+    """
+    return (
+        legs.groupBy("ticker", "action", "ann_date")
+        .agg(
+            F.count(F.lit(1)).alias("legs"),
+            F.min("delivery_id").alias("first_delivery_id"),
+            F.max("delivery_id").alias("last_delivery_id"),
+            F.min("eff_date").alias("first_eff_date"),
+            F.max("eff_date").alias("last_eff_date"),
+        )
+        .where(F.col("legs") > 1)
+    )
+
+
+def workbook_arrival_lag(parsed: DataFrame, deliveries: DataFrame, backfill_days: int = 90) -> DataFrame:
+    """Per workbook: its announcement dates, arrival time and how long after them it arrived.
+
+    ``parsed`` holds raw rows with parsed ``ann_date``. A workbook arriving more than
+    ``backfill_days`` after its latest announcement is a backfill: its events were priced late.
+    Workbooks whose dates all fail to parse have null dates and lag.
+    """
+    per_workbook = parsed.groupBy("delivery_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("ann_date").alias("first_ann_date"),
+        F.max("ann_date").alias("last_ann_date"),
+    )
+    listed = deliveries.where(F.col("kind") == "events").select("delivery_id", "file_name", "received_at")
+    lag = F.datediff(F.to_date("received_at"), F.to_date("last_ann_date"))
+    return per_workbook.join(listed, "delivery_id").select(
+        "delivery_id", "file_name", "received_at", "rows", "first_ann_date", "last_ann_date",
+        lag.alias("lag_days"),
+        F.coalesce(lag > F.lit(backfill_days), F.lit(False)).alias("is_backfill"),
+    )

@@ -52,6 +52,9 @@ JOBS = {
     "outlier_counts": jobs.outlier_counts,
     "incremental_event_study": jobs.incremental_event_study,
     "enrich_custom_hedge": jobs.enrich_custom_hedge,
+    "bar_restatements": jobs.bar_restatements,
+    "repeated_legs": jobs.repeated_legs,
+    "workbook_arrival_lag": jobs.workbook_arrival_lag,
 }
 
 ORDERED = {"first_legs", "first_symbols", "distinct_tickers", "class_summary", "leg_frequencies",
