@@ -6,9 +6,10 @@ legs at the end. Repeated legs, however many, cost one window.
 
 Plan: bars collapse to one row per (symbol, timestamp) with partial aggregation (shuffle 1),
 window probes and hedge probes join them in one as-of sweep partitioned by symbol (shuffle 2),
-whose probe rows are stored once as a table in the shared folder; the hedge answers join the windows (small, broadcast by
-adaptive execution when they fit), and the windows join the legs (shuffle 3, skew-split by
-adaptive execution). The bars are read exactly once.
+whose probe rows are stored once as a table in the shared folder; the hedge answers (one row
+per distinct event time) join the windows by broadcast after a size check, and the priced
+windows join the legs (shuffle 3, skew-split by adaptive execution). The bars are read exactly
+once.
 """
 
 from __future__ import annotations
@@ -166,7 +167,11 @@ def leg_windows(legs: DataFrame) -> DataFrame:
 
 
 def attach_windows(legs: DataFrame, priced: DataFrame) -> DataFrame:
-    """Join priced windows back to the legs; leg columns first and unchanged."""
+    """Join priced windows back to the legs; leg columns first and unchanged.
+
+    Each window has one priced row, so a key repeated by many copied legs is skewed on the legs
+    side only; adaptive execution splits such a partition and replicates the single window row.
+    """
     priced = priced.withColumnRenamed("symbol", "ticker")
     added = [c for c in priced.columns if c not in ("ticker", "ann_date", "eff_date")]
     joined = legs.join(priced, ["ticker", "ann_date", "eff_date"], "left")

@@ -34,6 +34,7 @@ from eventlens.operators.enrich import attach_windows, finish_windows, leg_windo
 from eventlens.operators.events import classify_legs, load_events, typed
 from eventlens.operators.hedges import Hedge, NoHedge, get_hedge
 from eventlens.operators.stats import DEFAULT_OUTLIER_THRESHOLD, class_summary, flag_outliers
+from eventlens.session import broadcast_if_small, checkpointed
 from eventlens.sources.csv import SUMMARY_FOLDER, write_csv
 
 log = logging.getLogger(__name__)
@@ -134,6 +135,9 @@ class IncrementalStudy:
         legs = self.legs()
         bars = self.bars()
         touched = touched_symbols.select("symbol").where(F.col("symbol").isNotNull()).distinct()
+        # The symbols of one batch: stored once and broadcast after a size check, so the stored
+        # bars are filtered where they are read instead of being shuffled to meet them.
+        touched = broadcast_if_small(checkpointed(touched, "touched-symbols"))
 
         windows = leg_windows(legs)
         redo = windows.join(touched, "symbol", "left_semi")
