@@ -14,12 +14,9 @@ once.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens import schemas as S
 from eventlens.errors import DataQualityError
 from eventlens.functions.returns import excess_return, holding_return, intraday_return
 from eventlens.operators.asof import sweep
@@ -27,8 +24,6 @@ from eventlens.operators.bars import collapse_bars, require_price_columns
 from eventlens.operators.hedges import HEDGE_COLUMNS, Hedge, SingleBenchmarkHedge
 from eventlens.session import checkpointed
 
-log = logging.getLogger(__name__)
-
 DIAGNOSTIC_COLUMNS = ("found_entry_date", "found_exit_date", "ticker_has_bars")
 
 
@@ -199,31 +194,3 @@ def enrich_events(
     hedge = hedge if hedge is not None else SingleBenchmarkHedge()
     priced = price_windows(leg_windows(legs), bars, hedge, keep_diagnostics)
     return attach_windows(legs, priced)
-
-
-def coverage_counts(enriched: DataFrame) -> DataFrame:
-    """Total, enriched and unenriched legs with the unenriched percentage (0 with no legs)."""
-    return enriched.agg(
-        F.count(F.lit(1)).alias("total_legs"),
-        F.count("excess_return").alias("enriched_legs"),
-    ).select(
-        "total_legs",
-        "enriched_legs",
-        (F.col("total_legs") - F.col("enriched_legs")).alias("unenriched_legs"),
-        F.coalesce(
-            100.0 * (F.col("total_legs") - F.col("enriched_legs")) / F.nullif(F.col("total_legs"), F.lit(0)),
-            F.lit(0.0),
-        ).alias("pct_unenriched"),
-    )
-
-
-def log_coverage(enriched: DataFrame) -> None:
-    """Log how many legs were enriched (one small aggregate job)."""
-    row = coverage_counts(enriched).first()
-    log.info(
-        "enrichment: %s legs, %s enriched, %s unenriched (%.1f%%)",
-        row["total_legs"], row["enriched_legs"], row["unenriched_legs"], row["pct_unenriched"],
-    )
-
-
-LEG_ENRICHED_COLUMNS = S.LEG_COLUMNS + ("classification",) + S.ENRICHMENT_COLUMNS

@@ -240,11 +240,6 @@ def first_legs(legs: DataFrame, n: int = 10) -> DataFrame:
     return ordered.select(F.row_number().over(w).cast("int").alias("position"), *legs.columns)
 
 
-def empty_legs(spark: SparkSession) -> DataFrame:
-    """An empty legs table with the standard schema."""
-    return spark.createDataFrame([], S.LEGS_SCHEMA)
-
-
 def typed(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select ``schema``'s columns from ``df`` cast to its types, in its order."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -1,10 +1,10 @@
 """Hedges: what an event leg's return is measured against.
 
 A hedge turns holding windows into three columns, ``hedge_entry_open``, ``hedge_exit_close`` and
-``hedge_return``. It receives the distinct windows (with ``ann_date``, ``eff_date``, ``entry_date``,
-``exit_date`` and ``valid``; results for invalid windows are discarded), all cleaned bars, and the answers to any as-of probes it
-asked for. Probes are answered in the same sweep that prices the stocks, so a benchmark hedge
-costs no second scan of the bars.
+``hedge_return``. It receives the distinct windows (with ``ann_date``, ``eff_date``,
+``entry_date``, ``exit_date`` and ``valid``; results for invalid windows are discarded), all
+cleaned bars, and the answers to any as-of probes it asked for. Probes are answered in the same
+sweep that prices the stocks, so a benchmark hedge costs no second scan of the bars.
 
 To write your own hedge, subclass :class:`Hedge` and implement :meth:`Hedge.apply`; override
 :meth:`Hedge.probes` if it needs as-of lookups on some symbol.

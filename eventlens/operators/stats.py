@@ -52,7 +52,8 @@ def class_summary(
         if c not in enriched.columns:
             raise DataQualityError(f"enriched legs lack column {c} needed for the summary")
     keys = ["classification", *extra_keys]
-    needed = [c for c in (*keys, "excess_return", "holding_period_trading_days", "first_day_return") if c in enriched.columns]
+    wanted = (*keys, "excess_return", "holding_period_trading_days", "first_day_return")
+    needed = [c for c in wanted if c in enriched.columns]
     m = checkpointed(measurable_legs(enriched).select(*needed), "measurable-legs")
     metrics = [
         F.count(F.lit(1)).alias("event_count"),

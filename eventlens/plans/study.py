@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens import schemas as S
-from eventlens.operators.bars import check_bar_columns, load_bars
+from eventlens.operators.bars import check_bar_columns, load_bars, log_bars_profile
 from eventlens.operators.enrich import DIAGNOSTIC_COLUMNS, enrich_events
 from eventlens.operators.events import (
     check_event_columns,
@@ -128,6 +128,7 @@ def run_event_study(
     flagged = flag_outliers(enriched, threshold)
     if report:
         report_loading(announcements)
+        log_bars_profile(bars)
         report_vocabulary(classified)
 
     write = run_summary and output_dir is not None
@@ -146,5 +147,3 @@ def run_event_study(
         write_csv(summary, summary_path, single_file=True)
     return StudyResult(flagged, summary, enriched_path, summary_path)
 
-
-FLAGGED_COLUMNS = tuple(f.name for f in S.FLAGGED_SCHEMA.fields)

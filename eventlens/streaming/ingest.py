@@ -67,7 +67,10 @@ def start_legs_stream(
         totals = rejected_rows(batch).agg(
             F.sum("bad_date_rows").alias("bad"), F.sum("blank_ticker_legs").alias("blank")
         ).first()
-        log.info("batch %s: %s rows dropped for bad dates, %s blank-ticker legs", batch_id, totals["bad"], totals["blank"])
+        log.info(
+            "batch %s: %s rows dropped for bad dates, %s blank-ticker legs",
+            batch_id, totals["bad"], totals["blank"],
+        )
 
     return _start(read_landing(spark, landing, S.ANNOUNCEMENTS_SCHEMA), handle, checkpoint, available_now)
 
