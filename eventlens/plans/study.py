@@ -76,6 +76,11 @@ def report_coverage(flagged: DataFrame, bars: DataFrame) -> None:
     )
 
 
+def load_all(announcements: DataFrame, raw_bars: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Validated legs and cleaned bars from the two raw inputs, checked before any job runs."""
+    return load_events(announcements), load_bars(raw_bars)
+
+
 def summarise_and_flag(
     enriched: DataFrame,
     threshold: float = DEFAULT_OUTLIER_THRESHOLD,
@@ -121,8 +126,7 @@ def run_event_study(
     check_event_columns(announcements.columns)
     check_bar_columns(raw_bars.columns)
 
-    legs = load_events(announcements)
-    bars = load_bars(raw_bars)
+    legs, bars = load_all(announcements, raw_bars)
     classified = classify_legs(legs)
     enriched = enrich_events(classified, bars, hedge_obj, keep_diagnostics=report)
     flagged = flag_outliers(enriched, threshold)
