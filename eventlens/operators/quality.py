@@ -24,28 +24,26 @@ def enrichment_coverage(enriched: DataFrame, bars: DataFrame) -> DataFrame:
     ``no_entry_legs`` and ``no_exit_legs``.
     """
     _require_diagnostics(enriched)
-    bar_range = bars.agg(
-        F.min("date").alias("first_bar_date"), F.max("date").alias("last_bar_date")
-    ).withColumn("_one", F.lit(0))
+    # The bar range is one aggregate row, read as two scalars for the leg aggregate below.
+    first_bar, last_bar = bars.agg(F.min("date"), F.max("date")).first()
     entry, exit_ = F.col("found_entry_date"), F.col("found_exit_date")
-    # The bar range is a single-row aggregate, so broadcasting it is bounded by construction.
-    legs = enriched.withColumn("_one", F.lit(0)).join(F.broadcast(bar_range), "_one", "right")
-    total = F.count("ticker_has_bars")
+    first_bar_col = F.lit(first_bar).cast("timestamp_ntz")
+    total = F.count(F.lit(1))
     enriched_n = F.count("excess_return")
-    return legs.groupBy("_one").agg(
+    return enriched.agg(
         total.alias("total_legs"),
         enriched_n.alias("enriched_legs"),
         (total - enriched_n).alias("unenriched_legs"),
         F.coalesce(100.0 * (total - enriched_n) / F.nullif(total, F.lit(0)), F.lit(0.0)).alias("pct_unenriched"),
-        F.first("first_bar_date").alias("first_bar_date"),
-        F.first("last_bar_date").alias("last_bar_date"),
+        first_bar_col.alias("first_bar_date"),
+        F.lit(last_bar).cast("timestamp_ntz").alias("last_bar_date"),
         F.min("ann_date").alias("first_ann_date"),
         F.max("ann_date").alias("last_ann_date"),
-        F.count_if(F.col("ann_date") < F.col("first_bar_date")).alias("legs_before_first_bar"),
-        F.count_if(F.col("ticker_has_bars").isNotNull() & entry.isNull()).alias("no_entry_legs"),
-        F.count_if(F.col("ticker_has_bars").isNotNull() & exit_.isNull()).alias("no_exit_legs"),
+        F.count_if(F.col("ann_date") < first_bar_col).alias("legs_before_first_bar"),
+        F.count_if(entry.isNull()).alias("no_entry_legs"),
+        F.count_if(exit_.isNull()).alias("no_exit_legs"),
         F.count_if(entry.isNotNull() & exit_.isNotNull() & (exit_ < entry)).alias("empty_window_legs"),
-    ).drop("_one")
+    )
 
 
 def unenriched_legs(enriched: DataFrame) -> DataFrame:

@@ -160,11 +160,18 @@ def return_distribution(enriched: DataFrame) -> DataFrame:
         F.max("excess_return").alias("max"),
     )
     quartiles = exact_quantiles(m, "excess_return", [0.25, 0.5, 0.75], ["q25", "median", "q75"])
-    # Both sides are single-row aggregates, matched on a constant key; the left join keeps the
-    # row when there are no values.
-    one = F.lit(0).alias("_one")
-    joined = moments.select("*", one).join(F.broadcast(quartiles.select("*", one)), "_one", "left")
-    return joined.select("n", "mean", "std", "min", "q25", "median", "q75", "max")
+    # Two single-row results (the quartiles row is absent without values) are merged by a union
+    # and a global aggregate: each column is non-null in at most one of the rows.
+    columns = ["n", "mean", "std", "min", "q25", "median", "q75", "max"]
+    types = {"n": "bigint"}
+
+    def padded(df):
+        return df.select(*[
+            F.col(c) if c in df.columns else F.lit(None).cast(types.get(c, "double")).alias(c) for c in columns
+        ])
+
+    merged = padded(moments).unionByName(padded(quartiles))
+    return merged.agg(*[F.max(c).alias(c) for c in columns])
 
 
 def return_quartiles_approx(enriched: DataFrame, accuracy: int = 10_000) -> DataFrame:
