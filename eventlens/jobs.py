@@ -46,13 +46,14 @@ def _enriched(spark: SparkSession, data_dir: str, hedge: Hedge | None = None, di
 
 
 def load_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Legs of the announcement rows: validated, dated, split and normalised."""
-    return _legs(spark, data_dir)
+    """Legs of the announcement rows: validated, dated, split and normalised (rejections logged)."""
+    return events.load_events(read_announcements(spark, data_dir), report=True)
 
 
 def load_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned bars: renamed columns, normalised symbols, NaN prices as null, dated lines only."""
-    return _bars(spark, data_dir).select(*[f.name for f in S.BARS_SCHEMA.fields])
+    bars = load_bars(read_daily_bars(spark, data_dir), report=True)
+    return bars.select(*[f.name for f in S.BARS_SCHEMA.fields])
 
 
 def event_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +82,8 @@ def events_valid_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Legs labelled ``<type>_<action>``."""
-    return _classified(spark, data_dir)
+    """Legs labelled ``<type>_<action>``; unknown types and actions are logged."""
+    return events.classify_legs(_legs(spark, data_dir), report=True)
 
 
 # As-of lookups and enrichment -------------------------------------------------------------
@@ -124,8 +125,10 @@ def benchmark_hedge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classified legs with the eleven enrichment columns, hedged with QQQ."""
-    return _enriched(spark, data_dir, get_hedge("single_benchmark", "QQQ"))
+    """Classified legs with the eleven enrichment columns, hedged with QQQ (coverage logged)."""
+    return enrich_events(
+        _classified(spark, data_dir), _bars(spark, data_dir), get_hedge("single_benchmark", "QQQ"), report=True
+    )
 
 
 def enrich_unhedged(spark: SparkSession, data_dir: str) -> DataFrame:

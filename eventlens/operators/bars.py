@@ -53,12 +53,15 @@ def bars_schema_report(
     return spark.createDataFrame(report, "raw_name string, target_name string, present boolean")
 
 
-def load_bars(raw: DataFrame, column_map: Mapping[str, str] | None = None) -> DataFrame:
+def load_bars(
+    raw: DataFrame, column_map: Mapping[str, str] | None = None, report: bool = False
+) -> DataFrame:
     """Rename the mapped raw columns, normalise symbols and drop bars without a date.
 
     Symbols are stripped and upper-cased (null stays null and matches nothing); NaN prices become
     null; zero and negative prices, repeats and the time of day are all kept. Nothing is sorted
-    or deduplicated, and unmapped columns such as the row key pass through.
+    or deduplicated, and unmapped columns such as the row key pass through. With ``report`` the
+    row count, date range and number of symbols are logged (one small aggregate job).
     """
     mapping = dict(S.DEFAULT_BARS_COLUMN_MAP if column_map is None else column_map)
     check_bar_columns(raw.columns, mapping)
@@ -67,7 +70,10 @@ def load_bars(raw: DataFrame, column_map: Mapping[str, str] | None = None) -> Da
     for price in ("open", "close"):
         if price in renamed.columns:
             fixes[price] = nan_to_null(F.col(price).cast("double"))
-    return renamed.withColumns(fixes).where(F.col("date").isNotNull())
+    bars = renamed.withColumns(fixes).where(F.col("date").isNotNull())
+    if report:
+        log_bars_profile(bars)
+    return bars
 
 
 def require_price_columns(bars: DataFrame) -> None:

@@ -14,6 +14,8 @@ once.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from eventlens.operators.bars import collapse_bars, require_price_columns
 from eventlens.operators.hedges import HEDGE_COLUMNS, Hedge, SingleBenchmarkHedge
 from eventlens.session import checkpointed
 
+log = logging.getLogger(__name__)
+
 DIAGNOSTIC_COLUMNS = ("found_entry_date", "found_exit_date", "ticker_has_bars")
 
 
@@ -178,6 +182,7 @@ def enrich_events(
     bars: DataFrame,
     hedge: Hedge | None = None,
     keep_diagnostics: bool = False,
+    report: bool = False,
 ) -> DataFrame:
     """Append the eleven enrichment columns to every leg; leg columns stay unchanged.
 
@@ -185,7 +190,8 @@ def enrich_events(
     ``open`` and ``close`` on the bars (checked before any job runs). A window is valid when the
     ticker has a bar in ``(ann_date, eff_date]``; otherwise all eleven columns are null. Legs of
     unknown tickers stay, with nulls. With ``keep_diagnostics`` the unmasked entry and exit
-    dates and whether the ticker has any bar are kept too, for coverage reports.
+    dates and whether the ticker has any bar are kept too, for coverage reports. With ``report``
+    the total, enriched and unenriched legs are logged with percentages (one aggregate job).
     """
     for c in ("ticker", "ann_date", "eff_date"):
         if c not in legs.columns:
@@ -193,4 +199,19 @@ def enrich_events(
     require_price_columns(bars)
     hedge = hedge if hedge is not None else SingleBenchmarkHedge()
     priced = price_windows(leg_windows(legs), bars, hedge, keep_diagnostics)
-    return attach_windows(legs, priced)
+    enriched = attach_windows(legs, priced)
+    if report:
+        log_enrichment(enriched)
+    return enriched
+
+
+def log_enrichment(enriched: DataFrame) -> None:
+    """Log total, enriched and unenriched legs with percentages (0% unenriched with no legs)."""
+    row = enriched.agg(F.count(F.lit(1)).alias("total"), F.count("excess_return").alias("priced")).first()
+    total, priced = row["total"], row["priced"]
+    missing = total - priced
+    share = 100.0 * missing / total if total else 0.0
+    log.info(
+        "enrichment: %s legs, %s enriched (%.2f%%), %s unenriched (%.2f%%)",
+        total, priced, 100.0 - share if total else 0.0, missing, share,
+    )

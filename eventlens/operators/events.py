@@ -137,23 +137,51 @@ def load_events(
     required: Sequence[str] = S.REQUIRED_EVENT_COLUMNS,
     optional: Sequence[str] = S.OPTIONAL_EVENT_COLUMNS,
     row_key: Sequence[str] = S.EVENT_ROW_KEY,
+    report: bool = False,
 ) -> DataFrame:
-    """Validate columns, drop rows with bad dates and split the rest into legs."""
+    """Validate columns, drop rows with bad dates and split the rest into legs.
+
+    With ``report`` the rows dropped for bad dates and the legs dropped for blank tickers are
+    logged (one small aggregate job).
+    """
     check_event_columns(raw.columns, required, optional)
+    if report:
+        log_rejections(raw)
     return normalize_events(events_with_valid_dates(raw), row_key)
 
 
-def classify_legs(legs: DataFrame) -> DataFrame:
+def log_rejections(raw: DataFrame) -> None:
+    """Log the rows dropped for bad dates and the legs dropped for blank tickers."""
+    totals = rejected_rows(raw).agg(
+        F.sum("raw_rows").alias("raw"), F.sum("bad_date_rows").alias("bad"),
+        F.sum("legs").alias("legs"), F.sum("blank_ticker_legs").alias("blank"),
+    ).first()
+    log.info(
+        "loading: %s raw rows, %s dropped for bad dates, %s legs, %s legs dropped for blank tickers",
+        totals["raw"] or 0, totals["bad"] or 0, totals["legs"] or 0, totals["blank"] or 0,
+    )
+
+
+def classify_legs(legs: DataFrame, report: bool = False) -> DataFrame:
     """Append ``classification`` = normalised type + '_' + normalised action.
 
-    Unknown types are labelled, not rejected; the input columns are left unchanged.
+    Unknown types are labelled, not rejected; the input columns are left unchanged. With
+    ``report`` the types and actions outside the canonical sets are logged.
     """
     for c in ("event_type", "action"):
         if c not in legs.columns:
             raise DataQualityError(f"legs lack column {c} needed for classification")
+    if report:
+        log_unknown_vocabulary(legs)
     return legs.withColumn("classification", classification_label("event_type", "action"))
 
 
+def log_unknown_vocabulary(legs: DataFrame) -> None:
+    """Log each normalised event type and action outside the canonical sets (one small job)."""
+    for row in unknown_vocabulary(legs).collect():
+        log.warning("unknown %s %r on %s legs", row["field"], row["value"], row["legs"])
+
+
 def unknown_vocabulary(legs: DataFrame) -> DataFrame:
     """Normalised event types and actions outside the canonical sets, with their leg counts.
 

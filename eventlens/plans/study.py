@@ -12,17 +12,15 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from eventlens import schemas as S
 from eventlens.operators.bars import check_bar_columns, load_bars, log_bars_profile
 from eventlens.operators.enrich import DIAGNOSTIC_COLUMNS, enrich_events
 from eventlens.operators.events import (
     check_event_columns,
     classify_legs,
     load_events,
-    rejected_rows,
-    unknown_vocabulary,
+    log_rejections,
+    log_unknown_vocabulary,
 )
 from eventlens.operators.hedges import Hedge, get_hedge
 from eventlens.operators.quality import enrichment_coverage
@@ -47,24 +45,6 @@ def _resolve_hedge(hedge: str | Hedge, hedge_symbol: str | None) -> Hedge:
     return hedge if isinstance(hedge, Hedge) else get_hedge(hedge, hedge_symbol)
 
 
-def report_loading(announcements: DataFrame) -> None:
-    """Log rows dropped for bad dates and legs dropped for blank tickers (one small job)."""
-    totals = rejected_rows(announcements).agg(
-        F.sum("raw_rows").alias("raw"), F.sum("bad_date_rows").alias("bad"),
-        F.sum("blank_ticker_legs").alias("blank"), F.sum("legs").alias("legs"),
-    ).first()
-    log.info(
-        "loading: %s raw rows, %s dropped for bad dates, %s legs, %s legs dropped for blank tickers",
-        totals["raw"], totals["bad"], totals["legs"], totals["blank"],
-    )
-
-
-def report_vocabulary(classified: DataFrame) -> None:
-    """Log event types and actions outside the canonical vocabularies (one small job)."""
-    for row in unknown_vocabulary(classified).collect():
-        log.warning("unknown %s %r on %s legs", row["field"], row["value"], row["legs"])
-
-
 def report_coverage(flagged: DataFrame, bars: DataFrame) -> None:
     """Log how many legs got an excess return and why the others did not (one small job)."""
     row = enrichment_coverage(flagged, bars).first()
@@ -131,9 +111,9 @@ def run_event_study(
     enriched = enrich_events(classified, bars, hedge_obj, keep_diagnostics=report)
     flagged = flag_outliers(enriched, threshold)
     if report:
-        report_loading(announcements)
+        log_rejections(announcements)
         log_bars_profile(bars)
-        report_vocabulary(classified)
+        log_unknown_vocabulary(classified)
 
     write = run_summary and output_dir is not None
     if write or report:
