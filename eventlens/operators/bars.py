@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens import schemas as S
@@ -154,6 +154,32 @@ def first_symbols(bars: DataFrame, n: int = 20, order_cols: Sequence[str] = S.BA
     return top.select(F.row_number().over(w).cast("int").alias("position"), "symbol")
 
 
+def observe_profile(bars: DataFrame) -> tuple[DataFrame, Observation]:
+    """Attach a bar profile that Spark fills in during the next pass over ``bars``.
+
+    Row count and date range are exact; the symbol count is a sketch estimate (observed metrics
+    allow no exact distinct count). No extra pass over the bars is made.
+    """
+    observation = Observation("bars_profile")
+    observed = bars.observe(
+        observation,
+        F.count(F.lit(1)).alias("bar_rows"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.approx_count_distinct("symbol").alias("symbols_approx"),
+    )
+    return observed, observation
+
+
+def log_observed_profile(observation: Observation) -> None:
+    """Log an observed bar profile; call after an action has scanned the observed bars."""
+    m = observation.get
+    log.info(
+        "bars: %s rows from %s to %s, about %s symbols",
+        m.get("bar_rows"), m.get("first_date"), m.get("last_date"), m.get("symbols_approx"),
+    )
+
+
 def log_bars_profile(bars: DataFrame) -> None:
     """Log the bar profile (one small aggregate job)."""
     row = bars_profile(bars).first()

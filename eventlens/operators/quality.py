@@ -16,16 +16,17 @@ def _require_diagnostics(enriched: DataFrame) -> None:
         )
 
 
-def enrichment_coverage(enriched: DataFrame, bars: DataFrame) -> DataFrame:
+def enrichment_coverage(enriched: DataFrame, bars: DataFrame, bar_range: tuple | None = None) -> DataFrame:
     """One row: leg counts, bar and announcement date ranges, and failure reasons.
 
     ``enriched`` must carry the diagnostics of ``enrich_events(..., keep_diagnostics=True)``;
     reasons use the dates found before invalid windows were nulled, so one leg may count as both
-    ``no_entry_legs`` and ``no_exit_legs``.
+    ``no_entry_legs`` and ``no_exit_legs``. ``bar_range`` (first, last bar date), when already
+    known, saves the pass over the bars.
     """
     _require_diagnostics(enriched)
     # The bar range is one aggregate row, read as two scalars for the leg aggregate below.
-    first_bar, last_bar = bars.agg(F.min("date"), F.max("date")).first()
+    first_bar, last_bar = bar_range if bar_range is not None else bars.agg(F.min("date"), F.max("date")).first()
     entry, exit_ = F.col("found_entry_date"), F.col("found_exit_date")
     first_bar_col = F.lit(first_bar).cast("timestamp_ntz")
     total = F.count(F.lit(1))

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from eventlens.operators.bars import check_bar_columns, load_bars, log_bars_profile
+from eventlens.operators.bars import check_bar_columns, load_bars, log_observed_profile, observe_profile
 from eventlens.operators.enrich import DIAGNOSTIC_COLUMNS, enrich_events
 from eventlens.operators.events import (
     check_event_columns,
@@ -45,9 +45,9 @@ def _resolve_hedge(hedge: str | Hedge, hedge_symbol: str | None) -> Hedge:
     return hedge if isinstance(hedge, Hedge) else get_hedge(hedge, hedge_symbol)
 
 
-def report_coverage(flagged: DataFrame, bars: DataFrame) -> None:
+def report_coverage(flagged: DataFrame, bars: DataFrame, bar_range: tuple | None = None) -> None:
     """Log how many legs got an excess return and why the others did not (one small job)."""
-    row = enrichment_coverage(flagged, bars).first()
+    row = enrichment_coverage(flagged, bars, bar_range).first()
     log.info(
         "enrichment: %s legs, %s enriched, %s unenriched (%.2f%%); no entry %s, no exit %s, "
         "empty window %s",
@@ -107,19 +107,23 @@ def run_event_study(
     check_bar_columns(raw_bars.columns)
 
     legs, bars = load_all(announcements, raw_bars)
+    if report:
+        # The profile is gathered by the enrichment's own pass over the bars.
+        bars, profile = observe_profile(bars)
     classified = classify_legs(legs)
     enriched = enrich_events(classified, bars, hedge_obj, keep_diagnostics=report)
     flagged = flag_outliers(enriched, threshold)
     if report:
         log_rejections(announcements)
-        log_bars_profile(bars)
+        log_observed_profile(profile)
         log_unknown_vocabulary(classified)
 
     write = run_summary and output_dir is not None
     if write or report:
         flagged = checkpointed(flagged, "flagged-legs")
     if report:
-        report_coverage(flagged, bars)
+        observed = profile.get
+        report_coverage(flagged, bars, (observed.get("first_date"), observed.get("last_date")))
     flagged = flagged.drop(*[c for c in DIAGNOSTIC_COLUMNS if c in flagged.columns])
 
     summary = class_summary(flagged) if run_summary else None
