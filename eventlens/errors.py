@@ -1,4 +1,4 @@
-"""Exceptions raised when inputs break the study's contract."""
+"""Exceptions raised when inputs lack what the study needs."""
 
 from __future__ import annotations
 
