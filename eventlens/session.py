@@ -38,13 +38,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only when neither
-    is set — a local session, as in tests — a fresh folder under the machine's temp directory
-    is made and registered; on a cluster, set ``spark.checkpoint.dir`` to shared storage.
+    is set in a local session, as in tests, a fresh folder under the machine's temp directory is
+    made and registered. On a cluster an unset folder is an error: executors on other machines
+    could not read what a local folder holds.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by all executors")
     local = tempfile.mkdtemp(prefix="eventlens-")
     log.warning("spark.checkpoint.dir is unset; using local folder %s (not valid on a cluster)", local)
     sc.setCheckpointDir(local)
