@@ -23,7 +23,6 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +33,7 @@ from eventlens.operators.enrich import attach_windows, finish_windows, leg_windo
 from eventlens.operators.events import classify_legs, load_events, typed
 from eventlens.operators.hedges import Hedge, NoHedge, get_hedge
 from eventlens.operators.stats import DEFAULT_OUTLIER_THRESHOLD, class_summary, flag_outliers
-from eventlens.session import broadcast_if_small, checkpointed
+from eventlens.session import broadcast_if_small, checkpointed, path_exists
 from eventlens.sources.csv import SUMMARY_FOLDER, write_csv
 
 log = logging.getLogger(__name__)
@@ -65,10 +64,10 @@ class IncrementalStudy:
         return f"{self.root}/{name}"
 
     def _read(self, name: str, schema) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self._path(name))
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        path = self._path(name)
+        if path_exists(self.spark, path):
+            return self.spark.read.parquet(path)
+        return self.spark.createDataFrame([], schema)
 
     def legs(self) -> DataFrame:
         """All stored legs, in the standard leg columns."""
