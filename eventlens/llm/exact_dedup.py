@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.session import checkpointed
+from eventlens.llm.stored import stored
 
 #: A content with more than this share of all rows counts as frequent, so there are at most as many as 1 / share.
 FREQUENT_SHARE = 1 / 500
@@ -51,7 +51,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.row_number().over(best_first).alias("place"),
         F.first("id").over(best_first).alias("keep_id"),
         F.count("*").over(equal).alias("group_size"))
-    found = checkpointed(sorted_.select(
+    found = stored(sorted_.select(
         "id", "part", "place", "keep_id", "group_size", "frequent", F.sha2("content", 256).alias("text_sha256"),
         F.when(F.col("frequent") & (F.col("place") == 1), F.struct("content", "chars")).alias("survivor")), "equal-texts")
 
