@@ -10,7 +10,7 @@ import pyarrow as pa
 
 # The ASCII white space that separates words: space, tab, line feed, vertical tab, form feed, return.
 SPACES = b" \t\n\x0b\x0c\r"
-_IS_SPACE = np.isin(np.arange(256), list(SPACES))
+IS_SPACE = np.isin(np.arange(256), list(SPACES))
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -18,7 +18,7 @@ _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(20).integers(0, 2**64, 256, dtype=np.uint64) | np.uint64(1)
 
 
-def slices(column: pa.Array, most_bytes: int = 2 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def slices(column: pa.Array, most_bytes: int = 1 << 18) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """``column`` in runs of rows of about ``most_bytes``: first row, end row, their bytes, text bounds.
 
     Nulls read as empty texts. A longer text makes a run of its own.
@@ -50,7 +50,7 @@ def _powers(base: int, size: int) -> np.ndarray:
 
 def range_hasher(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
     """A function that gives the 64-bit hash of ``data[start:end]`` for arrays of starts and ends."""
-    size = 1 << max(21, len(data).bit_length())
+    size = 1 << max(18, len(data).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * _powers(_BASE, size)[: len(data)], out=sums[1:])
     inverse = _powers(pow(_BASE, -1, 2**64), size)
@@ -62,7 +62,7 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return _LOWER[data]
 
 
-def words(data: np.ndarray, bounds: np.ndarray, is_gap: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, ...]:
+def words(data: np.ndarray, bounds: np.ndarray, is_gap: np.ndarray = IS_SPACE) -> tuple[np.ndarray, ...]:
     """Start, end and text number of every word, a run of bytes that ``is_gap`` does not mark."""
     inside = np.concatenate([~is_gap[data], [False]])
     begins = inside[:-1].copy()

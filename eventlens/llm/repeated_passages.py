@@ -23,15 +23,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm import flat_text
+from eventlens.llm.seen_filter import seen
+from eventlens.llm.stored import stored
 from eventlens.session import checkpointed, ship_package
 
 ANCHOR = 64
-SYMBOL = 40
+SYMBOL = 80
 #: Bytes of the stretches round one anchor that are sorted together; beyond it windows are counted one by one.
-MOST_BYTES = 32 << 20
+MOST_BYTES = 8 << 20
 _CHUNK = 1 << 20
 
-_KEY = ["anchor", "content", "windows"]
+_KEY = ["anchor", "content"]
 
 
 def _anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -65,7 +67,7 @@ def _anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
             rows = pa.array(first + text)
             yield pa.record_batch({
                 "id": batch.column("id").take(rows), "text_hash": batch.column("text_hash").take(rows),
-                "start": begin - bounds[text], "windows": windows,
+                "start": (begin - bounds[text]).astype(np.int32), "windows": windows.astype(np.int32),
                 "anchor": value[anchor].view(np.int64), "content": content.view(np.int64)})
 
 
@@ -116,7 +118,7 @@ def repeated_starts(data: np.ndarray, bounds: np.ndarray, copies: np.ndarray, wi
             if not len(head):
                 break
             key = name[head] << 32 | rank
-            order = np.argsort(key, kind="stable")
+            order = np.argsort(key)
             key = key[order]
             at = np.searchsorted(suffix, key, "right")
             new = at + np.arange(len(at))
@@ -126,8 +128,9 @@ def repeated_starts(data: np.ndarray, bounds: np.ndarray, copies: np.ndarray, wi
             place = _insert(files[1], place, at, head[order].astype(np.int32))
             grown = _insert(files[2], prefix, at, np.zeros(len(at), np.uint8))
 
-            touched = np.unique(np.concatenate([new, new + 1]))
-            touched = touched[touched < len(joined)]
+            near = np.zeros(len(joined) + 1, bool)
+            near[new] = near[new + 1] = True
+            touched = np.flatnonzero(near[:-1])
             above, below = joined[touched - 1], joined[touched]
             alike = np.zeros(len(touched), np.uint8)
             same = np.flatnonzero(above >> 32 == below >> 32)
@@ -158,7 +161,7 @@ def repeated_starts(data: np.ndarray, bounds: np.ndarray, copies: np.ndarray, wi
 
 
 def _compare(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    for table in flat_text.whole_groups(batches, "anchor", 6 << 20):
+    for table in flat_text.whole_groups(batches, "anchor", 1 << 19):
         table = table.combine_chunks()
         pieces = table.column("piece").chunk(0)
         for _, _, data, bounds in flat_text.slices(pieces, 1 << 40):
@@ -173,19 +176,20 @@ def _compare(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
 
 def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     """Byte ranges ``low`` to ``high`` of the texts (``id``, ``text_hash``, ``text``) that windows found elsewhere cover."""
-    found = checkpointed(texts.mapInArrow(
+    every = checkpointed(texts.mapInArrow(
         lambda batches: _anchors(batches, window),
-        "id long, text_hash long, start long, windows long, anchor long, content long"), "anchors")
-    kinds = found.groupBy(*_KEY).agg(
-        F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("id", "text_hash", "start")))
+        "id long, text_hash long, start int, windows int, anchor long, content long"), "anchors")
+    found = every.filter(seen(every.select("anchor"), again=True)("anchor"))
+    kinds = found.groupBy(*_KEY, "windows").agg(F.count("*").alias("copies"), F.min(F.struct("id", "text_hash", "start")).alias("first"))
     anchors = kinds.groupBy("anchor").agg(F.sum("copies").alias("all"), F.sum(F.col("windows") + window).alias("bytes"))
-    shared = checkpointed(kinds.join(anchors.filter("all > 1"), "anchor").drop("all"), "stretches")
+    shared = stored(kinds.join(anchors.filter("all > 1"), "anchor").select(*_KEY, "windows", "copies", "bytes", "first.*"), "stretches")
 
-    piece = F.substring(F.col("text").cast("binary"), F.col("start").cast("int") + 1, F.col("windows").cast("int") + window - 1)
-    pieces = shared.join(texts, ["id", "text_hash"]).select(*_KEY, "copies", "bytes", piece.alias("piece"))
+    piece = F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("windows") + window - 1)
+    needed = texts.filter(seen(shared.select("text_hash"), again=False)("text_hash"))
+    pieces = shared.join(needed, ["id", "text_hash"]).select(*_KEY, "copies", "bytes", piece.alias("piece"))
     sorted_ = pieces.filter(F.col("bytes") <= MOST_BYTES).drop("bytes").repartition("anchor").sortWithinPartitions("anchor")
     spans = sorted_.mapInArrow(
-        lambda batches: _compare(batches, window), "anchor long, content long, windows long, low long, high long")
+        lambda batches: _compare(batches, window), "anchor long, content long, low long, high long")
     if not shared.filter(F.col("bytes") > MOST_BYTES).isEmpty():
         spans = spans.unionByName(_counted(pieces.filter(F.col("bytes") > MOST_BYTES), window))
     return found.join(spans, _KEY).select(
@@ -209,26 +213,27 @@ def _counted(pieces: DataFrame, window: int) -> DataFrame:
     """Repeated windows of stretches whose anchor is too frequent for one task, counted by two hashes each."""
     windows = pieces.mapInArrow(
         lambda batches: _window_hashes(batches, window),
-        "anchor long, content long, windows long, copies long, low long, whole long, half long")
+        "anchor long, content long, copies long, low long, whole long, half long")
     twice = windows.groupBy("whole", "half").agg(F.sum("copies").alias("all")).filter("all > 1")
     return windows.join(twice, ["whole", "half"]).select(*_KEY, "low", (F.col("low") + window).alias("high"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        removed, spans, kept = [], [], []
-        for text, lows, highs in zip(*(batch.column(c).to_pylist() for c in ("data", "lows", "highs"))):
-            order = np.argsort(lows or [])
-            low, high = np.array(lows or [], np.int64)[order], np.maximum.accumulate(np.array(highs or [], np.int64)[order])
+    for batch in (b.slice(low, 500) for b in batches for low in range(0, b.num_rows, 500)):
+        sizes, removed, spans, kept = [], [], [], []
+        for text, lows, highs in zip(*(batch.column(c) for c in ("data", "lows", "highs"))):
+            text, order = text.as_py(), np.argsort(lows.as_py() or [])
+            low = np.array(lows.as_py() or [], np.int64)[order]
+            high = np.maximum.accumulate(np.array(highs.as_py() or [], np.int64)[order])
             apart = np.flatnonzero(low[1:] > high[:-1])
-            begins, ends = low[np.append(0, apart + 1)] if len(low) else low, high[np.append(apart, -1)] if len(low) else high
-            parts = zip([0, *ends], [*begins, len(text)])
-            kept.append(b"".join(text[a:b] for a, b in parts))
+            begins, ends = (low[np.append(0, apart + 1)], high[np.append(apart, -1)]) if len(low) else (low, high)
+            kept.append(b"".join(text[a:b] for a, b in zip([0, *ends], [*begins, len(text)])))
+            sizes.append(len(text))
             removed.append(len(text) - len(kept[-1]))
             spans.append(len(begins))
         yield pa.record_batch({
-            "id": batch.column("id"), "n_bytes": pa.array(map(len, batch.column("data").to_pylist()), pa.int64()),
-            "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(spans, pa.int64()), "kept": pa.array(kept, pa.binary())})
+            "id": batch.column("id"), "n_bytes": pa.array(sizes, pa.int64()), "n_removed": pa.array(removed, pa.int64()),
+            "n_spans": pa.array(spans, pa.int64()), "kept": pa.array(kept, pa.binary())})
 
 
 def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 400) -> DataFrame:
@@ -245,10 +250,12 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     # Equal rows have equal results, so an id with its text's hash is key enough, also where ids are null.
     keyed = texts.select(F.coalesce("id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text_hash"), "text")
-    spans = repeated_spans(keyed, window).groupBy("id", "text_hash").agg(
-        F.collect_list("low").alias("lows"), F.collect_list("high").alias("highs"))
+    spans = stored(repeated_spans(keyed, window).groupBy("id", "text_hash").agg(
+        F.collect_list("low").alias("lows"), F.collect_list("high").alias("highs")), "spans")
     rows = texts.select(
         F.col("id").alias("own_id"), F.coalesce("id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text_hash"),
-        F.col("text").cast("binary").alias("data"))
-    return rows.join(spans, ["id", "text_hash"], "left").select(F.col("own_id").alias("id"), "data", "lows", "highs").mapInArrow(
+        F.col("text").cast("binary").alias("data")).withColumn("maybe", seen(spans.select("text_hash"), again=False)("text_hash"))
+    whole = rows.filter("NOT maybe").select("own_id", "data", *(F.lit(None).cast("array<long>").alias(c) for c in ("lows", "highs")))
+    cut = rows.filter("maybe").join(spans, ["id", "text_hash"], "left").select("own_id", "data", "lows", "highs")
+    return whole.unionByName(cut).withColumnRenamed("own_id", "id").mapInArrow(
         _cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_col)
