@@ -9,71 +9,55 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.session import checkpointed, ship_package
-
-#: Bits of each filter. More lines fill it and let more of them be counted; results stay the same.
-FILTER_BITS = 1 << 26
-_PROBES = 4
-_PART_BYTES = 1 << 20
-
-
-def _bits(hashes: np.ndarray) -> Iterator[np.ndarray]:
-    """Positions of ``hashes`` in a filter, one array per probe."""
-    value = hashes.view(np.uint64)
-    step = (value >> np.uint64(32)) | np.uint64(1)
-    for i in range(_PROBES):
-        yield (value + np.uint64(i) * step) & np.uint64(FILTER_BITS - 1)
-
-
-def _mark(once: np.ndarray, twice: np.ndarray, hashes: np.ndarray) -> None:
-    """Enter ``hashes``; those whose bits are all set already, or that repeat among these, are seen again."""
-    seen, times = np.unique(hashes, return_counts=True)
-    again = np.logical_and.reduce([once[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 for at in _bits(seen)])
-    for target, chosen in ((once, seen), (twice, seen[(again == 1) | (times > 1)])):
-        for at in _bits(chosen):
-            np.bitwise_or.at(target, at >> np.uint64(3), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8))
-
-
-def _filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    once, twice = np.zeros(FILTER_BITS // 8, np.uint8), np.zeros(FILTER_BITS // 8, np.uint8)
+from eventlens.llm import flat_text
+from eventlens.llm.seen_filter import Seen, seen
+from eventlens.llm.stored import stored
+from eventlens.session import ship_package
+
+
+def _line_keys(data: np.ndarray, bounds: np.ndarray, least_chars: int) -> tuple[np.ndarray, ...]:
+    """Each distinct key of each text: its hash, the text's number, and a place where it stands."""
+    breaks = np.union1d(np.flatnonzero(data == ord("\n")), bounds[1:-1] - 0.5)
+    start = np.concatenate([[0], np.floor(breaks).astype(np.int64) + 1])
+    end = np.concatenate([np.ceil(breaks).astype(np.int64), [len(data)]])
+    solid = np.flatnonzero(~flat_text.IS_SPACE[data])
+    first, last = np.searchsorted(solid, start), np.searchsorted(solid, end) - 1
+    filled = first <= last
+    start, end = solid[first[filled]], solid[last[filled]] + 1
+    characters = np.cumsum((data & 0xC0) != 0x80)
+    long = characters[end - 1] - characters[start] + 1 >= least_chars
+    start, end = start[long], end[long]
+    key, text = flat_text.range_hasher(flat_text.lower_ascii(data))(start, end), np.searchsorted(bounds, start, "right") - 1
+    order = np.lexsort((key, text))
+    key, text = key[order], text[order]
+    new = np.append(True, (key[1:] != key[:-1]) | (text[1:] != text[:-1]))[: len(key)]
+    return key[new].view(np.int64), text[new], start[order][new], end[order][new]
+
+
+def _hashes(batches: Iterator[pa.RecordBatch], least_chars: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        _mark(once, twice, batch.column("hash").to_numpy())
-    for part in range(0, len(once), _PART_BYTES):
-        yield pa.record_batch({
-            "part": pa.array([part // _PART_BYTES], pa.int32()),
-            "once": pa.array([once[part : part + _PART_BYTES].tobytes()], pa.binary()),
-            "twice": pa.array([twice[part : part + _PART_BYTES].tobytes()], pa.binary())})
+        for _, _, data, bounds in flat_text.slices(batch.column("text")):
+            yield pa.record_batch({"hash": _line_keys(data, bounds, least_chars)[0]})
 
 
-def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Parts of the filters of many tasks, united; what two of them have seen once was seen again."""
-    merged: dict[int, list[np.ndarray]] = {}
+def _suspects(batches: Iterator[pa.RecordBatch], least_chars: int, seen_again: Seen) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part, *filters in zip(*(batch.column(c).to_pylist() for c in ("part", "once", "twice"))):
-            once, twice = (np.frombuffer(f, np.uint8) for f in filters)
-            if part not in merged:
-                merged[part] = [once.copy(), twice.copy()]
-            else:
-                merged[part][1] |= twice | (merged[part][0] & once)
-                merged[part][0] |= once
-    for part, (_, twice) in merged.items():
-        yield pa.record_batch({"part": pa.array([part], pa.int32()), "twice": pa.array([twice.tobytes()], pa.binary())})
-
-
-def line_key(line: Column) -> Column:
-    """``line`` as it is compared: stripped of ASCII white space, A-Z in lower case."""
-    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    return F.translate(F.btrim(line, F.lit(" \t\n\x0b\x0c\r")), upper, upper.lower())
+        for first, _, data, bounds in flat_text.slices(batch.column("text")):
+            key, text, start, end = _line_keys(data, bounds, least_chars)
+            hit = seen_again.has(key)
+            lower, rows = flat_text.lower_ascii(data).tobytes(), pa.array(first + text[hit])
+            yield pa.record_batch({
+                **{c: batch.column(c).take(rows) for c in ("row", "text_hash", "id")},
+                "key": pa.array([lower[a:b].decode() for a, b in zip(start[hit], end[hit])], pa.string())})
 
 
 def _drop(batches: Iterator[pa.RecordBatch], keep_first: bool) -> Iterator[pa.RecordBatch]:
     lower = bytes(range(256)).lower()
-    for batch in batches:
+    for batch in (b.slice(low, 500) for b in batches for low in range(0, b.num_rows, 500)):
         lines, dropped, kept = [], [], []
         for text, keys, own in zip(*(batch.column(c).to_pylist() for c in ("text", "keys", "own"))):
             rows = text.split("\n")
@@ -106,27 +90,13 @@ def without_shared_lines(
     or empty text has one empty line. Each row is a document of its own, also where ids are null
     or repeat; other columns are ignored.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
+    ship_package(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     # Equal rows lose equal lines, so an id with its text's hash is key enough.
     row = [F.coalesce("id", F.lit(0)).alias("row"), F.xxhash64("text").alias("text_hash")]
-    keys = F.array_distinct(F.transform(F.split("text", "\n"), line_key))
-    lines = texts.select(*row, "id", F.explode(keys).alias("key")).filter(F.length("key") >= least_chars)
-
-    filters = lines.select(F.xxhash64("key").alias("hash")).mapInArrow(_filters, "part int, once binary, twice binary")
-    parts = filters.repartition("part").mapInArrow(_merge, "part int, twice binary").collect()
-    twice = spark.sparkContext.broadcast(b"".join(bytes(p.twice) for p in sorted(parts, key=lambda p: p.part)))
-
-    @F.pandas_udf("boolean")
-    def seen_again(hashes: pd.Series) -> pd.Series:
-        bits = np.frombuffer(twice.value, np.uint8)
-        if not len(bits):
-            return pd.Series(np.zeros(len(hashes), bool))
-        return pd.Series(np.logical_and.reduce([
-            bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 for at in _bits(hashes.to_numpy())]) == 1)
-
-    suspects = checkpointed(lines.filter(seen_again(F.xxhash64("key"))), "suspect-lines")
+    seen_again = seen(texts.select("text").mapInArrow(lambda batches: _hashes(batches, least_chars), "hash long"), again=True)
+    suspects = stored(texts.select("text", "id", *row).mapInArrow(
+        lambda batches: _suspects(batches, least_chars, seen_again), "row long, text_hash long, id long, key string"), "suspect-lines")
     frequent = suspects.groupBy("key").agg(F.count("*").alias("docs"), F.min("id").alias("first_id")).filter(F.col("docs") >= least_docs)
     found = suspects.join(frequent, "key").groupBy("row", "text_hash").agg(
         F.collect_set("key").alias("keys"), F.collect_set(F.when(F.col("id") == F.col("first_id"), F.col("key"))).alias("own"))
