@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm import flat_text
+from eventlens.llm.stored import stored
 from eventlens.session import checkpointed, ship_package
 
 ROWS_PER_BAND = 5
@@ -116,7 +117,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ordered = lambda df: df.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).filter("u <> v").distinct()
     state = lambda df: df.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
-    stars = checkpointed(ordered(links), "stars")
+    stars = stored(ordered(links), "stars")
     before, now = None, state(stars)
     while now != before:
         both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -124,7 +125,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = ordered(both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")))
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        stars = checkpointed(ordered(small.unionByName(least.withColumnRenamed("m", "v"))), "stars")
+        stars = stored(ordered(small.unionByName(least.withColumnRenamed("m", "v"))), "stars")
         before, now = now, state(stars)
     return stars.select(F.col("u").alias("id"), F.col("v").alias("component"))
 
@@ -149,7 +150,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     bands = nodes.select("id", "n_shingles", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("id").alias("hub"), F.max("id").alias("other")).filter("hub <> other")
     members = bands.join(shared, "band").select("hub", "id", "n_shingles").distinct()
-    members = checkpointed(members, "members")
+    members = stored(members, "members")
     blocks = members.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     placed = members.join(blocks, "hub").select("id", F.explode(_block_pairs()).alias("gathering"))
     signed = nodes.select("id", "signature").dropDuplicates(["id"])

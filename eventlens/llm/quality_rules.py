@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.session import checkpointed
+from eventlens.llm.stored import stored
 
 log = logging.getLogger(__name__)
 
@@ -146,7 +146,7 @@ def learn_rules(labelled: DataFrame, least_precision: float = 0.9) -> list[Rule]
         cuts[name] = sorted({*cuts[name], *(v for v in values or () if math.isfinite(v))})
     bins = {f"{n}_bin": sum((F.when(F.col(n) >= v, 1).otherwise(0) for v in cuts[n]), F.lit(0)) for n in names}
     aside = F.pmod(F.xxhash64(*names), F.lit(3)) == 0
-    rows = checkpointed(labelled.select("low", *names, aside.alias("aside")).withColumns(bins), "labelled-statistics")
+    rows = stored(labelled.select("low", *names, aside.alias("aside")).withColumns(bins), "labelled-statistics")
 
     rules: list[Rule] = []
     while len(rules) < MOST_RULES:
@@ -196,7 +196,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     fewer than 50 words or when more than half its words stand in repeated windows of three; else
     the learned rules decide. Ids may be null or repeat, columns of any name may be there besides.
     """
-    counted = checkpointed(text_statistics(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))), "text-statistics")
+    counted = stored(text_statistics(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))), "text-statistics")
     judged = counted.withColumns(features())
     known = labels.filter("quality IS NOT NULL").select(F.col(id_col).alias("id"), (1 - F.col("quality")).cast("long").alias("low"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlens.session import checkpointed
+from eventlens.llm.stored import stored
 
 BLOCK_WORDS = 1024
 #: The golden ratio's fractional part in units of 2**-31, made odd: its multiples visit every unit once.
@@ -85,7 +85,7 @@ def mix_sources(
     ``target`` and ``taken``, repeats counted. Sizes are words; documents without words are never
     taken. Ids may be null or repeat; other columns are ignored. The same rows give the same mix.
     """
-    sized = checkpointed(docs.select(
+    sized = stored(docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("source"),
         word_count(F.col(text_col)).alias("size"), F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)).alias("draw")), "sized-documents")
     sizes = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("docs"))
@@ -96,7 +96,7 @@ def mix_sources(
         F.col("size").alias("source_size"), "target", F.round("target").cast("long").alias("words"),
         F.ceil(F.col("size") / BLOCK_WORDS).alias("blocks"))
     slots = F.floor(F.col("words") / F.col("source_size")) * F.col("blocks") + F.ceil(F.col("words") % F.col("source_size") / BLOCK_WORDS)
-    sources = checkpointed(sources.withColumn("slots", F.when(F.col("source_size") > 0, slots).otherwise(0)), "sources")
+    sources = stored(sources.withColumn("slots", F.when(F.col("source_size") > 0, slots).otherwise(0)), "sources")
 
     own = sources.select(F.col("source").alias("name"), "source_no", "docs", "source_size", "target")
     rows = sized.join(own, sized.source.eqNullSafe(own.name)).drop("name")
@@ -111,7 +111,7 @@ def mix_sources(
         (F.col("words") - F.floor(F.col("rank") / F.col("blocks")) * F.col("source_size")).alias("left"))
     first = F.greatest("start", F.col("block") * BLOCK_WORDS) - F.col("start")
     end = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * BLOCK_WORDS, "left") - F.col("start")
-    schedule = checkpointed(slots.join(pieces, ["source_no", "block"]).select(
+    schedule = stored(slots.join(pieces, ["source_no", "block"]).select(
         "slot", "row", first.alias("first_word"), end.alias("end_word")).filter("first_word < end_word"), "schedule")
     taken = schedule.groupBy("row").agg(F.sum(F.col("end_word") - F.col("first_word")).alias("taken"))
     return schedule, rows.join(taken, "row", "left").select(
