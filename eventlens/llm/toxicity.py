@@ -82,22 +82,29 @@ class BlockMaxIndex:
         np.maximum.at(self.most, cell, self.weight)
         self.most = self.most.reshape(terms, blocks)
 
+    def _cosines(self, blocks: np.ndarray, term: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """The cosine of every example, as far as it lies in ``blocks``."""
+        cell = term[:, None] * self.blocks + blocks
+        low, size = self.first[cell].ravel(), (self.first[cell + 1] - self.first[cell]).ravel()
+        at = np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum())
+        return np.bincount(self.example[at], np.repeat(np.repeat(weight, len(blocks)), size) * self.weight[at])
+
     def nearest(self, term: np.ndarray, weight: np.ndarray, k: int, without: int = -1) -> Nearest:
         """The ``k`` examples with the largest cosine above 0; of equal ones those with the smallest number."""
         bound = weight @ self.most[term]
-        best, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or len(best) == k and bound[block] < cosines[-1] - 1e-12:
-                break
-            found = np.zeros(_BLOCK)
-            for t, w in zip(term, weight):
-                low, high = self.first[t * self.blocks + block], self.first[t * self.blocks + block + 1]
-                found[self.example[low:high] - block * _BLOCK] += w * self.weight[low:high]
-            own = block * _BLOCK + np.flatnonzero(found > 0)
+        left = np.argsort(-bound, kind="stable")[: np.count_nonzero(bound > 0)]
+        best, cosines, step = np.zeros(0, np.int64), np.zeros(0), 4
+        while len(left):
+            found = self._cosines(left[:step], term, weight)
+            own = np.flatnonzero(found)
             own = own[own != without]
-            best, cosines = np.append(best, own), np.append(cosines, found[own - block * _BLOCK])
+            best, cosines = np.append(best, own), np.append(cosines, found[own])
             order = np.lexsort((best, -cosines.round(12)))[:k]
             best, cosines = best[order], cosines[order]
+            left = left[step:]
+            if len(best) == k:  # blocks that can't hold a nearer example
+                left = left[bound[left] >= cosines[-1] - 1e-12]
+            step *= 4
         return Nearest(best, cosines)
 
 
