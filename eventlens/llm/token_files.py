@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import os
 import struct
-import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ _FOOTER = struct.Struct("<8sQQqQB")  # name, documents, ids, first document id,
 _NAME = b"tokens01"
 _HEAD = struct.Struct("<QQB")  # values, bytes of the upper part, lower bits
 _SAMPLE = 64
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 600_000
 
 
 class EliasFano:
@@ -88,7 +88,7 @@ class _Encoder:
         self.cache: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, f"<u{self.width}").tobytes() for x in found]
 
     def __call__(self, texts: list[str], end_id: int) -> Iterator[bytes]:
@@ -96,16 +96,19 @@ class _Encoder:
         if not self.by_word:
             yield from (x + end for x in self._encode(texts))
             return
-        for text in texts:
-            words = text.replace("\n", " ").split(" ")
-            try:
-                yield b"".join(map(self.cache.__getitem__, words)) + end
-            except KeyError:
-                if len(self.cache) > _CACHED_WORDS:
-                    self.cache.clear()
-                new = list(set(words).difference(self.cache))
-                self.cache.update(zip(new, self._encode(new)))
-                yield b"".join(map(self.cache.__getitem__, words)) + end
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        if len(self.cache) > _CACHED_WORDS:
+            self.cache.clear()
+        new = list(set().union(*split).difference(self.cache))
+        self.cache.update(zip(new, self._encode(new)))
+        for words in split:
+            yield b"".join(map(self.cache.__getitem__, words)) + end
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str, by_word: bool) -> _Encoder:
+    """The encoder of this process, which later tasks use again with the words it knows."""
+    return _Encoder(tokenizer, by_word)
 
 
 def _write(batches: Iterator[pa.RecordBatch], folder: str, encoder: _Encoder, end_id: int) -> Iterator[pa.RecordBatch]:
@@ -151,7 +154,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     ordered = rows.repartitionByRange(F.asc_nulls_first("id")).sortWithinPartitions(F.asc_nulls_first("id"), "text")
     shards = checkpointed(ordered.mapInArrow(
-        lambda batches: _write(batches, folder, _Encoder(tokenizer.value, by_word), end_id), "shard long, path string, ids long"), "token-files")
+        lambda batches: _write(batches, folder, _encoder(tokenizer.value, by_word), end_id), "shard long, path string, ids long"), "token-files")
     return shards.withColumn("start", F.sum("ids").over(Window.orderBy("shard")) - F.col("ids"))
 
 
