@@ -23,6 +23,7 @@ from eventlens.session import checkpointed, ship_package
 
 SPLIT_BYTES = 16 << 20
 _MAGIC = b"\x1f\x8b\x08"
+_NAME = b"WARC/"
 _PART = 1 << 16
 _ID = "<urn:page:{}>"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -83,15 +84,19 @@ def _members(path: str, start: int, end: int) -> Iterator[bytes]:
         data = file.read_at(end - start + len(_MAGIC) - 1, start)
         at = data.find(_MAGIC)
         while 0 <= at < end - start:
-            unpacker, parts, place = zlib.decompressobj(31), [], at
+            unpacker, parts, place = zlib.decompressobj(31), [b""], at
             try:
                 while not unpacker.eof:
                     part = data[place : place + _PART] or file.read_at(_PART, start + place)
-                    if not part:
+                    if not part and parts[0].startswith(_NAME):
                         raise EOFError(f"{path} ends inside the record at {start + at}")
-                    parts.append(unpacker.decompress(part))
+                    out = unpacker.decompress(part)
                     place += len(part)
-                    if not parts[0].startswith(b"WARC/"):
+                    if len(parts[0]) < len(_NAME):
+                        parts[0] += out
+                    else:
+                        parts.append(out)
+                    if not part or parts[0][: len(_NAME)] != _NAME[: len(parts[0])]:
                         raise zlib.error("a member without a record, or no member")
             except zlib.error:
                 at = data.find(_MAGIC, at + 1)
