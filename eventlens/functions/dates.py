@@ -8,6 +8,8 @@ fails a job. The result is a zone-less ``timestamp_ntz`` that keeps the time of
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,3 +33,8 @@ def parse_date_cell(c: Column | str) -> Column:
         F.when(t.rlike(ISO_DATE_PATTERN), t.try_cast("timestamp_ntz"))
         .when(t.rlike(US_DATE_PATTERN), as_iso.try_cast("timestamp_ntz"))
     )
+
+
+def zoneless(value: datetime | None) -> Column:
+    """``value`` as a ``timestamp_ntz`` literal, independent of the zones of driver and session."""
+    return F.lit(None if value is None else value.isoformat(sep=" ")).cast("timestamp_ntz")

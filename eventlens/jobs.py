@@ -77,8 +77,10 @@ def parse_event_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def events_valid_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rows whose two date cells parse, with the cells replaced by timestamps."""
-    return events.events_with_valid_dates(read_announcements(spark, data_dir))
+    """Raw rows whose two date cells parse, with the cells replaced by timestamps; logs how many do not."""
+    raw = read_announcements(spark, data_dir)
+    events.log_rejections(raw)
+    return events.events_with_valid_dates(raw)
 
 
 def classify_legs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ legs at the end. Repeated legs, however many, cost one window.
 Plan: bars collapse to one row per (symbol, timestamp) with partial aggregation (shuffle 1),
 window probes and hedge probes join them in one as-of sweep partitioned by symbol (shuffle 2),
 whose probe rows are stored once as a table in the shared folder; the hedge answers (one row
-per distinct event time) join the windows by broadcast after a size check, and the priced
+per distinct event time) join the windows by stored, and broadcast while small, and the priced
 windows join the legs (shuffle 3, skew-split by adaptive execution). The bars are read exactly
 once.
 """

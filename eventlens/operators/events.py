@@ -177,9 +177,10 @@ def classify_legs(legs: DataFrame, report: bool = False) -> DataFrame:
 
 
 def log_unknown_vocabulary(legs: DataFrame) -> None:
-    """Log each normalised event type and action outside the canonical sets (one small job)."""
-    for row in unknown_vocabulary(legs).collect():
-        log.warning("unknown %s %r on %s legs", row["field"], row["value"], row["legs"])
+    """Log how many event types and actions lie outside the canonical sets, and on how many legs."""
+    totals = unknown_vocabulary(legs).groupBy("field").agg(F.count(F.lit(1)).alias("values"), F.sum("legs").alias("legs"))
+    for row in totals.orderBy("field").collect():
+        log.warning("%s unknown values of %s on %s legs", row["values"], row["field"], row["legs"])
 
 
 def unknown_vocabulary(legs: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.returns import holding_return
-from eventlens.session import broadcast_if_small
+from eventlens.session import stored_side
 
 HEDGE_COLUMNS = ("hedge_entry_open", "hedge_exit_close", "hedge_return")
 DEFAULT_BENCHMARK = "QQQ"
@@ -75,9 +75,9 @@ class SingleBenchmarkHedge(Hedge):
         ).distinct()
 
     def apply(self, windows: DataFrame, bars: DataFrame, answers: DataFrame | None) -> DataFrame:
-        # One row per distinct event time: broadcast after a size check, so legs sharing an
+        # One row per distinct event time: stored, and broadcast while small, so legs sharing an
         # announcement date (a rebalance day) never pile into one join task.
-        mine = broadcast_if_small(answers.where(F.col("symbol") == self.symbol))
+        mine = stored_side(answers.where(F.col("symbol") == self.symbol))
         entry = mine.select(
             F.col("t").alias("ann_date"),
             F.col("next_bar.date").alias("_h_entry_date"),

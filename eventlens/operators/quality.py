@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.functions.dates import zoneless
 from eventlens.operators.enrich import DIAGNOSTIC_COLUMNS
 
 
@@ -28,7 +29,7 @@ def enrichment_coverage(enriched: DataFrame, bars: DataFrame, bar_range: tuple |
     # The bar range is one aggregate row, read as two scalars for the leg aggregate below.
     first_bar, last_bar = bar_range if bar_range is not None else bars.agg(F.min("date"), F.max("date")).first()
     entry, exit_ = F.col("found_entry_date"), F.col("found_exit_date")
-    first_bar_col = F.lit(first_bar).cast("timestamp_ntz")
+    first_bar_col = zoneless(first_bar)
     total = F.count(F.lit(1))
     enriched_n = F.count("excess_return")
     return enriched.agg(
@@ -37,7 +38,7 @@ def enrichment_coverage(enriched: DataFrame, bars: DataFrame, bar_range: tuple |
         (total - enriched_n).alias("unenriched_legs"),
         F.coalesce(100.0 * (total - enriched_n) / F.nullif(total, F.lit(0)), F.lit(0.0)).alias("pct_unenriched"),
         first_bar_col.alias("first_bar_date"),
-        F.lit(last_bar).cast("timestamp_ntz").alias("last_bar_date"),
+        zoneless(last_bar).alias("last_bar_date"),
         F.min("ann_date").alias("first_ann_date"),
         F.max("ann_date").alias("last_ann_date"),
         F.count_if(F.col("ann_date") < first_bar_col).alias("legs_before_first_bar"),

@@ -1,15 +1,10 @@
 """Exact quantiles that never gather a whole group into one task.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one aggregation buffer,
-which fails when one event class holds a third of all legs. Here an exact quantile takes two
-passes instead:
-
-1. A mergeable sketch (``percentile_approx``, rank error at most ``n / accuracy``) brackets the
-   wanted ranks between two values ``lo`` and ``hi``, a few tenths of a percent of the ranks
-   apart. Groups smaller than ``small_group`` use their whole range, so the bracket is exact
-   however coarse the sketch is at small sizes.
-2. One more pass counts the values below ``lo`` and keeps only the distinct values inside the
-   bracket with their multiplicities. A running sum over that small set gives exact ranks.
+which fails when one event class holds a third of all legs. Here a sketch only proposes limits
+that cut each group into buckets; they are stored, so that every later step sees the same ones.
+Exact counts per bucket then tell which bucket holds a wanted rank, and only the values of that
+bucket are ranked. Poor limits make buckets uneven but never change the result.
 
 The result equals linear interpolation between order statistics (position ``p * (n - 1)`` among
 the sorted values), the definition numpy and DuckDB's ``quantile_cont`` use.
@@ -23,11 +18,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.session import broadcast_if_small
+from eventlens.session import checkpointed
 
 SKETCH_ACCURACY = 10_000
-BRACKET_HALF_WIDTH = 1e-3
-SMALL_GROUP = 100_000
+BUCKETS = 100
 
 
 def null_safe_join(
@@ -47,13 +41,12 @@ def exact_quantiles(
     names: Sequence[str],
     group_cols: Sequence[str] = (),
     accuracy: int = SKETCH_ACCURACY,
-    half_width: float = BRACKET_HALF_WIDTH,
-    small_group: int = SMALL_GROUP,
 ) -> DataFrame:
     """Exact interpolated quantiles of ``value_col`` per group; nulls are ignored.
 
     Returns ``group_cols`` plus one column per name in ``names``, one row per group with at
-    least one non-null value (null group keys form their own group).
+    least one non-null value (null group keys form their own group). ``accuracy`` is that of the
+    sketch behind the bucket limits and only affects speed.
     """
     if len(probs) != len(names):
         raise ValueError("probs and names must have the same length")
@@ -63,57 +56,32 @@ def exact_quantiles(
         # One constant group; its bracket table then has exactly len(probs) rows.
         df, g = df.withColumn("_all", F.lit(0)), ["_all"]
     vals = df.select(*g, F.col(value_col).alias("x")).where(F.col("x").isNotNull())
-    bracket_ps: list[float] = []
-    for p in probs:
-        bracket_ps += [max(0.0, p - half_width), min(1.0, p + half_width)]
-    st = vals.groupBy(*g).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("x").alias("x_min"),
-        F.max("x").alias("x_max"),
-        F.percentile_approx("x", bracket_ps, accuracy).alias("sketch"),
-    )
-    small = F.col("n") < small_group
-    spec = []
+    shares = [i / BUCKETS for i in range(1, BUCKETS)]
+    limits = checkpointed(vals.groupBy(*g).agg(F.percentile_approx("x", shares, accuracy).alias("limits")), "bucket-limits")
+    bucket = F.size(F.filter("limits", lambda limit: limit < F.col("x"))).alias("bucket")
+    placed = null_safe_join(vals, limits, g).select(*g, "x", bucket)
+
+    # At most BUCKETS rows per group.
+    own = Window.partitionBy(*g)
+    counts = placed.groupBy(*g, "bucket").agg(F.count(F.lit(1)).alias("c")).withColumns({
+        "n": F.sum("c").over(own), "upto": F.sum("c").over(own.orderBy("bucket"))})
+    wanted = []
     for i, p in enumerate(probs):
         h = F.lit(p) * (F.col("n") - 1)
-        r1 = F.floor(h).cast("bigint") + 1
-        spec.append(F.struct(
-            F.lit(i).alias("i"),
-            F.when(small, F.col("x_min")).otherwise(F.col("sketch")[2 * i]).alias("lo"),
-            F.when(small, F.col("x_max")).otherwise(F.col("sketch")[2 * i + 1]).alias("hi"),
-            r1.alias("r1"),
-            F.least(r1 + 1, F.col("n")).alias("r2"),
-            (h - F.floor(h)).alias("frac"),
-        ))
-    brackets = st.select(*g, F.inline(F.array(*spec)))
-    # Values joined with their brackets: the bracket table has one row per group and quantile.
-    # Ungrouped, that is a proven len(probs) rows, so it is broadcast outright; grouped, its
-    # size follows the number of groups, so it is counted before being broadcast.
-    tagged = null_safe_join(vals, F.broadcast(brackets) if ungrouped else broadcast_if_small(brackets), g)
-    below = tagged.groupBy(*g, "i").agg(F.count_if(F.col("x") < F.col("lo")).alias("below"))
-    inside = (
-        tagged.where((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi")))
-        .groupBy(*g, "i", "x")
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
-    ranked = null_safe_join(inside, below, [*g, "i"]).withColumn(
-        "cum",
-        F.col("below") + F.sum("c").over(
-            Window.partitionBy(*g, "i").orderBy("x")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ),
-    )
-    picked = null_safe_join(ranked, brackets.select(*g, "i", "r1", "r2", "frac"), [*g, "i"])
-    values = picked.groupBy(*g, "i").agg(
-        F.min(F.when(F.col("cum") >= F.col("r1"), F.col("x"))).alias("v1"),
-        F.min(F.when(F.col("cum") >= F.col("r2"), F.col("x"))).alias("v2"),
-        F.first("frac").alias("frac"),
-    )
-    q = values.select(
-        *g, "i",
-        F.when(F.col("frac") == 0, F.col("v1"))
-        .otherwise(F.col("v1") + F.col("frac") * (F.col("v2") - F.col("v1"))).alias("q"),
-    )
+        for step in (0, 1):
+            rank = F.least(F.floor(h).cast("bigint") + 1 + step, F.col("n"))
+            wanted.append(F.struct(F.lit(i).alias("i"), rank.alias("rank"), (h - F.floor(h)).alias("beyond")))
+    ranks = checkpointed(counts.select(*g, "bucket", "c", "upto", F.inline(F.array(*wanted))).where(
+        (F.col("rank") <= F.col("upto")) & (F.col("rank") > F.col("upto") - F.col("c"))
+    ).select(*g, "bucket", "i", "beyond", (F.col("rank") - F.col("upto") + F.col("c")).alias("rank")), "wanted-ranks")
+
+    values = null_safe_join(placed, ranks.select(*g, "bucket").distinct(), [*g, "bucket"]).groupBy(*g, "bucket", "x").agg(
+        F.count(F.lit(1)).alias("c")).withColumn("upto", F.sum("c").over(Window.partitionBy(*g, "bucket").orderBy("x")))
+    picked = null_safe_join(values, ranks, [*g, "bucket"]).where(
+        (F.col("rank") <= F.col("upto")) & (F.col("rank") > F.col("upto") - F.col("c")))
+    # The two neighbours of the position, and how far it lies towards the upper one.
+    low, high = F.min("x"), F.max("x")
+    q = picked.groupBy(*g, "i").agg((low + F.when(high > low, (high - low) * F.max("beyond")).otherwise(0.0)).alias("q"))
     wide = q.groupBy(*g).agg(*[
         F.max(F.when(F.col("i") == i, F.col("q"))).alias(name) for i, name in enumerate(names)
     ])

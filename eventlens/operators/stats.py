@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from eventlens.errors import DataQualityError
 from eventlens.functions.returns import nan_to_null
 from eventlens.operators.quantiles import exact_quantiles, null_safe_join
-from eventlens.session import broadcast_if_small, checkpointed
+from eventlens.session import stored_side, checkpointed
 
 DEFAULT_OUTLIER_THRESHOLD = 2.0
 
@@ -107,9 +107,9 @@ def flag_outliers(enriched: DataFrame, threshold: float = DEFAULT_OUTLIER_THRESH
     if "classification" not in enriched.columns or "excess_return" not in enriched.columns:
         return enriched.withColumn("is_outlier", F.lit(False))
     enriched = checkpointed(enriched, "legs-to-flag")
-    # One row per class: broadcast after a size check, so a class holding a third of all legs
+    # One row per class: stored, and broadcast while small, so a class holding a third of all legs
     # is never gathered into one join task.
-    moments = broadcast_if_small(class_moments(enriched))
+    moments = stored_side(class_moments(enriched))
     joined = enriched.join(moments, "classification", "left")
     x = nan_to_null("excess_return")
     z = F.when(F.col("_std") == 0, F.lit(0.0)).otherwise((x - F.col("_mean")) / F.col("_std"))

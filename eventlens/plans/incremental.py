@@ -27,13 +27,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens import schemas as S
+from eventlens.functions.dates import zoneless
 from eventlens.operators.asof import sweep
 from eventlens.operators.bars import collapse_bars, load_bars
 from eventlens.operators.enrich import attach_windows, finish_windows, leg_windows, stock_windows
 from eventlens.operators.events import classify_legs, load_events, typed
 from eventlens.operators.hedges import Hedge, NoHedge, get_hedge
 from eventlens.operators.stats import DEFAULT_OUTLIER_THRESHOLD, class_summary, flag_outliers
-from eventlens.session import broadcast_if_small, checkpointed, path_exists
+from eventlens.session import stored_side, checkpointed, path_exists
 from eventlens.sources.csv import SUMMARY_FOLDER, write_csv
 
 log = logging.getLogger(__name__)
@@ -134,9 +135,9 @@ class IncrementalStudy:
         legs = self.legs()
         bars = self.bars()
         touched = touched_symbols.select("symbol").where(F.col("symbol").isNotNull()).distinct()
-        # The symbols of one batch: stored once and broadcast after a size check, so the stored
+        # The symbols of one batch: stored, so that a small list is broadcast, so the stored
         # bars are filtered where they are read instead of being shuffled to meet them.
-        touched = broadcast_if_small(checkpointed(touched, "touched-symbols"))
+        touched = stored_side(touched, "touched-symbols")
 
         windows = leg_windows(legs)
         redo = windows.join(touched, "symbol", "left_semi")
@@ -191,7 +192,7 @@ class IncrementalStudy:
         """
         pending = deliveries.select("delivery_id", "kind", "received_at")
         if received_until is not None:
-            pending = pending.where(F.col("received_at") <= F.lit(received_until))
+            pending = pending.where(F.col("received_at") <= zoneless(received_until))
         pending = pending.join(self.processed().select("delivery_id"), "delivery_id", "left_anti")
         pending = pending.select("delivery_id", "kind")
         if pending.limit(1).count() == 0:

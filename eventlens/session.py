@@ -9,7 +9,6 @@ import uuid
 import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
@@ -73,19 +72,13 @@ def checkpointed(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
-# Above this many rows a small-side table is joined with a shuffle instead of being broadcast.
-BROADCAST_MAX_ROWS = 1_000_000
+def stored_side(df: DataFrame, name: str = "small-side") -> DataFrame:
+    """``df`` as a stored table, so that Spark knows its true size when it chooses a join.
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when a count shows at most ``max_rows`` rows, else ``df``.
-
-    The count is one small job over a table that is expected to be small (class statistics,
-    delivered-file lists, per-timestamp lookups); beyond the limit the join falls back to a
-    shuffle join, with adaptive execution splitting skewed partitions. Pass a stored table when
-    recomputing ``df`` would be costly.
+    Meant for sides that are usually small (class statistics, file lists): below
+    ``spark.sql.autoBroadcastJoinThreshold`` they are broadcast, beyond it the join shuffles.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    return checkpointed(df, name)
 
 
 _SHIPPED: set[str] = set()

@@ -9,11 +9,15 @@ the deliveries table) and its 0-based position in the file, taken from the reade
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.errors import DataQualityError
-from eventlens.session import broadcast_if_small
+from eventlens.errors import require_all_files
+from eventlens.session import stored_side
+
+log = logging.getLogger(__name__)
 
 NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
 
@@ -32,14 +36,16 @@ def read_bar_files(spark: SparkSession, folder: str, deliveries: DataFrame) -> D
 
     Every Parquet file in ``folder`` is read; ``delivery_id`` comes from the file name through
     ``deliveries`` (rows of kind ``bars``). Null dates and symbols, NaN, zero and negative
-    prices are kept as they are. Fails when a listed bar file is missing.
+    prices are kept as they are. Fails when a listed bar file is missing and warns of files that
+    no delivery lists.
     """
     spark.conf.set(NANOS_AS_LONG, "true")
     raw = spark.read.parquet(folder)
     stored_as_nanos = dict(raw.dtypes)["Date"] == "bigint"
     date = nanos_to_timestamp_ntz(F.col("Date")) if stored_as_nanos else F.col("Date").cast("timestamp_ntz")
     lines = raw.select(
-        F.col("_metadata.file_name").alias("file_name"),
+        # Spark gives the name percent-encoded, but leaves a plus sign as it is.
+        F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.row_index").alias("row_in_file"),
         date.alias("Date"),
         "Symbol", "open_daily", "close_daily", "volume_daily",
@@ -50,11 +56,12 @@ def read_bar_files(spark: SparkSession, folder: str, deliveries: DataFrame) -> D
         spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(folder)
         .select(F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"))
     )
-    missing = [r.file_name for r in listed.join(found, "file_name", "left_anti").limit(20).collect()]
-    if missing:
-        raise DataQualityError(f"bar files missing from {folder}: {', '.join(missing)}")
-    # The file list is broadcast (after a size check) so bar lines are not shuffled to be tagged.
-    return lines.join(broadcast_if_small(listed), "file_name").select(
+    require_all_files(listed.join(found, "file_name", "left_anti"), folder, "bar files")
+    unlisted = found.join(listed, "file_name", "left_anti")
+    if count := unlisted.count():
+        log.warning("%s bar files in %s match no delivery and are left out, among them %s", count, folder, unlisted.first().file_name)
+    # The file list is stored and, being small, broadcast, so bar lines are not shuffled to be tagged.
+    return lines.join(stored_side(listed), "file_name").select(
         "delivery_id", "row_in_file", "Date", "Symbol", "open_daily", "close_daily",
         F.col("volume_daily").cast("bigint").alias("volume_daily"),
     )

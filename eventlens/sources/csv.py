@@ -33,7 +33,10 @@ CSV_OPTIONS = {
 # The reader maps both an unquoted empty field and a quoted "" to its null value unless the
 # quoted one is given a different stand-in, so it is read as a NUL character and mapped back.
 _EMPTY_STAND_IN = "\u0000"
-READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": _EMPTY_STAND_IN, "mode": "FAILFAST"}
+READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": _EMPTY_STAND_IN, "mode": "FAILFAST", "multiLine": "true"}
+
+# Text may hold line breaks, so a file is read by one task; this bounds what that task gets.
+ROWS_PER_FILE = 1_000_000
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -43,7 +46,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     per-class summary.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE).options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

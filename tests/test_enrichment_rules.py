@@ -12,27 +12,27 @@ from eventlens.operators.enrich import enrich_events
 from eventlens.operators.hedges import NoHedge, SingleBenchmarkHedge, get_hedge
 from eventlens.schemas import BARS_SCHEMA, LEGS_SCHEMA
 
-JUNE = [2, 3, 4, 5, 8, 9, 10]
-TICK_OPEN = [100, 101, 102, 103, 104, 105, 106]
-TICK_CLOSE = [101, 102, 103, 104, 105, 106, 110]
-QQQ_OPEN = [200, 201, 202, 203, 204, 205, 206]
-QQQ_CLOSE = [201, 202, 203, 204, 205, 206, 208]
+OCTOBER = [9, 10, 11, 12, 15, 16, 17]
+TICK_OPEN = [80, 82, 81, 84, 86, 85, 90]
+TICK_CLOSE = [84, 81.5, 83, 88, 85, 89, 100]
+QQQ_OPEN = [160, 162, 161, 165, 166, 168, 170]
+QQQ_CLOSE = [161, 163, 164, 166, 167, 169, 176]
 
 
-def d(day: int, month: int = 6, year: int = 2020, hour: int = 0) -> datetime:
+def d(day: int, month: int = 10, year: int = 2018, hour: int = 0) -> datetime:
     return datetime(year, month, day, hour)
 
 
 def base_bars(skip_qqq=(), tick_overrides=None, extra=()):
-    """Bars for TICK and QQQ in June 2020; ``tick_overrides`` maps a day to (open, close)."""
+    """Bars for TICK and QQQ in October 2018; ``tick_overrides`` maps a day to (open, close)."""
     rows, n = [], 0
-    for i, day in enumerate(JUNE):
+    for i, day in enumerate(OCTOBER):
         o, c = TICK_OPEN[i], TICK_CLOSE[i]
         if tick_overrides and day in tick_overrides:
             o, c = tick_overrides[day]
         rows.append((1, n, d(day), "TICK", o if o is None else float(o), c if c is None else float(c), 1_000_000))
         n += 1
-    for i, day in enumerate(JUNE):
+    for i, day in enumerate(OCTOBER):
         if skip_qqq == "all" or day in skip_qqq:
             continue
         rows.append((1, n, d(day), "QQQ", float(QQQ_OPEN[i]), float(QQQ_CLOSE[i]), 2_000_000))
@@ -58,119 +58,119 @@ def run(spark, legs, bars, hedge=None):
 
 
 def test_base_case(spark):
-    (r,) = run(spark, legs_rows((d(1), d(10))), base_bars())
-    assert r["entry_date"] == d(2) and r["exit_date"] == d(10)
-    assert r["entry_open"] == 100 and r["exit_close"] == 110
-    assert r["hedge_entry_open"] == 200 and r["hedge_exit_close"] == 208
+    (r,) = run(spark, legs_rows((d(8), d(17))), base_bars())
+    assert r["entry_date"] == d(9) and r["exit_date"] == d(17)
+    assert r["entry_open"] == 80 and r["exit_close"] == 100
+    assert r["hedge_entry_open"] == 160 and r["hedge_exit_close"] == 176
     assert r["holding_period_trading_days"] == 7
-    assert r["stock_return"] == pytest.approx(0.10, rel=1e-9)
-    assert r["hedge_return"] == pytest.approx(0.04, rel=1e-9)
-    assert r["excess_return"] == pytest.approx(0.06, rel=1e-9)
-    assert r["first_day_return"] == pytest.approx(0.01, rel=1e-9)
+    assert r["stock_return"] == pytest.approx(0.25, rel=1e-9)
+    assert r["hedge_return"] == pytest.approx(0.10, rel=1e-9)
+    assert r["excess_return"] == pytest.approx(0.15, rel=1e-9)
+    assert r["first_day_return"] == pytest.approx(0.05, rel=1e-9)
 
 
 def test_no_hedge_excess_equals_stock_return(spark):
-    (r,) = run(spark, legs_rows((d(1), d(10))), base_bars(), NoHedge())
+    (r,) = run(spark, legs_rows((d(8), d(17))), base_bars(), NoHedge())
     assert r["hedge_return"] == 0.0 and r["hedge_entry_open"] is None and r["hedge_exit_close"] is None
-    assert r["excess_return"] == pytest.approx(0.10, rel=1e-9)
+    assert r["excess_return"] == pytest.approx(0.25, rel=1e-9)
 
 
 def test_entry_is_strictly_after_announcement(spark):
-    (r,) = run(spark, legs_rows((d(2), d(10))), base_bars())
-    assert r["entry_date"] == d(3) and r["entry_open"] == 101
+    (r,) = run(spark, legs_rows((d(9), d(17))), base_bars())
+    assert r["entry_date"] == d(10) and r["entry_open"] == 82
     assert r["holding_period_trading_days"] == 6
 
 
 def test_exit_is_on_or_before_effective_date(spark):
-    (r,) = run(spark, legs_rows((d(1), d(7))), base_bars())
-    assert r["exit_date"] == d(5) and r["exit_close"] == 104
+    (r,) = run(spark, legs_rows((d(8), d(14))), base_bars())
+    assert r["exit_date"] == d(12) and r["exit_close"] == 88
     assert r["holding_period_trading_days"] == 4
 
 
 def test_far_dates_are_shortened_to_the_bars(spark):
-    (r,) = run(spark, legs_rows((d(1, 1, 2019), d(1, 1, 2021))), base_bars())
-    assert r["entry_date"] == d(2) and r["exit_date"] == d(10)
-    assert r["excess_return"] == pytest.approx(0.06, rel=1e-9)
+    (r,) = run(spark, legs_rows((d(1, 1, 2017), d(1, 1, 2020))), base_bars())
+    assert r["entry_date"] == d(9) and r["exit_date"] == d(17)
+    assert r["excess_return"] == pytest.approx(0.15, rel=1e-9)
 
 
 def test_single_bar_window_is_valid(spark):
-    (r,) = run(spark, legs_rows((d(1), d(2))), base_bars())
+    (r,) = run(spark, legs_rows((d(8), d(9))), base_bars())
     assert r["holding_period_trading_days"] == 1
-    assert r["stock_return"] == pytest.approx(0.01, rel=1e-9)
-    assert r["first_day_return"] == pytest.approx(0.01, rel=1e-9)
+    assert r["stock_return"] == pytest.approx(0.05, rel=1e-9)
+    assert r["first_day_return"] == pytest.approx(0.05, rel=1e-9)
 
 
 @pytest.mark.parametrize("hedge", [SingleBenchmarkHedge("QQQ"), NoHedge()])
 def test_empty_window_nulls_all_eleven_columns(spark, hedge):
-    (r,) = run(spark, legs_rows((d(5), d(7))), base_bars(), hedge)
+    (r,) = run(spark, legs_rows((d(12), d(14))), base_bars(), hedge)
     for c in ("entry_date", "exit_date", "entry_open", "exit_close", "hedge_entry_open", "hedge_exit_close",
               "holding_period_trading_days", "stock_return", "hedge_return", "excess_return", "first_day_return"):
         assert r[c] is None, c
 
 
 def test_first_repeat_in_input_order_supplies_prices(spark):
-    extra = [(d(10), "TICK", 106.0, 999.0, 5)]
-    (r,) = run(spark, legs_rows((d(1), d(10))), base_bars(extra=extra))
-    assert r["exit_close"] == 110
+    extra = [(d(17), "TICK", 90.0, 999.0, 5)]
+    (r,) = run(spark, legs_rows((d(8), d(17))), base_bars(extra=extra))
+    assert r["exit_close"] == 100
     assert r["holding_period_trading_days"] == 8
 
 
 def test_zero_exit_close_nulls_returns_but_keeps_prices(spark):
-    (r,) = run(spark, legs_rows((d(1), d(10))), base_bars(tick_overrides={10: (106, 0)}))
+    (r,) = run(spark, legs_rows((d(8), d(17))), base_bars(tick_overrides={17: (90, 0)}))
     assert r["exit_close"] == 0
     assert r["stock_return"] is None and r["excess_return"] is None
-    assert r["first_day_return"] == pytest.approx(0.01, rel=1e-9)
+    assert r["first_day_return"] == pytest.approx(0.05, rel=1e-9)
 
 
 def test_zero_close_on_entry_day_gives_first_day_minus_one(spark):
-    (r,) = run(spark, legs_rows((d(1), d(10))), base_bars(tick_overrides={2: (100, 0)}))
+    (r,) = run(spark, legs_rows((d(8), d(17))), base_bars(tick_overrides={9: (80, 0)}))
     assert r["first_day_return"] == pytest.approx(-1.0)
-    assert r["stock_return"] == pytest.approx(0.10, rel=1e-9)
+    assert r["stock_return"] == pytest.approx(0.25, rel=1e-9)
 
 
 @pytest.mark.parametrize("bad_open", [None, math.nan])
 def test_missing_entry_open_does_not_move_entry(spark, bad_open):
-    (r,) = run(spark, legs_rows((d(1), d(10))), base_bars(tick_overrides={2: (bad_open, 101)}))
-    assert r["entry_date"] == d(2)
+    (r,) = run(spark, legs_rows((d(8), d(17))), base_bars(tick_overrides={9: (bad_open, 84)}))
+    assert r["entry_date"] == d(9)
     assert r["stock_return"] is None and r["excess_return"] is None and r["first_day_return"] is None
 
 
 def test_hedge_uses_its_own_calendar(spark):
-    (r,) = run(spark, legs_rows((d(1), d(10))), base_bars(skip_qqq=(2,)))
-    assert r["entry_date"] == d(2)
-    assert r["hedge_entry_open"] == 201
-    assert r["hedge_return"] == pytest.approx(7 / 201, rel=1e-9)
+    (r,) = run(spark, legs_rows((d(8), d(17))), base_bars(skip_qqq=(9,)))
+    assert r["entry_date"] == d(9)
+    assert r["hedge_entry_open"] == 162
+    assert r["hedge_return"] == pytest.approx(14 / 162, rel=1e-9)
 
 
 def test_missing_benchmark_keeps_stock_columns(spark):
-    (r,) = run(spark, legs_rows((d(1), d(10))), base_bars(skip_qqq="all"))
-    assert r["stock_return"] == pytest.approx(0.10, rel=1e-9)
+    (r,) = run(spark, legs_rows((d(8), d(17))), base_bars(skip_qqq="all"))
+    assert r["stock_return"] == pytest.approx(0.25, rel=1e-9)
     assert r["hedge_entry_open"] is None and r["hedge_return"] is None and r["excess_return"] is None
 
 
 def test_afternoon_bar_on_announcement_day_is_the_entry(spark):
-    extra = [(d(1, hour=16), "TICK", 99.0, 100.0, 5)]
-    (r,) = run(spark, legs_rows((d(1), d(10))), base_bars(extra=extra))
-    assert r["entry_date"] == d(1, hour=16) and r["entry_open"] == 99
+    extra = [(d(8, hour=16), "TICK", 79.0, 80.0, 5)]
+    (r,) = run(spark, legs_rows((d(8), d(17))), base_bars(extra=extra))
+    assert r["entry_date"] == d(8, hour=16) and r["entry_open"] == 79
 
 
 def test_afternoon_bar_on_effective_day_is_not_the_exit(spark):
-    extra = [(d(10, hour=16), "TICK", 120.0, 121.0, 5)]
-    (r,) = run(spark, legs_rows((d(1), d(10))), base_bars(extra=extra))
-    assert r["exit_date"] == d(10) and r["exit_close"] == 110
+    extra = [(d(17, hour=16), "TICK", 120.0, 121.0, 5)]
+    (r,) = run(spark, legs_rows((d(8), d(17))), base_bars(extra=extra))
+    assert r["exit_date"] == d(17) and r["exit_close"] == 100
 
 
 def test_unknown_ticker_and_reversed_window_stay_with_nulls(spark):
-    rows = legs_rows((d(1), d(10)), ticker="NOPE") + [(1, 9, d(10), d(1), "TICK", "del", "annual", None)]
+    rows = legs_rows((d(8), d(17)), ticker="NOPE") + [(1, 9, d(17), d(8), "TICK", "del", "annual", None)]
     out = run(spark, rows, base_bars())
     assert len(out) == 2
     assert all(r["excess_return"] is None and r["entry_date"] is None for r in out)
 
 
 def test_repeated_legs_are_each_priced(spark):
-    rows = legs_rows((d(1), d(10)), (d(1), d(10)), (d(1), d(10)))
+    rows = legs_rows((d(8), d(17)), (d(8), d(17)), (d(8), d(17)))
     out = run(spark, rows, base_bars())
-    assert [r["excess_return"] for r in out] == pytest.approx([0.06] * 3, rel=1e-9)
+    assert [r["excess_return"] for r in out] == pytest.approx([0.15] * 3, rel=1e-9)
 
 
 def test_no_legs_keeps_schema(spark):
@@ -181,7 +181,7 @@ def test_no_legs_keeps_schema(spark):
 def test_bars_without_prices_are_rejected_before_running(spark):
     bars = spark.createDataFrame(base_bars(), BARS_SCHEMA).drop("close")
     with pytest.raises(DataQualityError):
-        enrich_events(spark.createDataFrame(legs_rows((d(1), d(10))), LEGS_SCHEMA), bars)
+        enrich_events(spark.createDataFrame(legs_rows((d(8), d(17))), LEGS_SCHEMA), bars)
 
 
 def test_hedge_names():

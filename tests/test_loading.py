@@ -28,8 +28,8 @@ def ann(rows):
 
 
 BASE = [
-    (2, "2020-06-01", "2020-06-10", "TICK1", "OLD1", "adhoc", 1.0),
-    (3, "2020-12-10", "2020-12-20", "TICK2", "OLD2", "ANNUAL", 2.0),
+    (2, "2016-03-04", "2016-03-21", "NOVA", "KELP", "adhoc", 12.5),
+    (3, "2018-11-30", "2018-12-24", "MARL", "ORYX", "ANNUAL", 40.0),
 ]
 
 
@@ -39,25 +39,25 @@ def legs_of(spark, rows):
 
 def test_two_legs_per_row(spark):
     legs = legs_of(spark, BASE).orderBy("sheet_row", "action").collect()
-    assert [(r.ticker, r.action) for r in legs] == [("TICK1", "add"), ("OLD1", "del"), ("TICK2", "add"), ("OLD2", "del")]
-    assert legs[2].event_type == "annual" and legs[2].trade_est_mm == 2.0 and legs[3].trade_est_mm == 2.0
+    assert [(r.ticker, r.action) for r in legs] == [("NOVA", "add"), ("KELP", "del"), ("MARL", "add"), ("ORYX", "del")]
+    assert legs[2].event_type == "annual" and legs[2].trade_est_mm == 40.0 and legs[3].trade_est_mm == 40.0
 
 
 @pytest.mark.parametrize("blank", [None, "", "   ", f"\t{NBSP}"])
 def test_blank_tickers_drop_their_leg(spark, blank):
-    rows = [BASE[0], (3, "2020-12-10", "2020-12-20", blank, "OLD2", "annual", 2.0)]
+    rows = [BASE[0], (3, "2018-11-30", "2018-12-24", blank, "ORYX", "annual", 2.0)]
     assert legs_of(spark, rows).count() == 3
 
 
 def test_tickers_are_stripped_and_upper_cased(spark):
-    rows = [(2, "2020-06-01", "2020-06-10", f" tick1{NBSP}", "\told1 ", f"{NBSP}Ad hoc\t", float("nan"))]
+    rows = [(2, "2016-03-04", "2016-03-21", f" nova{NBSP}", "\tkelp ", f"{NBSP}Ad hoc\t", float("nan"))]
     legs = legs_of(spark, rows).orderBy("action").collect()
-    assert [r.ticker for r in legs] == ["TICK1", "OLD1"]
+    assert [r.ticker for r in legs] == ["NOVA", "KELP"]
     assert legs[0].event_type == "ad hoc" and legs[0].trade_est_mm is None
 
 
 def test_bad_dates_drop_the_row(spark):
-    rows = BASE + [(4, "TBD", "2020-12-20", "X", "Y", "adhoc", None), (5, "2019-02-30", "2019-03-01", "X", "Y", "adhoc", None)]
+    rows = BASE + [(4, "TBD", "2018-12-24", "X", "Y", "adhoc", None), (5, "2019-02-30", "2019-03-01", "X", "Y", "adhoc", None)]
     raw = spark.createDataFrame(ann(rows), ANNOUNCEMENTS_SCHEMA)
     assert load_events(raw).count() == 4
     (audit,) = rejected_rows(raw).collect()
@@ -116,12 +116,12 @@ def raw_bars(spark, rows):
 
 
 BARS = [
-    (1, 0, datetime(2020, 1, 2), "QQQ", 100.0, 101.0, 1_000_000),
-    (1, 1, datetime(2020, 1, 2), " aapl ", 200.0, 202.0, 2_000_000),
-    (1, 2, datetime(2020, 1, 3), "QQQ", 101.0, 102.0, 1_100_000),
+    (1, 0, datetime(2014, 5, 6), "QQQ", 87.5, 88.25, 640_000),
+    (1, 1, datetime(2014, 5, 6), " dune ", 31.0, 30.5, 12_500),
+    (1, 2, datetime(2014, 5, 7), "QQQ", 88.0, 87.0, 710_000),
     (1, 3, None, "QQQ", 1.0, 1.0, None),
-    (1, 4, datetime(2020, 1, 3), None, float("nan"), 1.0, None),
-    (2, 0, datetime(2020, 1, 2), "qqq", 555.0, 556.0, None),
+    (1, 4, datetime(2014, 5, 7), None, float("nan"), 1.0, None),
+    (2, 0, datetime(2014, 5, 6), "qqq", 555.0, 556.0, None),
 ]
 
 
@@ -129,21 +129,21 @@ def test_bars_are_cleaned(spark):
     bars = load_bars(raw_bars(spark, BARS))
     assert bars.columns == ["delivery_id", "row_in_file", "date", "symbol", "open", "close", "volume"]
     rows = bars.orderBy("delivery_id", "row_in_file").collect()
-    assert len(rows) == 5 and rows[1].symbol == "AAPL" and rows[3].symbol is None and rows[3].open is None
+    assert len(rows) == 5 and rows[1].symbol == "DUNE" and rows[3].symbol is None and rows[3].open is None
     (p,) = bars_profile(bars).collect()
-    assert (p.bar_rows, p.symbols, p.first_date, p.last_date) == (5, 2, datetime(2020, 1, 2), datetime(2020, 1, 3))
+    assert (p.bar_rows, p.symbols, p.first_date, p.last_date) == (5, 2, datetime(2014, 5, 6), datetime(2014, 5, 7))
 
 
 def test_collapse_keeps_first_line_and_counts_repeats(spark):
     out = {(r.symbol, r.date): r for r in collapse_bars(load_bars(raw_bars(spark, BARS))).collect()}
-    q = out[("QQQ", datetime(2020, 1, 2))]
-    assert (q.open, q.close, q.bar_rows) == (100.0, 101.0, 2)
+    q = out[("QQQ", datetime(2014, 5, 6))]
+    assert (q.open, q.close, q.bar_rows) == (87.5, 88.25, 2)
     assert sum(r.bar_rows for r in out.values()) == 4
 
 
 def test_first_symbols_in_input_order(spark):
     out = [(r.position, r.symbol) for r in first_symbols(load_bars(raw_bars(spark, BARS)), 20).collect()]
-    assert out == [(1, "QQQ"), (2, "AAPL")]
+    assert out == [(1, "QQQ"), (2, "DUNE")]
 
 
 def test_bar_column_checks():

@@ -15,11 +15,11 @@ from eventlens.operators.stats import class_summary, flag_outliers, return_distr
 SCHEMA = "classification string, excess_return double, holding_period_trading_days bigint, first_day_return double"
 
 BASE = [
-    ("adhoc_add", 0.01, 5, 0.00),
-    ("adhoc_add", 0.02, 5, 0.01),
-    ("adhoc_add", 0.03, 6, -0.01),
-    ("annual_del", -0.02, 6, 0.00),
-    ("annual_del", 0.10, 6, 0.02),
+    ("adhoc_add", 0.04, 3, 0.02),
+    ("adhoc_add", -0.01, 8, 0.00),
+    ("adhoc_add", 0.06, 4, -0.05),
+    ("annual_del", 0.05, 9, 0.03),
+    ("annual_del", -0.07, 2, 0.01),
 ]
 
 
@@ -27,13 +27,13 @@ def test_summary_of_the_base_rows(spark):
     rows = class_summary(spark.createDataFrame(BASE, SCHEMA)).collect()
     assert [r.classification for r in rows] == ["adhoc_add", "annual_del"]
     a, b = rows
-    assert a.event_count == 3 and a.mean_excess_return == pytest.approx(0.02)
-    assert a.median_excess_return == pytest.approx(0.02) and a.win_rate == 1.0
-    assert a.avg_holding_period_trading_days == pytest.approx(16 / 3)
-    assert a.avg_first_day_return == pytest.approx(0.0, abs=1e-15)
-    assert b.event_count == 2 and b.mean_excess_return == pytest.approx(0.04)
-    assert b.median_excess_return == pytest.approx(0.04) and b.win_rate == 0.5
-    assert b.avg_holding_period_trading_days == 6.0 and b.avg_first_day_return == pytest.approx(0.01)
+    assert a.event_count == 3 and a.mean_excess_return == pytest.approx(0.03)
+    assert a.median_excess_return == pytest.approx(0.04) and a.win_rate == pytest.approx(2 / 3)
+    assert a.avg_holding_period_trading_days == 5.0
+    assert a.avg_first_day_return == pytest.approx(-0.01)
+    assert b.event_count == 2 and b.mean_excess_return == pytest.approx(-0.01)
+    assert b.median_excess_return == pytest.approx(-0.01) and b.win_rate == 0.5
+    assert b.avg_holding_period_trading_days == 5.5 and b.avg_first_day_return == pytest.approx(0.02)
 
 
 def test_only_measurable_legs_count_and_zero_is_not_a_win(spark):
@@ -69,9 +69,9 @@ def test_five_legs_cannot(spark):
 def test_threshold_zero_is_honoured_and_negative_rejected(spark):
     df = spark.createDataFrame(BASE, SCHEMA)
     flags = {(r.classification, r.excess_return): r.is_outlier for r in flag_outliers(df, 0.5).collect()}
-    assert flags[("adhoc_add", 0.02)] is False
+    assert flags[("adhoc_add", 0.04)] is False
     assert sum(flags.values()) == 4
-    assert sum(r.is_outlier for r in flag_outliers(df, 0.0).collect()) == 4
+    assert sum(r.is_outlier for r in flag_outliers(df, 0.0).collect()) == 5
     with pytest.raises(ValueError):
         flag_outliers(df, -1.0)
 
@@ -85,8 +85,8 @@ def _numpy_quantile(values, p):
     return float(np.quantile(np.array(values), p, method="linear"))
 
 
-@pytest.mark.parametrize("small_group", [100_000, 2_000])
-def test_exact_quantiles_match_brute_force(spark, small_group):
+@pytest.mark.parametrize("accuracy", [10_000, 2])
+def test_exact_quantiles_do_not_depend_on_the_sketch(spark, accuracy):
     rnd = random.Random(7)
     rows = []
     for g, n in (("big", 3001), ("mid", 40), ("one", 1), ("two", 2)):
@@ -96,7 +96,7 @@ def test_exact_quantiles_match_brute_force(spark, small_group):
     df = spark.createDataFrame(rows, "g string, x double")
     probs = [0.0, 0.25, 0.5, 0.75, 1.0]
     names = ["q0", "q25", "q50", "q75", "q100"]
-    got = {r.g: r for r in exact_quantiles(df, "x", probs, names, ["g"], small_group=small_group).collect()}
+    got = {r.g: r for r in exact_quantiles(df, "x", probs, names, ["g"], accuracy=accuracy).collect()}
     groups = {}
     for g, x in rows:
         if x is not None:
