@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -90,6 +91,10 @@ def input_order(bars: DataFrame, order_cols: Sequence[str] = S.BAR_ROW_KEY):
     deterministic even without a row key.
     """
     present = [c for c in order_cols if c in bars.columns]
+    if len(present) == 2 and all(bars.schema[c].dataType.typeName() == "long" for c in present):
+        # One number instead of a struct keeps the aggregate a hash aggregate; a null comes first.
+        major, minor = (F.coalesce(c, F.lit(-(2**63))).cast("decimal(19,0)") for c in present)
+        return major * F.lit(Decimal(10**19)) + minor
     if present:
         return F.struct(*present)
     return F.struct(F.col("open"), F.col("close"))
@@ -106,13 +111,15 @@ def collapse_bars(bars: DataFrame, order_cols: Sequence[str] = S.BAR_ROW_KEY) ->
     thousands of files still costs one row per partition.
     """
     require_price_columns(bars)
-    prices = F.struct(nan_to_null("open").alias("open"), nan_to_null("close").alias("close"))
-    first = F.min_by(prices, input_order(bars, order_cols))
+    order = input_order(bars, order_cols)
     return (
         bars.where(F.col("symbol").isNotNull())
         .groupBy("symbol", "date")
-        .agg(first.alias("p"), F.count(F.lit(1)).alias("bar_rows"))
-        .select("symbol", "date", "p.open", "p.close", "bar_rows")
+        .agg(
+            F.min_by(nan_to_null("open"), order).alias("open"),
+            F.min_by(nan_to_null("close"), order).alias("close"),
+            F.count(F.lit(1)).alias("bar_rows"),
+        )
     )
 
 
