@@ -138,3 +138,22 @@ def workbook_arrival_lag(parsed: DataFrame, deliveries: DataFrame, backfill_days
         lag.alias("lag_days"),
         F.coalesce(lag > F.lit(backfill_days), F.lit(False)).alias("is_backfill"),
     )
+
+
+def unpaired_workbooks(deliveries: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Workbooks delivered without a bar file of the same name ending, and how their legs fared.
+
+    ``enriched`` needs its diagnostic columns. ``legs_with_bars`` counts legs whose ticker has a bar
+    in any file, ``legs_with_window`` those with a bar inside the window.
+    """
+    bar_file = F.regexp_replace("file_name", r"^index_changes_(.*)\.xlsx$", "daily_bars_$1.parquet")
+    bar_files = deliveries.where("kind = 'bars'").select(F.col("file_name").alias("_bar_file"))
+    unpaired = deliveries.where("kind = 'events'").withColumn("_bar_file", bar_file).join(bar_files, "_bar_file", "left_anti")
+    counts = enriched.groupBy("delivery_id").agg(
+        F.count(F.lit(1)).alias("legs"),
+        F.count_if("ticker_has_bars").alias("legs_with_bars"),
+        F.count("entry_date").alias("legs_with_window"),
+    )
+    return unpaired.join(counts, "delivery_id", "left").select(
+        "delivery_id", "file_name", "received_at",
+        *(F.coalesce(c, F.lit(0)).alias(c) for c in ("legs", "legs_with_bars", "legs_with_window")))

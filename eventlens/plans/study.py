@@ -1,22 +1,25 @@
 """The whole event study as one plan: load, classify, enrich, flag, summarise, write.
 
 Each stage is a ``DataFrame -> DataFrame`` function, so Catalyst plans the chain at the first
-action. The flagged legs feed two writes and the summary, so they are stored once as a table in
-the shared folder: that cuts the lineage, survives lost executors and avoids pricing the legs
-three times.
+action. The priced legs feed the flags, two writes and the summary, so they are stored once as a
+table in the shared folder: that cuts the lineage, survives lost executors and avoids pricing the
+legs again for each.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from eventlens.operators.bars import check_bar_columns, load_bars, log_observed_profile, observe_profile
+from eventlens import schemas as S
+from eventlens.errors import DataQualityError
+from eventlens.operators.bars import load_bars, log_observed_profile, observe_profile
 from eventlens.operators.enrich import DIAGNOSTIC_COLUMNS, enrich_events
 from eventlens.operators.events import (
-    check_event_columns,
     classify_legs,
     load_events,
     log_rejections,
@@ -41,6 +44,29 @@ class StudyResult:
     summary_path: str | None = None
 
 
+@dataclass(frozen=True)
+class Stages:
+    """Stages of the study to use instead of the default ones; each can be replaced alone.
+
+    ``load`` turns the raw announcements and bars into legs and bars. ``classify`` takes the legs
+    and adds ``classification``, ``enrich`` takes legs and bars and adds ``excess_return``, ``flag``
+    adds ``is_outlier`` and ``summarise`` returns the class summary of the flagged legs.
+    """
+
+    load: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]] | None = None
+    classify: Callable[[DataFrame], DataFrame] | None = None
+    enrich: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+    flag: Callable[[DataFrame], DataFrame] | None = None
+    summarise: Callable[[DataFrame], DataFrame] | None = None
+
+
+def _checked(df: DataFrame, stage: str, *needed: str) -> DataFrame:
+    missing = [c for c in needed if c not in df.columns]
+    if missing:
+        raise DataQualityError(f"the {stage} stage returned no column {', '.join(missing)}, which the next stage needs")
+    return df
+
+
 def _resolve_hedge(hedge: str | Hedge, hedge_symbol: str | None) -> Hedge:
     return hedge if isinstance(hedge, Hedge) else get_hedge(hedge, hedge_symbol)
 
@@ -56,9 +82,19 @@ def report_coverage(flagged: DataFrame, bars: DataFrame, bar_range: tuple | None
     )
 
 
-def load_all(announcements: DataFrame, raw_bars: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Validated legs and cleaned bars from the two raw inputs, checked before any job runs."""
-    return load_events(announcements), load_bars(raw_bars)
+def load_all(
+    announcements: DataFrame,
+    raw_bars: DataFrame,
+    bar_columns: Mapping[str, str] | None = None,
+    required: Sequence[str] = S.REQUIRED_EVENT_COLUMNS,
+    optional: Sequence[str] = S.OPTIONAL_EVENT_COLUMNS,
+) -> tuple[DataFrame, DataFrame]:
+    """Validated legs and cleaned bars from the two raw inputs, checked before any job runs.
+
+    ``bar_columns`` maps the bars' own column names to date, symbol, open, close and volume;
+    ``required`` and ``optional`` list the announcement columns to check for.
+    """
+    return load_events(announcements, required, optional), load_bars(raw_bars, bar_columns)
 
 
 def summarise_and_flag(
@@ -72,9 +108,7 @@ def summarise_and_flag(
     flagged legs go to ``enriched_events.csv`` and the summary to ``summary_by_group.csv``
     inside it, each replacing an earlier folder; the folder is created if absent.
     """
-    flagged = flag_outliers(enriched, threshold)
-    if output_dir is not None:
-        flagged = checkpointed(flagged, "flagged-legs")
+    flagged = flag_outliers(enriched, threshold)  # stores the legs it flags
     summary = class_summary(flagged)
     if output_dir is not None:
         write_csv(flagged, f"{output_dir.rstrip('/')}/{ENRICHED_FOLDER}")
@@ -91,6 +125,10 @@ def run_event_study(
     output_dir: str | None = None,
     run_summary: bool = True,
     report: bool = True,
+    bar_columns: Mapping[str, str] | None = None,
+    required: Sequence[str] = S.REQUIRED_EVENT_COLUMNS,
+    optional: Sequence[str] = S.OPTIONAL_EVENT_COLUMNS,
+    stages: Stages = Stages(),
 ) -> StudyResult:
     """Run the study from raw announcement rows and raw bar lines.
 
@@ -98,35 +136,46 @@ def run_event_study(
     required event columns, or bars with no mapped column or no date or symbol. Every leg is
     returned with the enrichment columns and ``is_outlier`` (outliers are flagged even with the
     summary off). With the summary on and ``output_dir`` given, both CSV folders are written,
-    replacing earlier ones; with it off nothing is written.
+    replacing earlier ones; with it off nothing is written. Files with other column names need
+    ``bar_columns``, ``required`` and ``optional`` (see :func:`load_all`). ``stages`` replaces
+    stages by your own; it fails when one lacks a column that the next needs. The logged reports
+    cover the default stages.
     """
     hedge_obj = _resolve_hedge(hedge, hedge_symbol)
     if threshold is None or threshold < 0:
         raise ValueError(f"outlier threshold must be non-negative, got {threshold!r}")
-    check_event_columns(announcements.columns)
-    check_bar_columns(raw_bars.columns)
-
-    legs, bars = load_all(announcements, raw_bars)
-    if report:
-        # The profile is gathered by the enrichment's own pass over the bars.
-        bars, profile = observe_profile(bars)
-    classified = classify_legs(legs)
-    enriched = enrich_events(classified, bars, hedge_obj, keep_diagnostics=report)
-    flagged = flag_outliers(enriched, threshold)
-    if report:
-        log_rejections(announcements)
-        log_observed_profile(profile)
-        log_unknown_vocabulary(classified)
+
+    load = stages.load or partial(load_all, bar_columns=bar_columns, required=required, optional=optional)
+    legs, bars = load(announcements, raw_bars)
+    _checked(legs, "load", *(() if stages.classify else ("event_type", "action")))
+    classified = _checked((stages.classify or classify_legs)(legs), "classify", *(() if stages.enrich else ("ticker", "ann_date", "eff_date")))
+    report_prices = report and not stages.enrich
+    if stages.enrich:
+        enriched = stages.enrich(classified, bars)
+    else:
+        if report:
+            # The profile is gathered by the enrichment's own pass over the bars.
+            bars, profile = observe_profile(_checked(bars, "load", "date", "symbol", "open", "close"))
+        enriched = enrich_events(classified, bars, hedge_obj, keep_diagnostics=report)
+    if not (stages.flag and stages.summarise):
+        _checked(enriched, "enrich", "classification", "excess_return")
+    flagged = _checked((stages.flag or partial(flag_outliers, threshold=threshold))(enriched), "flag", "is_outlier")
 
     write = run_summary and output_dir is not None
-    if write or report:
-        flagged = checkpointed(flagged, "flagged-legs")
-    if report:
+    if stages.flag and (write or report_prices):
+        flagged = checkpointed(flagged, "flagged-legs")  # the default stage has stored its legs
+    if report and not stages.load:
+        log_rejections(announcements)
+    if report and not stages.classify:
+        log_unknown_vocabulary(classified)
+    if report_prices:
+        log_observed_profile(profile)
         observed = profile.get
-        report_coverage(flagged, bars, (observed.get("first_date"), observed.get("last_date")))
+        if set(DIAGNOSTIC_COLUMNS) <= set(flagged.columns):
+            report_coverage(flagged, bars, (observed.get("first_date"), observed.get("last_date")))
     flagged = flagged.drop(*[c for c in DIAGNOSTIC_COLUMNS if c in flagged.columns])
 
-    summary = class_summary(flagged) if run_summary else None
+    summary = (stages.summarise or class_summary)(flagged) if run_summary else None
     enriched_path = summary_path = None
     if write:
         enriched_path = f"{output_dir.rstrip('/')}/{ENRICHED_FOLDER}"
