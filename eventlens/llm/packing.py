@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm import flat_text
+from eventlens.llm.stored import stored
 from eventlens.session import ship_package
 
 GROUP_WORDS = 4_000_000
@@ -92,8 +93,9 @@ def pack_documents(
     room: their sequence and offset are null. Ids and sources may be null or repeat.
     """
     ship_package(docs.sparkSession)
-    rows = docs.select(
-        F.col(id_col).cast("long").alias("id"), F.col(source_col).cast("string").alias("source"), size.cast("long").alias("size"), cluster.alias("cluster"))
+    # Sizes take a pass over all texts and are needed several times below.
+    rows = stored(docs.select(
+        F.col(id_col).cast("long").alias("id"), F.col(source_col).cast("string").alias("source"), size.cast("long").alias("size"), cluster.alias("cluster")), "sizes-to-pack")
     words, count = rows.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
     groups = max(1, words // GROUP_WORDS, count // 10_000)
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(capacity).cast("long")))
