@@ -1,9 +1,10 @@
 """Toxicity by the nearest labelled examples, with those examples as evidence.
 
-Texts are compared by the cosine of their TF-IDF vectors over the terms that tell toxic examples
-from others: words, and word beginnings, which also catch inflected and compound forms. An inverted
-index of the examples keeps the largest weight of each term in each block, so that a search skips
-every block that cannot hold one of the nearest, and still finds exactly those.
+Texts are compared by the cosine of their TF-IDF vectors over every word of the examples. The more a
+word tells toxic examples from others, the more it weighs; none is left out, so that a rare one still
+leads to the examples that have it. Telling word beginnings also catch inflected and compound forms.
+An index of the examples keeps the largest weight of each frequent term in each block, so that a
+search skips every block that cannot hold one of the nearest, and still finds exactly those.
 """
 
 from __future__ import annotations
@@ -13,46 +14,53 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm import flat_text
+from eventlens.llm.stored import stored
 from eventlens.session import checkpointed, ship_package
 
 #: Labelled examples of each kind that the index holds at most.
 EXAMPLES = 4000
-TERMS = 2000
+#: Word beginnings that the vectors have at most, besides all words.
+BEGINNINGS = 2000
 NEIGHBOURS = 15
 _BLOCK = 64
-_BEGINNINGS = (4, 5, 6, 7, 8, 10)
-#: Least log-likelihood ratio of a term and the label, so that chance finds among millions of terms stay out.
+#: Terms whose weights are kept for all examples, zeros included.
+_FREQUENT = 256
+#: Texts that are compared with the examples at once.
+_TEXTS = 64
+_LENGTHS = (4, 5, 6, 7, 8, 10)
+#: Least log-likelihood ratio of a beginning and the label, so that chance finds among millions stay out.
 _LEAST_LINK = 25.0
 _NO_LETTER = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 
 
-def _terms(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words and word beginnings, and the text each stands in."""
+def _terms(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """Hashes of all words and then of their beginnings, the text each stands in, and the number of words."""
     start, end, text = flat_text.words(data, bounds, _NO_LETTER)
     hashed = flat_text.range_hasher(flat_text.lower_ascii(data))
     found, owner = [hashed(start, end)], [text]
-    for length in _BEGINNINGS:
+    for length in _LENGTHS:
         long = end - start > length
         found.append(hashed(start[long], start[long] + length) + np.uint64(length))
         owner.append(text[long])
-    return np.concatenate(found), np.concatenate(owner)
+    return np.concatenate(found), np.concatenate(owner), len(start)
 
 
 class Vocabulary:
-    """Term numbers by hash, with a small table that sorts out nearly all other terms at once."""
+    """Term numbers by hash, with a small table that sorts out most other terms at once."""
 
     def __init__(self, hashes: np.ndarray) -> None:
         self.hashes = np.sort(hashes.view(np.uint64))
-        self.maybe = np.zeros(1 << 20, bool)
+        self.maybe = np.zeros(1 << 22, bool)
         self.maybe[self.hashes & np.uint64(len(self.maybe) - 1)] = True
 
     def counts(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text, term number and count of each known term, sorted by text and term."""
-        found, text = _terms(data, bounds)
+        found, text, _ = _terms(data, bounds)
         likely = self.maybe[found & np.uint64(len(self.maybe) - 1)]
         found, text = found[likely], text[likely]
         at = np.minimum(np.searchsorted(self.hashes, found), max(0, len(self.hashes) - 1))
@@ -68,69 +76,98 @@ class Nearest(NamedTuple):
     cosines: np.ndarray
 
 
+def _ranges(low: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers from each ``low`` on, ``size`` of them, one range after the other."""
+    return np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+
 class BlockMaxIndex:
-    """Examples by term, in blocks with the largest weight of each term."""
+    """Examples by term; for frequent terms also in blocks, with the largest weight of each term."""
 
     def __init__(self, example: np.ndarray, term: np.ndarray, weight: np.ndarray, terms: int, examples: int) -> None:
-        order = np.lexsort((example, term))
+        self.blocks = -(-max(1, examples) // _BLOCK)
+        times = np.bincount(term, minlength=terms)
+        frequent = np.argsort(-times, kind="stable")[:_FREQUENT]
+        self.column = np.full(terms, -1)
+        self.column[frequent] = np.arange(len(frequent))
+        column = self.column[term]
+        often = column >= 0
+        self.weights = np.zeros((self.blocks, len(frequent), _BLOCK))
+        self.weights[example[often] // _BLOCK, column[often], example[often] % _BLOCK] = weight[often]
+        self.most = self.weights.max(axis=2).T
+        order = np.flatnonzero(~often)
+        order = order[np.lexsort((example[order], term[order]))]
         self.example, self.weight = example[order], weight[order]
-        blocks = -(-max(1, examples) // _BLOCK)
-        cell = term[order] * blocks + self.example // _BLOCK
-        self.first = np.searchsorted(cell, np.arange(terms * blocks + 1)).reshape(-1)
-        self.blocks = blocks
-        self.most = np.zeros(terms * blocks)
-        np.maximum.at(self.most, cell, self.weight)
-        self.most = self.most.reshape(terms, blocks)
-
-    def _cosines(self, blocks: np.ndarray, term: np.ndarray, weight: np.ndarray) -> np.ndarray:
-        """The cosine of every example, as far as it lies in ``blocks``."""
-        cell = term[:, None] * self.blocks + blocks
-        low, size = self.first[cell].ravel(), (self.first[cell + 1] - self.first[cell]).ravel()
-        at = np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum())
-        return np.bincount(self.example[at], np.repeat(np.repeat(weight, len(blocks)), size) * self.weight[at])
-
-    def nearest(self, term: np.ndarray, weight: np.ndarray, k: int, without: int = -1) -> Nearest:
-        """The ``k`` examples with the largest cosine above 0; of equal ones those with the smallest number."""
-        bound = weight @ self.most[term]
-        left = np.argsort(-bound, kind="stable")[: np.count_nonzero(bound > 0)]
-        best, cosines, step = np.zeros(0, np.int64), np.zeros(0), 4
-        while len(left):
-            found = self._cosines(left[:step], term, weight)
-            own = np.flatnonzero(found)
-            own = own[own != without]
-            best, cosines = np.append(best, own), np.append(cosines, found[own])
-            order = np.lexsort((best, -cosines.round(12)))[:k]
-            best, cosines = best[order], cosines[order]
-            left = left[step:]
-            if len(best) == k:  # blocks that can't hold a nearer example
-                left = left[bound[left] >= cosines[-1] - 1e-12]
-            step *= 4
-        return Nearest(best, cosines)
+        self.first = np.searchsorted(term[order], np.arange(terms + 1))
+
+    def nearest_of(self, text: np.ndarray, term: np.ndarray, weight: np.ndarray, texts: int, k: int) -> list[Nearest]:
+        """For each of ``texts`` the ``k`` examples with the largest cosine above 0; of equal ones those with the smallest number."""
+        column = self.column[term]
+        often = column >= 0
+        query = np.zeros((texts, self.weights.shape[1]))
+        query[text[often], column[often]] = weight[often]
+        text, term, weight = text[~often], term[~often], weight[~often]
+        size = self.first[term + 1] - self.first[term]
+        at = _ranges(self.first[term], size)
+        places = self.blocks * _BLOCK
+        # Rare terms have few examples and are added up for all; frequent ones only where they can matter.
+        cosines = np.bincount(np.repeat(text * places, size) + self.example[at], np.repeat(weight, size) * self.weight[at], texts * places)
+        cosines = cosines.astype(float, copy=False).reshape(texts, self.blocks, _BLOCK)
+        bound = cosines.max(axis=2) + query @ self.most
+        best = np.zeros((texts, k))  # the k largest cosines so far, the least of them first
+        for block in np.argsort(-bound.sum(axis=0), kind="stable"):
+            open_ = np.flatnonzero((bound[:, block] > 0) & (bound[:, block] >= best[:, 0] - 1e-12))
+            if len(open_):
+                found = cosines[open_, block] + query[open_] @ self.weights[block]
+                cosines[open_, block] = found
+                best[open_] = np.partition(np.hstack([best[open_], found]), _BLOCK, axis=1)[:, _BLOCK:]
+        out = []
+        for own, least in zip(cosines.reshape(texts, places), best[:, 0]):
+            near = np.flatnonzero((own > 0) & (own >= least - 1e-12))
+            near = near[np.lexsort((near, -own[near].round(12)))[:k]]
+            out.append(Nearest(near, own[near]))
+        return out
+
+    def nearest(self, term: np.ndarray, weight: np.ndarray, k: int) -> Nearest:
+        """The same for a single text."""
+        return self.nearest_of(np.zeros(len(term), np.int64), term, weight, 1, k)[0]
 
 
 class ToxicityModel:
     """Labelled examples with their index, and the share of toxic texts that each vote stands for."""
 
-    def __init__(self, vocabulary: Vocabulary, idf: np.ndarray, ids: np.ndarray, toxic: np.ndarray, importance: np.ndarray, example: np.ndarray, term: np.ndarray, count: np.ndarray) -> None:
-        self.vocabulary, self.idf, self.ids, self.toxic, self.importance = vocabulary, idf, ids, toxic, importance
-        rows = np.split(np.arange(len(example)), np.searchsorted(example, np.arange(1, len(ids))))
-        vectors = [self._vector(term[r], count[r]) for r in rows] if len(ids) else []
-        self.index = BlockMaxIndex(example, term, np.concatenate([*vectors, np.zeros(0)]), len(idf), len(ids))
-        votes = np.array([self._vote(self.index.nearest(term[r], v, NEIGHBOURS, without=i)) for i, (r, v) in enumerate(zip(rows, vectors))])
-        self.steps, self.shares = _rising_shares(votes, toxic, importance)
-
-    def _vector(self, term: np.ndarray, count: np.ndarray) -> np.ndarray:
-        weight = (1 + np.log(count)) * self.idf[term]
-        return weight / np.sqrt((weight**2).sum()) if len(weight) else weight
+    def __init__(self, vocabulary: Vocabulary, term_weights: np.ndarray, ids: np.ndarray, toxic: np.ndarray, importance: np.ndarray, example: np.ndarray, term: np.ndarray, count: np.ndarray) -> None:
+        self.vocabulary, self.term_weights, self.ids, self.toxic, self.importance = vocabulary, term_weights, ids, toxic, importance
+        self.index = BlockMaxIndex(example, term, self._weights(example, term, count, len(ids)), len(term_weights), len(ids))
+        others = [self._without(near, i) for i, near in enumerate(self._nearest(example, term, count, len(ids), NEIGHBOURS + 1))]
+        self.steps, self.shares = _rising_shares(np.array([self._vote(near) for near in others]), toxic, importance)
+
+    def _weights(self, text: np.ndarray, term: np.ndarray, count: np.ndarray, texts: int) -> np.ndarray:
+        """Weights of the terms of each text, whose vectors have length 1."""
+        weight = (1 + np.log(count)) * self.term_weights[term]
+        return weight / np.sqrt(np.bincount(text, weight**2, texts))[text]
+
+    def _nearest(self, text: np.ndarray, term: np.ndarray, count: np.ndarray, texts: int, k: int) -> Iterator[Nearest]:
+        weight = self._weights(text, term, count, texts)
+        for first in range(0, texts, _TEXTS):
+            end = min(texts, first + _TEXTS)
+            own = slice(*np.searchsorted(text, (first, end)))
+            yield from self.index.nearest_of(text[own] - first, term[own], weight[own], end - first, k)
+
+    @staticmethod
+    def _without(near: Nearest, example: int) -> Nearest:
+        other = near.examples != example
+        return Nearest(near.examples[other][:NEIGHBOURS], near.cosines[other][:NEIGHBOURS])
 
     def _vote(self, near: Nearest) -> float:
         """Share of toxic examples among the nearest, each counted by closeness; -1 without any."""
         weight = self.importance[near.examples] / (1.1 - near.cosines)
         return float((weight * self.toxic[near.examples]).sum() / weight.sum()) if len(weight) else -1.0
 
-    def score(self, term: np.ndarray, count: np.ndarray) -> tuple[float, Nearest]:
-        near = self.index.nearest(term, self._vector(term, count), NEIGHBOURS)
-        return float(np.interp(self._vote(near), self.steps, self.shares)), near
+    def score(self, text: np.ndarray, term: np.ndarray, count: np.ndarray, texts: int) -> list[tuple[float, Nearest]]:
+        """Score and nearest examples of each of ``texts``, whose terms are sorted by text."""
+        near = list(self._nearest(text, term, count, texts, NEIGHBOURS))
+        return list(zip(np.interp([self._vote(n) for n in near], self.steps, self.shares).tolist(), near))
 
 
 def _rising_shares(votes: np.ndarray, toxic: np.ndarray, importance: np.ndarray) -> tuple[list[float], list[float]]:
@@ -153,16 +190,18 @@ def _link_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         toxic = batch.column("toxic").to_numpy()
         for first, end, data, bounds in flat_text.slices(batch.column("text")):
-            term, text = _terms(data, bounds)
-            order = np.lexsort((text, term))
-            term, text = term[order], text[order]
-            new = np.append(True, (term[1:] != term[:-1]) | (text[1:] != text[:-1]))[: len(term)]
-            term, hit = term[new], toxic[first:end][text[new]]
-            at = np.flatnonzero(np.append(True, term[1:] != term[:-1])[: len(term)])
-            if len(at):
-                yield pa.record_batch({
-                    "term": term[at].view(np.int64), "toxic": np.add.reduceat(hit, at).astype(np.int64),
-                    "texts": np.diff(np.append(at, len(term))).astype(np.int64)})
+            every, owner, words = _terms(data, bounds)
+            for is_word, part in ((True, slice(words)), (False, slice(words, None))):
+                term, text = every[part], owner[part]
+                order = np.lexsort((text, term))
+                term, text = term[order], text[order]
+                new = np.append(True, (term[1:] != term[:-1]) | (text[1:] != text[:-1]))[: len(term)]
+                term, hit = term[new], toxic[first:end][text[new]]
+                at = np.flatnonzero(np.append(True, term[1:] != term[:-1])[: len(term)])
+                if len(at):
+                    yield pa.record_batch({
+                        "term": term[at].view(np.int64), "is_word": pa.array([is_word] * len(at)),
+                        "toxic": np.add.reduceat(hit, at).astype(np.int64), "texts": np.diff(np.append(at, len(term))).astype(np.int64)})
 
 
 def _term_texts(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
@@ -170,13 +209,14 @@ def _term_texts(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> It
     for batch in batches:
         for _, _, data, bounds in flat_text.slices(batch.column("text")):
             total += np.bincount(vocabulary.counts(data, bounds)[1], minlength=len(total))
-    yield pa.record_batch({"term": np.arange(len(total)), "texts": total})
+    seen = np.flatnonzero(total)
+    yield pa.record_batch({"term": seen.astype(np.int32), "texts": total[seen]})
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
     """Index up to ``EXAMPLES`` labelled texts of each kind; ``labels`` has the id and ``toxic`` (0 or 1).
 
-    Term frequencies count every text of ``docs``. Labels that are null or without a text are
+    Term frequencies count every text of ``docs``. The driver holds the words of the examples. Labels that are null or without a text are
     left out; without both kinds of examples every text gets the same score.
     """
     spark = docs.sparkSession
@@ -190,28 +230,34 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     sizes = {r.toxic: r["count"] for r in examples.groupBy("toxic").count().collect()}
     bad, good = sizes.get(1, 0), sizes.get(0, 0)
-    linked = examples.select("text", "toxic").mapInArrow(_link_counts, "term long, toxic long, texts long").groupBy("term").agg(
+    linked = examples.select("text", "toxic").mapInArrow(_link_counts, "term long, is_word boolean, toxic long, texts long").groupBy("term", "is_word").agg(
         F.sum("toxic").alias("a"), F.sum("texts").alias("n"))
     part = lambda seen, expected: F.when(seen > 0, 2 * seen * F.ln(seen / expected)).otherwise(0.0)
     a, n, every = F.col("a"), F.col("n"), bad + good
     link = sum((part(seen, of * kind / every) for seen, of, kind in (
         (a, n, bad), (n - a, n, good), (bad - a, every - n, bad), (good - n + a, every - n, good))), F.lit(0.0))
-    best = linked.withColumn("link", link).filter(F.col("link") >= _LEAST_LINK).orderBy(F.desc("link"), "term").limit(TERMS)
-    vocabulary = Vocabulary(np.array([r.term for r in best.select("term").collect()], np.int64))
-
-    counted = texts.select("text").mapInArrow(lambda batches: _term_texts(batches, vocabulary), "term long, texts long")
+    linked = stored(linked.select("term", "is_word", link.alias("link")).filter(F.col("is_word") | (F.col("link") >= _LEAST_LINK)), "linked-terms")
+    beginnings = linked.filter("NOT is_word").orderBy(F.desc("link"), "term").limit(BEGINNINGS)
+    terms = linked.filter("is_word").unionByName(beginnings).select("term", "link").toArrow()
+    vocabulary = Vocabulary(terms["term"].to_numpy())
+    links = np.zeros(len(vocabulary.hashes))
+    links[np.searchsorted(vocabulary.hashes, terms["term"].to_numpy().view(np.uint64))] = terms["link"].to_numpy()
+
+    counted = texts.select("text").mapInArrow(lambda batches: _term_texts(batches, vocabulary), "term int, texts long")
+    counted = counted.groupBy("term").agg(F.sum("texts").alias("texts")).toArrow()
     frequency = np.zeros(len(vocabulary.hashes))
-    for row in counted.groupBy("term").agg(F.sum("texts").alias("texts")).collect():
-        frequency[row.term] = row.texts
+    frequency[counted["term"].to_numpy()] = counted["texts"].to_numpy()
     idf = np.log((1 + docs.count()) / (1 + frequency)) + 1
 
-    rows = examples.mapInArrow(lambda batches: _known_terms(batches, vocabulary), "id long, toxic int, terms array<long>, counts array<long>").collect()
-    rows.sort(key=lambda r: (r.terms[:1], r.id))  # neighbours share terms, which makes the blocks' bounds tight
-    example = np.repeat(np.arange(len(rows)), [len(r.terms) for r in rows])
-    flat = lambda lists: np.array([x for part in lists for x in part], np.int64)
-    toxic = np.array([r.toxic for r in rows], np.int64)
+    rows = examples.mapInArrow(lambda batches: _known_terms(batches, vocabulary), "id long, toxic int, terms array<long>, counts array<long>").toArrow()
+    rows = rows.sort_by("id").combine_chunks()
+    lists = rows["terms"].combine_chunks()
+    example = np.repeat(np.arange(len(rows)), pc.list_value_length(lists).to_numpy())
+    toxic = rows["toxic"].to_numpy().astype(np.int64)
     importance = np.array([all_[t] / sizes[t] for t in toxic], float)
-    return ToxicityModel(vocabulary, idf, np.array([r.id for r in rows], np.int64), toxic, importance, example, flat(r.terms for r in rows), flat(r.counts for r in rows))
+    return ToxicityModel(
+        vocabulary, idf * (1 + np.maximum(links, 0)), rows["id"].to_numpy(), toxic, importance, example,
+        lists.flatten().to_numpy(), rows["counts"].combine_chunks().flatten().to_numpy())
 
 
 def _known_terms(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
@@ -228,8 +274,7 @@ def _score(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[
     for batch in batches:
         for first, end, data, bounds in flat_text.slices(batch.column("text")):
             text, term, count = model.vocabulary.counts(data, bounds)
-            at = np.searchsorted(text, np.arange(end - first + 1))
-            found = [model.score(term[a:b], count[a:b]) for a, b in zip(at[:-1], at[1:])]
+            found = model.score(text, term, count, end - first)
             yield pa.record_batch({
                 "id": batch.column("id").slice(first, end - first), "score": [s for s, _ in found],
                 "examples": pa.array([model.ids[n.examples] for _, n in found], pa.list_(pa.int64())),

@@ -73,6 +73,19 @@ def test_toxic_texts_score_higher(spark):
     assert score_toxicity(none, train(none, labels.limit(0))).count() == 0
 
 
+def test_rare_insults_lead_to_their_examples(spark):
+    # Made-up insults; each stands in five of 400 labelled texts.
+    insults = ["vilehead", "grimlout", "sourface", "dullwit", "mudbrain", "foulmouth", "slackjaw", "ratheart"]
+    insult = lambda i: insults[i // 10 % 8]
+    docs = table(spark, [(i, prose(i, 60) + (f" {insult(i)}" if i % 10 == 0 else ""), None) for i in range(600)])
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(400)], "doc_id long, toxic int")
+    got = {r.doc_id: r for r in score_toxicity(docs, train(docs, labels)).collect()}
+    for i in range(400, 600, 10):
+        assert set(got[i].examples[:5]) == {e for e in range(0, 400, 10) if insult(e) == insult(i)}
+    right = [(got[i].score >= 0.5) == (i % 10 == 0) for i in range(400, 600)]
+    assert np.mean(right[::10]) > 0.9 and np.mean(right) > 0.9
+
+
 @pytest.mark.parametrize("split", [50, 4096])
 def test_archives_read_back(spark, tmp_path, split):
     pages = [(1, "http://a/ b\n", "text"), (2, None, "text"), (3, "u", None), (4, "u", ""), (None, "u", "text"), (5, "u", "\r\n\r\nWARC/1.1" + prose(1, 9000))]
