@@ -14,7 +14,21 @@ from eventlens.llm.near_dedup import near_duplicates
 from eventlens.llm.packing import pack_documents
 from eventlens.llm.quality_rules import judge_quality
 from eventlens.llm.source_mix import mix_sources, word_count
-from eventlens.session import checkpointed
+from eventlens.session import checkpointed, stored_side
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs``, stored, with a ``_row`` that no two rows share.
+
+    It is the row's id, or a number above all ids where that is null or taken by a row before.
+    """
+    rows = checkpointed(docs.withColumn("_place", F.monotonically_increasing_id()), "numbered")
+    repeated = stored_side(rows.filter("doc_id IS NOT NULL").groupBy("doc_id").agg(
+        F.min("_place").alias("_first"), F.count("*").alias("_rows")).filter("_rows > 1").drop("_rows"), "repeated-ids")
+    above = (rows.agg(F.max("doc_id")).first()[0] or 0) + 1
+    own = F.col("doc_id").isNotNull() & F.coalesce(F.col("_place") == F.col("_first"), F.lit(True))
+    return rows.join(repeated, "doc_id", "left").select(
+        *docs.columns, F.when(own, F.col("doc_id")).otherwise(F.col("_place") + F.lit(max(above, 0))).alias("_row"))
 
 
 def _only_kept(docs: DataFrame, judged: DataFrame) -> DataFrame:
@@ -43,10 +57,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them, none, once or twice, each time whole."""
-    _, taken = mix_sources(docs, alternating_weights(docs))
-    times = taken.filter("taken > 0 AND doc_id IS NOT NULL").groupBy("doc_id").agg(
-        F.round(F.max(F.col("taken") / F.col("size"))).cast("int").alias("times"))
-    repeated = docs.join(times.filter("times > 0"), "doc_id").withColumn("_time", F.explode(F.sequence(F.lit(1), "times")))
+    rows = _numbered(docs)
+    _, taken = mix_sources(rows, alternating_weights(docs), id_col="_row")
+    times = taken.filter("taken > 0").select("_row", F.round(F.col("taken") / F.col("size")).cast("int").alias("times"))
+    repeated = rows.join(times.filter("times > 0"), "_row").withColumn("_time", F.explode(F.sequence(F.lit(1), "times")))
     return repeated.select(*docs.columns)
 
 
