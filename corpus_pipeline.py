@@ -31,28 +31,28 @@ def _numbered(docs: DataFrame) -> DataFrame:
         *docs.columns, F.when(own, F.col("doc_id")).otherwise(F.col("_place") + F.lit(max(above, 0))).alias("_row"))
 
 
-def _only_kept(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``judged`` keeps, one for each of its rows.
-
-    Rows without an id can't be looked up. They all stay.
-    """
-    kept = judged.filter("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    return docs.filter("doc_id IS NOT NULL").join(kept, "doc_id", "left_semi").unionByName(docs.filter("doc_id IS NULL"))
+def _only_kept(rows: DataFrame, judged: DataFrame) -> DataFrame:
+    """The numbered ``rows`` that ``judged`` keeps, without their numbers."""
+    return rows.join(judged.filter("kept").select("_row"), "_row", "left_semi").drop("_row")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the base rule and the rules learned from ``labels`` accept."""
-    return _only_kept(docs, judge_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
+    rows = _numbered(docs)
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").join(rows.select("doc_id", "_row"), "doc_id")
+    return _only_kept(rows, judge_quality(rows, labels, id_col="_row"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each text, white space aside."""
-    return _only_kept(docs, exact_duplicates(docs))
+    rows = _numbered(docs)
+    return _only_kept(rows, exact_duplicates(rows, id_col="_row"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares 80 % of its five-word shingles."""
-    return _only_kept(docs, near_duplicates(docs))
+    rows = _numbered(docs)
+    return _only_kept(rows, near_duplicates(rows, id_col="_row"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
