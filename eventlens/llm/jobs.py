@@ -93,5 +93,8 @@ def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training sequences of 2048 words that hold all documents, copies of a text apart from each other."""
+    """Training sequences of 2048 words that hold all documents, copies of a text apart from each other.
+
+    Texts that differ in more than white space are not copies and may share a sequence.
+    """
     return pack_documents(_documents(spark, data_dir), word_count(F.col("text")), F.xxhash64(without_spaces(F.col("text"))))
