@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from eventlens.llm.exact_dedup import exact_duplicates, without_spaces
 from eventlens.llm.line_dedup import without_shared_lines
 from eventlens.llm.near_dedup import near_duplicates
+from eventlens.llm.nearest_vectors import nearest_vectors
 from eventlens.llm.packing import pack_documents
 from eventlens.llm.quality_rules import judge_quality
 from eventlens.llm.repeated_passages import without_repeated_passages
@@ -98,3 +99,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     Texts that differ in more than white space are not copies and may share a sequence.
     """
     return pack_documents(_documents(spark, data_dir), word_count(F.col("text")), F.xxhash64(without_spaces(F.col("text"))))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every 20th vector."""
+    return nearest_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"), F.col("vec_id") % 20 == 0, k=20)
