@@ -108,9 +108,12 @@ def collapse_bars(bars: DataFrame, order_cols: Sequence[str] = S.BAR_ROW_KEY) ->
     another line;
     ``bar_rows`` counts every line of the pair. Bars with a null symbol are left out.
     ``min_by`` and ``count`` aggregate partially before the shuffle, so a pair repeated in
-    thousands of files still costs one row per partition.
+    thousands of files still costs one row per partition. Bars with a ``bar_rows`` column are price
+    records already, such as those of a price store, and pass as they are.
     """
     require_price_columns(bars)
+    if "bar_rows" in bars.columns:
+        return bars.where(F.col("symbol").isNotNull()).select("symbol", "date", "open", "close", "bar_rows")
     order = input_order(bars, order_cols)
     return (
         bars.where(F.col("symbol").isNotNull())

@@ -2,9 +2,11 @@
 
 A store is a folder (in the cluster's shared storage) of tables:
 
-* ``legs`` and ``bars`` — loaded legs and cleaned bar lines, partitioned by ``delivery_id``. A
-  delivery is written with dynamic partition overwrite, so replaying it after a stop replaces
-  its rows instead of adding them again.
+* ``legs`` — loaded legs, each stored once by its row (:class:`~eventlens.plans.row_log.RowLog`), so
+  a delivery may come in parts, late or twice.
+* ``prices`` — bar lines, stored once by row, and one price record per symbol and timestamp, into
+  which new lines are merged (:class:`~eventlens.plans.price_store.PriceStore`). A refresh reads the
+  records of the symbols it needs, not the bar lines that earlier files brought.
 * ``windows/v=<n>`` — stock-side as-of results per distinct ``(ticker, ann_date, eff_date)``.
   A new version recomputes only the windows of tickers that received new legs or bars and
   copies the rest.
@@ -12,7 +14,8 @@ A store is a folder (in the cluster's shared storage) of tables:
   recomputed from the benchmark's own bars only (its calendar bounds that work) and the flags
   from per-class moments.
 * ``summary_by_group.csv`` — the class summary, rewritten after each refresh.
-* ``processed`` — for file-driven runs, the deliveries done, written last as the commit mark.
+* ``processed`` — for file-driven runs, the deliveries done, written last as the commit mark;
+  ``taken_out`` — the same for deliveries that were withdrawn.
 
 Version numbers come from the committed versions, so a run stopped part-way rewrites the same
 uncommitted version on restart. The result equals the batch study on all files received so far.
@@ -31,17 +34,16 @@ from eventlens.functions.dates import zoneless
 from eventlens.operators.asof import sweep
 from eventlens.operators.bars import collapse_bars, load_bars
 from eventlens.operators.enrich import attach_windows, finish_windows, leg_windows, stock_windows
-from eventlens.operators.events import classify_legs, load_events, typed
+from eventlens.operators.events import classify_legs, load_events
 from eventlens.operators.hedges import Hedge, NoHedge, get_hedge
 from eventlens.operators.stats import DEFAULT_OUTLIER_THRESHOLD, class_summary, flag_outliers
 from eventlens.session import stored_side, checkpointed, path_exists
+from eventlens.plans.price_store import PriceStore
+from eventlens.plans.row_log import RowLog
 from eventlens.sources.csv import SUMMARY_FOLDER, write_csv
 
 log = logging.getLogger(__name__)
 
-LEG_COLUMNS = [f.name for f in S.LEGS_SCHEMA.fields]
-BAR_COLUMNS = [f.name for f in S.BARS_SCHEMA.fields]
-
 
 @dataclass
 class IncrementalStudy:
@@ -58,6 +60,8 @@ class IncrementalStudy:
         self._hedge = self.hedge if isinstance(self.hedge, Hedge) else get_hedge(self.hedge, self.hedge_symbol)
         if self.threshold is None or self.threshold < 0:
             raise ValueError(f"outlier threshold must be non-negative, got {self.threshold!r}")
+        self.prices = PriceStore(self.spark, self._path("prices"))
+        self._legs = RowLog(self.spark, self._path("legs"), S.LEGS_SCHEMA, S.LEG_KEY)
 
     # Tables -------------------------------------------------------------------------------
 
@@ -72,11 +76,11 @@ class IncrementalStudy:
 
     def legs(self) -> DataFrame:
         """All stored legs, in the standard leg columns."""
-        return typed(self._read("legs", S.LEGS_SCHEMA), S.LEGS_SCHEMA)
+        return self._legs.rows()
 
     def bars(self) -> DataFrame:
         """All stored cleaned bar lines."""
-        return typed(self._read("bars", S.BARS_SCHEMA), S.BARS_SCHEMA)
+        return self.prices.lines.rows()
 
     def versions(self) -> list[int]:
         """Committed refresh versions, oldest first."""
@@ -104,21 +108,13 @@ class IncrementalStudy:
 
     # Writes -------------------------------------------------------------------------------
 
-    def _write_partitions(self, df: DataFrame, name: str) -> None:
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("delivery_id")
-            .parquet(self._path(name))
-        )
-
     def add_legs(self, legs: DataFrame) -> None:
-        """Store loaded legs; a delivery written again replaces its earlier rows."""
-        self._write_partitions(legs.select(*LEG_COLUMNS), "legs")
+        """Store loaded legs; legs that are stored already change nothing."""
+        self._legs.add(legs)
 
     def add_bars(self, bars: DataFrame) -> None:
-        """Store cleaned bar lines; a delivery written again replaces its earlier rows."""
-        self._write_partitions(bars.select(*BAR_COLUMNS), "bars")
+        """Store cleaned bar lines and merge them into the prices; stored lines change nothing."""
+        self.prices.merge(bars)
 
     # Refresh ------------------------------------------------------------------------------
 
@@ -133,16 +129,13 @@ class IncrementalStudy:
         previous = self.current_version()
         version = 0 if previous is None else previous + 1
         legs = self.legs()
-        bars = self.bars()
         touched = touched_symbols.select("symbol").where(F.col("symbol").isNotNull()).distinct()
-        # The symbols of one batch: stored, so that a small list is broadcast, so the stored
-        # bars are filtered where they are read instead of being shuffled to meet them.
+        # The symbols of one batch: stored, so that a small list is broadcast.
         touched = stored_side(touched, "touched-symbols")
 
         windows = leg_windows(legs)
         redo = windows.join(touched, "symbol", "left_semi")
-        redo_bars = bars.join(touched, "symbol", "left_semi")
-        recomputed, _ = stock_windows(redo, redo_bars)
+        recomputed, _ = stock_windows(redo, self.prices.prices(touched))
         if previous is None:
             stock = recomputed
         else:
@@ -153,8 +146,7 @@ class IncrementalStudy:
         stock.write.mode("overwrite").parquet(self._path(f"windows/v={version}"))
         stock = self.spark.read.parquet(self._path(f"windows/v={version}"))
 
-        answers = self._hedge_answers(windows, bars)
-        priced = finish_windows(stock, bars, self._hedge, answers)
+        priced = finish_windows(stock, self.prices.prices(), self._hedge, self._hedge_answers(windows))
         enriched = attach_windows(classify_legs(legs), priced)
         flagged = flag_outliers(enriched, self.threshold)
         flagged.write.mode("overwrite").parquet(self._path(f"enriched/v={version}"))
@@ -165,15 +157,39 @@ class IncrementalStudy:
         log.info("refresh committed version %s", version)
         return version
 
-    def _hedge_answers(self, windows: DataFrame, bars: DataFrame) -> DataFrame | None:
+    def _hedge_answers(self, windows: DataFrame) -> DataFrame | None:
         probes = self._hedge.probes(windows)
         if probes is None or isinstance(self._hedge, NoHedge):
             return None
-        symbols = probes.select("symbol").distinct()
         # Only the hedge's own symbols are swept: one calendar, bounded whatever the bar count.
-        own = collapse_bars(bars.join(symbols, "symbol", "left_semi"))
+        own = collapse_bars(self.prices.prices(probes.select("symbol")))
         return sweep(own, probes).select("symbol", "t", "next_bar", "prev_bar")
 
+    # Withdrawals --------------------------------------------------------------------------
+
+    def withdraw(self, deliveries: DataFrame, summary_dir: str | None = None) -> DataFrame:
+        """Take ``deliveries`` (column ``delivery_id``) back out, as if they had never come.
+
+        Legs of withdrawn workbooks go, and legs of the tickers that withdrawn bar files priced are
+        priced again. Deliveries that never came, or are out already, change nothing. What a stop left
+        half done is finished by the next withdrawal or run. Returns the enriched legs afterwards.
+        """
+        self._legs.withdraw(deliveries)
+        self.prices.withdraw(deliveries)
+        self._finish_withdrawals(summary_dir)
+        return self.enriched()
+
+    def _finish_withdrawals(self, summary_dir: str | None) -> None:
+        out = self._legs.withdrawn().unionByName(self.prices.lines.withdrawn())
+        open_ = stored_side(out.join(self._read("taken_out", "delivery_id bigint"), "delivery_id", "left_anti").distinct(), "withdrawn")
+        if open_.isEmpty():
+            return
+        self.prices.catch_up()
+        legs = self._legs.all_rows().join(open_, "delivery_id", "left_semi").select(F.col("ticker").alias("symbol"))
+        bars = self.prices.lines.all_rows().join(open_, "delivery_id", "left_semi").select("symbol")
+        self.refresh(legs.unionByName(bars), summary_dir)
+        open_.coalesce(1).write.mode("append").parquet(self._path("taken_out"))
+
     # File-driven runs ---------------------------------------------------------------------
 
     def run(
@@ -190,6 +206,7 @@ class IncrementalStudy:
         processed. A run stopped before that last step is simply repeated by the next run.
         Returns the enriched legs after the run.
         """
+        self._finish_withdrawals(summary_dir)
         pending = deliveries.select("delivery_id", "kind", "received_at")
         if received_until is not None:
             pending = pending.where(F.col("received_at") <= zoneless(received_until))
