@@ -24,6 +24,10 @@ from eventlens.sources import csv as csv_io
 from eventlens.sources.tables import read_announcements, read_daily_bars, read_deliveries
 
 LEG_KEY = list(S.LEG_KEY)
+STORED_LEG_COLUMNS = (
+    *LEG_KEY, "ticker", "classification", "entry_date", "exit_date", "holding_period_trading_days", "stock_return",
+    "hedge_return", "excess_return", "first_day_return", "is_outlier",
+)
 
 
 def _legs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,11 +372,21 @@ def incremental_event_study(spark: SparkSession, data_dir: str, store_dir: str |
     cuts = deliveries.agg(F.percentile_approx("received_at", [0.25, 0.5, 0.75]).alias("q")).first()["q"] or []
     for until in [*cuts, None]:
         store.run(deliveries, announcements, raw_bars, received_until=until, summary_dir=store.root)
-    return store.enriched().select(
-        *LEG_KEY[:2], "action", "ticker", "classification", "entry_date", "exit_date",
-        "holding_period_trading_days", "stock_return", "hedge_return", "excess_return",
-        "first_day_return", "is_outlier",
-    )
+    return store.enriched().select(*STORED_LEG_COLUMNS)
+
+
+def delivery_withdrawal(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """A stored study after faulty files were taken back out, as if they had never come.
+
+    Taken out are bar files with a time of day in their dates, whose bars miss their day's midnight
+    events, and workbooks that re-issue an earlier one. Returns the stored legs that are left.
+    """
+    store = IncrementalStudy(spark, store_dir or fresh_folder(spark, "study_with_withdrawals"))
+    deliveries, raw_bars = read_deliveries(spark, data_dir), read_daily_bars(spark, data_dir)
+    store.run(deliveries, read_announcements(spark, data_dir), raw_bars, summary_dir=store.root)
+    timed = raw_bars.where(F.date_trunc("day", "Date") != F.col("Date")).select("delivery_id")
+    reissued = deliveries.where((F.col("kind") == "events") & F.contains("file_name", F.lit("_rev2"))).select("delivery_id")
+    return store.withdraw(timed.unionByName(reissued).distinct(), store.root).select(*STORED_LEG_COLUMNS)
 
 
 # Further data-quality reports ---------------------------------------------------------------

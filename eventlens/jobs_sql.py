@@ -332,6 +332,15 @@ SELECT delivery_id, sheet_row, action, ticker, classification, entry_date, exit_
        stock_return, hedge_return, excess_return, first_day_return, is_outlier
 FROM flagged"""
 
+_WITHDRAWN = """withdrawn AS (
+  SELECT delivery_id FROM daily_bars WHERE "Date" <> date_trunc('day', "Date")
+  UNION SELECT delivery_id FROM deliveries WHERE kind = 'events' AND contains(file_name, '_rev2')),
+left_announcements AS (SELECT * FROM announcements WHERE delivery_id NOT IN (FROM withdrawn)),
+left_bars AS (SELECT * FROM daily_bars WHERE delivery_id NOT IN (FROM withdrawn))"""
+
+DELIVERY_WITHDRAWAL = INCREMENTAL_EVENT_STUDY.replace("FROM announcements", "FROM left_announcements").replace(
+    "FROM daily_bars", "FROM left_bars").replace("WITH ", f"WITH {_WITHDRAWN}, ", 1)
+
 SUMMARY_CSV_RELOAD = CLASS_SUMMARY
 
 SUMMARISE_AND_FLAG = CLASS_SUMMARY
@@ -370,6 +379,7 @@ FROM w JOIN deliveries d ON d.delivery_id = w.delivery_id AND d.kind = 'events'"
 # Job name -> reference SQL.
 REFERENCE_SQL = {
     "classify_legs": CLASSIFY_LEGS,
+    "delivery_withdrawal": DELIVERY_WITHDRAWAL,
     "asof_entry": ASOF_ENTRY,
     "asof_exit": ASOF_EXIT,
     "price_lookup": PRICE_LOOKUP,

@@ -51,6 +51,7 @@ JOBS = {
     "measurable_legs": jobs.measurable_legs,
     "outlier_counts": jobs.outlier_counts,
     "incremental_event_study": jobs.incremental_event_study,
+    "delivery_withdrawal": jobs.delivery_withdrawal,
     "enrich_custom_hedge": jobs.enrich_custom_hedge,
     "bar_restatements": jobs.bar_restatements,
     "repeated_legs": jobs.repeated_legs,
