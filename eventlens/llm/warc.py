@@ -105,17 +105,38 @@ def _members(path: str, start: int, end: int) -> Iterator[bytes]:
             at = data.find(_MAGIC, place - len(unpacker.unused_data))
 
 
+def _unchunked(body: bytes) -> bytes:
+    """The content of a body sent in chunks, each after a line with its length in hexadecimal."""
+    parts, at = [], 0
+    while (line := body.find(b"\r\n", at)) >= 0:
+        size = int(body[at:line].partition(b";")[0], 16)
+        if not size:
+            break
+        parts.append(body[line + 2 : line + 2 + size])
+        at = line + 2 + size + 2
+    return b"".join(parts)
+
+
 def _parsed(record: bytes) -> dict:
+    """The fields of one record of any type. What it does not say is null."""
     head, _, block = record.partition(b"\r\n\r\n")
-    fields = {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in head.decode().split("\r\n")[1:])}
-    http, _, payload = block[: int(fields["content-length"])].partition(b"\r\n\r\n")
-    length = int(re.search(rb"(?i)content-length: *(\d+)", http)[1])
+    fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])}
+    kind, block = fields.get("warc-type"), block[: int(fields["content-length"])]
+    raw = payload = block
+    stated = None
+    if fields.get("content-type", "").startswith("application/http"):
+        http, _, raw = block.partition(b"\r\n\r\n")
+        payload = _unchunked(raw) if re.search(rb"(?im)^transfer-encoding:.*chunked", http) else raw
+        stated = re.search(rb"(?im)^content-length: *(\d+)", http)
+    length = len(payload) if kind != "revisit" else int(stated[1]) if stated else None
     page = lambda name: int(m[1]) if (m := re.fullmatch(r"<urn:page:(-?\d+)>", fields.get(name, ""))) else None
-    digest = fields["warc-payload-digest"].removeprefix("sha1:")
-    full = fields["warc-type"] == "response"
-    if full and (len(payload), payload_digest(payload)) != (length, digest):
-        raise ValueError(f"damaged payload in record {fields['warc-record-id']}")
-    return {"id": page("warc-record-id"), "url": fields.get("warc-target-uri"), "record_type": fields["warc-type"], "refers_to": page("warc-refers-to"), "payload_bytes": length, "payload_digest": digest, "payload": payload if full else None}
+    algorithm, _, digest = fields.get("warc-payload-digest", "").rpartition(":")
+    # Archives differ in whether they take the digest before or after chunks are put together.
+    if kind == "response" and algorithm.lower() == "sha1" and len(digest) == 32 and "warc-truncated" not in fields and digest not in (payload_digest(payload), payload_digest(raw)):
+        raise ValueError(f"damaged payload in record {fields.get('warc-record-id')}")
+    return {
+        "id": page("warc-record-id"), "url": fields.get("warc-target-uri"), "record_type": kind, "refers_to": page("warc-refers-to"),
+        "payload_bytes": length, "payload_digest": digest or None, "payload": None if kind == "revisit" else payload}
 
 
 _SCHEMA = pa.schema([("id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())])
@@ -138,12 +159,17 @@ def _read(batches: Iterator[pa.RecordBatch], with_payload: bool) -> Iterator[pa.
 def read_warc(spark: SparkSession, archives: DataFrame, folder: str, with_payload: bool = True, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """The records of ``archives`` (``path`` in ``folder``, ``bytes``), checked against their digests.
 
-    Revisits have the length and digest of the payload they repeat but no payload.
+    Archives may come from elsewhere. Every type of record is returned under its ``record_type``; the
+    payload is what follows the HTTP header, with chunks put together, or else the whole block. Revisits
+    have no payload, but the length and digest of the one they repeat as far as they state them. ``id``
+    and ``refers_to`` are null where records were not written by :func:`write_warc`.
     """
     ship_package(spark)
     starts = F.explode(F.sequence(F.lit(0), F.col("bytes") - 1, F.lit(split_bytes).cast("long")))
     splits = archives.filter("bytes > 0").select(F.concat(F.lit(f"{folder}/"), "path").alias("path"), "bytes", starts.alias("start"))
-    splits = splits.select("path", "start", F.least(F.col("start") + split_bytes, "bytes").alias("end")).repartition("path", "start")
+    splits = splits.select("path", "start", F.least(F.col("start") + split_bytes, "bytes").alias("end"))
+    # Dealt out by number: a few rows dealt by key would end up in one task.
+    splits = splits.repartition(max(1, splits.count()))
     payload = ", payload binary" if with_payload else ""
     return splits.mapInArrow(
         lambda batches: _read(batches, with_payload),
