@@ -18,17 +18,21 @@ from eventlens.session import checkpointed, stored_side
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs``, stored, with a ``_row`` that no two rows share.
+    """``docs`` with a ``_row`` that no two rows share.
 
-    It is the row's id, or a number above all ids where that is null or taken by a row before.
+    It is the row's id. Rows whose id is null or repeats get numbers above all ids; only they are stored
+    for that.
     """
-    rows = checkpointed(docs.withColumn("_place", F.monotonically_increasing_id()), "numbered")
-    repeated = stored_side(rows.filter("doc_id IS NOT NULL").groupBy("doc_id").agg(
-        F.min("_place").alias("_first"), F.count("*").alias("_rows")).filter("_rows > 1").drop("_rows"), "repeated-ids")
-    above = (rows.agg(F.max("doc_id")).first()[0] or 0) + 1
-    own = F.col("doc_id").isNotNull() & F.coalesce(F.col("_place") == F.col("_first"), F.lit(True))
-    return rows.join(repeated, "doc_id", "left").select(
-        *docs.columns, F.when(own, F.col("doc_id")).otherwise(F.col("_place") + F.lit(max(above, 0))).alias("_row"))
+    counts = docs.groupBy("doc_id").agg(F.count("*").alias("rows"), F.first("doc_id").alias("_odd"))
+    odd = stored_side(counts.filter("doc_id IS NULL OR rows > 1").select("_odd"), "odd-ids")
+    numbered = docs.withColumn("_row", F.col("doc_id").cast("long"))
+    if odd.isEmpty():
+        return numbered
+    above = max(docs.agg(F.max("doc_id")).first()[0] or 0, 0) + 1
+    is_odd = docs["doc_id"].eqNullSafe(odd["_odd"])
+    apart = checkpointed(docs.join(odd, is_odd, "left_semi"), "odd-rows").withColumn("_row", F.monotonically_increasing_id() + above)
+    apart = checkpointed(apart, "numbered-odd-rows")
+    return numbered.join(odd, is_odd, "left_anti").unionByName(apart)
 
 
 def _only_kept(rows: DataFrame, judged: DataFrame) -> DataFrame:
