@@ -26,6 +26,8 @@ _NAME = b"tokens01"
 _HEAD = struct.Struct("<QQB")  # values, bytes of the upper part, lower bits
 _SAMPLE = 64
 _CACHED_WORDS = 600_000
+_WORDS_TOGETHER = 500
+_LOWER = bytes(range(256)).lower()
 
 
 class EliasFano:
@@ -86,21 +88,36 @@ class _Encoder:
         self.tokenizer, self.by_word = Tokenizer.from_str(tokenizer), by_word
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.cache: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, f"<u{self.width}").tobytes() for x in found]
+        # A special token cuts a text before anything else is done to it, so it keeps words apart.
+        special = [(i, token.content) for i, token in self.tokenizer.get_added_tokens_decoder().items() if token.special and not token.normalized]
+        self.gap_id, self.gap = special[-1] if special else (-1, "")
+        normalizer = self.tokenizer.normalizer
+        self.lowers = normalizer is not None and normalizer.normalize_str("AZ") == "az"
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, f"<u{self.width}") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Put the ids of new ``words`` into the cache; many are encoded as one text."""
+        together = [word for word in words if self.gap and self.gap not in word]
+        alone = [word for word in words if not self.gap or self.gap in word]
+        self.cache.update(zip(alone, (ids.tobytes() for ids in self._encode(alone))))
+        parts = [together[low : low + _WORDS_TOGETHER] for low in range(0, len(together), _WORDS_TOGETHER)]
+        for part, ids in zip(parts, self._encode([self.gap.join(part) for part in parts])):
+            data, at = ids.tobytes(), np.flatnonzero(ids == self.gap_id) * self.width
+            self.cache.update(zip(part, (data[a:b] for a, b in zip([0, *(at + self.width).tolist()], [*at.tolist(), len(data)]))))
 
     def __call__(self, texts: list[str], end_id: int) -> Iterator[bytes]:
         end = end_id.to_bytes(self.width, "little")
         if not self.by_word:
-            yield from (x + end for x in self._encode(texts))
+            yield from (x.tobytes() + end for x in self._encode(texts))
             return
+        if self.lowers:  # then words that differ in case only are one word
+            texts = [text.encode().translate(_LOWER).decode() for text in texts]
         split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.cache) > _CACHED_WORDS:
             self.cache.clear()
-        new = list(set().union(*split).difference(self.cache))
-        self.cache.update(zip(new, self._encode(new)))
+        self._learn(list(set().union(*split).difference(self.cache)))
         for words in split:
             yield b"".join(map(self.cache.__getitem__, words)) + end
 
@@ -202,4 +219,5 @@ def read_tokens(shards: DataFrame, folder: str) -> DataFrame:
     ``start`` counts the ids of all documents before it; ``tokens`` are little-endian 32-bit integers.
     """
     ship_package(shards.sparkSession)
-    return shards.repartition("path").mapInArrow(lambda batches: _read(batches, folder), "id long, start long, n_tokens long, tokens binary")
+    # Dealt out by number: a few rows dealt by key would end up in one task.
+    return shards.repartition(max(1, shards.count())).mapInArrow(lambda batches: _read(batches, folder), "id long, start long, n_tokens long, tokens binary")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import random
 import zlib
@@ -99,6 +100,28 @@ def test_archives_read_back(spark, tmp_path, split):
     assert {r.payload_digest for r in got if r.id in (1, 2)} == {warc.payload_digest(b"text")}
 
 
+def test_archives_from_elsewhere(spark, tmp_path):
+    # Made-up records as other crawlers write them: no digest, no length in the HTTP header, chunks.
+    def record(kind, head, block):
+        lines = f"WARC/1.0\r\nWARC-Type: {kind}\r\n{head}Content-Length: {len(block)}\r\n\r\n"
+        return gzip.compress(lines.encode() + block + b"\r\n\r\n")
+
+    http = "Content-Type: application/http; msgtype=response\r\n"
+    data = b"".join([
+        record("warcinfo", "Content-Type: application/warc-fields\r\n", b"software: x\r\n"),
+        record("request", "Content-Type: application/http; msgtype=request\r\n", b"GET / HTTP/1.1\r\nHost: a\r\n\r\n"),
+        record("response", http + "WARC-Target-URI: http://a/\r\n", b"HTTP/1.1 200 OK\r\n\r\nbody"),
+        record("response", http, b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n3;x=1\r\none\r\n2\r\n t\r\n0\r\n\r\n"),
+        record("revisit", http, b"HTTP/1.1 304 Not Modified\r\n\r\n")])
+    (tmp_path / "a.warc.gz").write_bytes(data)
+    archives = spark.createDataFrame([("a.warc.gz", len(data))], "path string, bytes long")
+    got = warc.read_warc(spark, archives, str(tmp_path), split_bytes=100)
+    assert Counter((r.record_type, r.url, None if r.payload is None else bytes(r.payload), r.payload_bytes) for r in got.collect()) == Counter([
+        ("request", None, b"", 0), ("response", None, b"one t", 5), ("response", "http://a/", b"body", 4), ("revisit", None, None, None),
+        ("warcinfo", None, b"software: x\r\n", 13)])
+    assert got.rdd.getNumPartitions() > 4  # the ranges are read by tasks of their own
+
+
 def test_elias_fano_round_trip():
     rnd = np.random.default_rng(1)
     for top, n in ((1, 5), (10**6, 3000), (2**62, 100), (50, 4000)):
@@ -113,6 +136,7 @@ def test_token_files(spark, tmp_path, odd_rows, by_word):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json" if by_word else "byte_bpe_50k.json")
+    odd_rows = odd_rows + [(30, "The<|endoftext|>END <|startoftext|> ÀB A\u0301b İx don't", "a")]
     rows = sorted(((r[0] if r[0] is not None else -1, r[1] or "") for r in odd_rows))
     encoded = [x.ids + [1] for x in Tokenizer.from_file(path).encode_batch([t for _, t in rows], add_special_tokens=False)]
     folder = str(tmp_path / "tokens")
@@ -121,6 +145,7 @@ def test_token_files(spark, tmp_path, odd_rows, by_word):
     assert [r.id if r.id is not None else -1 for r in got] == [i for i, _ in rows]
     assert [zlib.crc32(r.tokens) for r in got] == [zlib.crc32(np.array(x, "<u4").tobytes()) for x in encoded]
     assert [r.start for r in got] == (np.cumsum([0, *map(len, encoded)])[:-1]).tolist()
+    assert read_tokens(shards.union(shards), folder).rdd.getNumPartitions() == 2 * shards.count()  # a task for each file
     first = shards.orderBy("shard").first()
     assert TokenFile(f"{folder}/{first.path}").tokens(0).tolist() == encoded[0]
 
