@@ -21,10 +21,10 @@ from eventlens.llm.stored import stored
 from eventlens.llm.vector_tiles import matrix, tiles, usable_vectors, whole_tiles
 from eventlens.session import ship_package
 
-CENTRES = 16
+CENTRES = 8
 #: Rows that the codebooks are fitted to; all rows are indexed.
 FITTED_ROWS = 10_000
-_SCORED_TOGETHER = 1024
+_SCORED_TOGETHER = 4096
 
 
 def fit_codebooks(vectors: np.ndarray, centres: int = CENTRES, rounds: int = 8) -> list[np.ndarray]:
@@ -84,8 +84,8 @@ class MultiIndex:
                 held.append((start, end))
                 size += end - start
             if held and (size >= _SCORED_TOGETHER or not heap):
-                at = np.concatenate([np.arange(a, b) for a, b in held])
-                yield self.rows[at], self.vectors[at] @ anchor, -heap[0][0] if heap else -np.inf
+                scores = np.concatenate([self.vectors[a:b] @ anchor for a, b in held])
+                yield np.concatenate([self.rows[a:b] for a, b in held]), scores, -heap[0][0] if heap else -np.inf
                 held, size = [], 0
 
 
@@ -111,20 +111,23 @@ def _positives(index: MultiIndex, anchor: np.ndarray, own: np.ndarray, ids: np.n
     return rows, scores
 
 
-def _negatives(index: MultiIndex, anchor: np.ndarray, other: np.ndarray, ids: np.ndarray, positives: list[float], least: int, most: int, n: int) -> list[tuple[np.ndarray, np.ndarray]]:
+def _negatives(index: MultiIndex, anchor: np.ndarray, other: np.ndarray, ids: np.ndarray, positives: list[int], least: int, most: int, n: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each positive score the rows and scores of the ``n`` best rows in its window that ``other`` marks."""
     found = [(np.zeros(0, np.int64), np.zeros(0)) for _ in positives]
+    windows = [(-(-least * p // 100), most * p // 100) for p in positives]
+    lowest, highest = min(low for low, _ in windows), max(high for _, high in windows)
     open_ = list(range(len(positives)))
     for more, score, bound in index.visit(anchor):
-        fits = other[more]
+        fits = np.flatnonzero((score >= lowest) & (score <= highest))
+        fits = fits[other[more[fits]]]
         more, score = more[fits], score[fits]
         for i in open_:
-            inside = (100 * score >= least * positives[i]) & (100 * score <= most * positives[i])
+            inside = (score >= windows[i][0]) & (score <= windows[i][1])
             if inside.any():
                 rows, scores = np.append(found[i][0], more[inside]), np.append(found[i][1], score[inside])
                 best = _best(scores, ids[rows], n)
                 found[i] = rows[best], scores[best]
-        certain = lambda i: 100 * (bound + 0.5) < least * positives[i] or (len(found[i][0]) == n and found[i][1][-1] > bound + 0.5)
+        certain = lambda i: bound + 0.5 < windows[i][0] or (len(found[i][0]) == n and found[i][1][-1] > bound + 0.5)
         open_ = [i for i in open_ if not certain(i)]
         if not open_:
             break
