@@ -30,7 +30,7 @@ from eventlens.session import checkpointed, ship_package
 ANCHOR = 64
 SYMBOL = 80
 #: Bytes of the stretches round one anchor that are sorted together; beyond it windows are counted one by one.
-MOST_BYTES = 8 << 20
+MOST_BYTES = 2 << 20
 _CHUNK = 1 << 20
 
 _KEY = ["anchor", "content"]
