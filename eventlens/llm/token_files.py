@@ -7,6 +7,7 @@ coded the same way. Layout: token ids, the two coded sequences, and a footer tha
 
 from __future__ import annotations
 
+import json
 import os
 import struct
 from collections.abc import Iterator
@@ -26,7 +27,7 @@ _NAME = b"tokens01"
 _HEAD = struct.Struct("<QQB")  # values, bytes of the upper part, lower bits
 _SAMPLE = 64
 _CACHED_WORDS = 600_000
-_WORDS_TOGETHER = 500
+_WORDS_TOGETHER = 200
 _LOWER = bytes(range(256)).lower()
 
 
@@ -78,6 +79,14 @@ class EliasFano:
         return cls(count, low_bits, body[high:], body[:high]), _HEAD.size + high + low
 
 
+def _keeps_lower_ascii(normalizer: dict | None) -> bool:
+    """Whether a tokenizer's normalizer leaves ASCII words in lower case as they are."""
+    steps = [normalizer or {"type": "NFC"}]
+    while any(step["type"] == "Sequence" for step in steps):
+        steps = [inner for step in steps for inner in step.get("normalizers", [step])]
+    return all(step["type"] in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase") or step.get("pattern") == {"Regex": r"\s+"} for step in steps)
+
+
 class _Encoder:
     """Ids of texts as bytes. ``by_word`` encodes every word once, which is right for tokenizers that drop white space."""
 
@@ -93,19 +102,25 @@ class _Encoder:
         self.gap_id, self.gap = special[-1] if special else (-1, "")
         normalizer = self.tokenizer.normalizer
         self.lowers = normalizer is not None and normalizer.normalize_str("AZ") == "az"
+        self.bare = Tokenizer.from_str(tokenizer)
+        if _keeps_lower_ascii(json.loads(tokenizer)["normalizer"]):
+            self.bare.normalizer = None
 
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(x.ids, f"<u{self.width}") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str], bare: bool = False) -> list[np.ndarray]:
+        tokenizer = self.bare if bare else self.tokenizer
+        return [np.array(x.ids, f"<u{self.width}") for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
         """Put the ids of new ``words`` into the cache; many are encoded as one text."""
-        together = [word for word in words if self.gap and self.gap not in word]
-        alone = [word for word in words if not self.gap or self.gap in word]
-        self.cache.update(zip(alone, (ids.tobytes() for ids in self._encode(alone))))
-        parts = [together[low : low + _WORDS_TOGETHER] for low in range(0, len(together), _WORDS_TOGETHER)]
-        for part, ids in zip(parts, self._encode([self.gap.join(part) for part in parts])):
-            data, at = ids.tobytes(), np.flatnonzero(ids == self.gap_id) * self.width
-            self.cache.update(zip(part, (data[a:b] for a, b in zip([0, *(at + self.width).tolist()], [*at.tolist(), len(data)]))))
+        kinds: tuple[list[str], ...] = [], [], []
+        for word in words:
+            kinds[2 if not self.gap or self.gap in word else self.lowers and word.isascii() and word.isprintable()].append(word)
+        self.cache.update(zip(kinds[2], (ids.tobytes() for ids in self._encode(kinds[2]))))
+        for bare, together in enumerate(kinds[:2]):
+            parts = [together[low : low + _WORDS_TOGETHER] for low in range(0, len(together), _WORDS_TOGETHER)]
+            for part, ids in zip(parts, self._encode([self.gap.join(part) for part in parts], bool(bare))):
+                data, at = ids.tobytes(), np.flatnonzero(ids == self.gap_id) * self.width
+                self.cache.update(zip(part, (data[a:b] for a, b in zip([0, *(at + self.width).tolist()], [*at.tolist(), len(data)]))))
 
     def __call__(self, texts: list[str], end_id: int) -> Iterator[bytes]:
         end = end_id.to_bytes(self.width, "little")
