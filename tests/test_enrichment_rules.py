@@ -1,187 +1,96 @@
-"""Enrichment on hand-built bars: entry, exit, holding period, returns and the hedge calendar."""
+"""Each pricing rule on bars of its own: a stock, a benchmark, one window and what the rule makes of it."""
 
 from __future__ import annotations
 
 import math
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
 from eventlens.errors import DataQualityError
 from eventlens.operators.enrich import enrich_events
 from eventlens.operators.hedges import NoHedge, SingleBenchmarkHedge, get_hedge
-from eventlens.schemas import BARS_SCHEMA, LEGS_SCHEMA
-
-OCTOBER = [9, 10, 11, 12, 15, 16, 17]
-TICK_OPEN = [80, 82, 81, 84, 86, 85, 90]
-TICK_CLOSE = [84, 81.5, 83, 88, 85, 89, 100]
-QQQ_OPEN = [160, 162, 161, 165, 166, 168, 170]
-QQQ_CLOSE = [161, 163, 164, 166, 167, 169, 176]
-
-
-def d(day: int, month: int = 10, year: int = 2018, hour: int = 0) -> datetime:
-    return datetime(year, month, day, hour)
-
-
-def base_bars(skip_qqq=(), tick_overrides=None, extra=()):
-    """Bars for TICK and QQQ in October 2018; ``tick_overrides`` maps a day to (open, close)."""
-    rows, n = [], 0
-    for i, day in enumerate(OCTOBER):
-        o, c = TICK_OPEN[i], TICK_CLOSE[i]
-        if tick_overrides and day in tick_overrides:
-            o, c = tick_overrides[day]
-        rows.append((1, n, d(day), "TICK", o if o is None else float(o), c if c is None else float(c), 1_000_000))
-        n += 1
-    for i, day in enumerate(OCTOBER):
-        if skip_qqq == "all" or day in skip_qqq:
-            continue
-        rows.append((1, n, d(day), "QQQ", float(QQQ_OPEN[i]), float(QQQ_CLOSE[i]), 2_000_000))
-        n += 1
-    for r in extra:
-        rows.append((1, n, *r))
-        n += 1
-    return rows
-
-
-def legs_rows(*windows, ticker="TICK"):
-    return [
-        (1, i + 2, ann, eff, ticker, "add", "adhoc", 1.0)
-        for i, (ann, eff) in enumerate(windows)
-    ]
-
-
-def run(spark, legs, bars, hedge=None):
-    legs_df = spark.createDataFrame(legs, LEGS_SCHEMA)
-    bars_df = spark.createDataFrame(bars, BARS_SCHEMA)
-    out = enrich_events(legs_df, bars_df, hedge if hedge is not None else SingleBenchmarkHedge("QQQ"))
-    return [r.asDict() for r in out.orderBy("sheet_row").collect()]
-
-
-def test_base_case(spark):
-    (r,) = run(spark, legs_rows((d(8), d(17))), base_bars())
-    assert r["entry_date"] == d(9) and r["exit_date"] == d(17)
-    assert r["entry_open"] == 80 and r["exit_close"] == 100
-    assert r["hedge_entry_open"] == 160 and r["hedge_exit_close"] == 176
-    assert r["holding_period_trading_days"] == 7
-    assert r["stock_return"] == pytest.approx(0.25, rel=1e-9)
-    assert r["hedge_return"] == pytest.approx(0.10, rel=1e-9)
-    assert r["excess_return"] == pytest.approx(0.15, rel=1e-9)
-    assert r["first_day_return"] == pytest.approx(0.05, rel=1e-9)
-
-
-def test_no_hedge_excess_equals_stock_return(spark):
-    (r,) = run(spark, legs_rows((d(8), d(17))), base_bars(), NoHedge())
-    assert r["hedge_return"] == 0.0 and r["hedge_entry_open"] is None and r["hedge_exit_close"] is None
-    assert r["excess_return"] == pytest.approx(0.25, rel=1e-9)
-
-
-def test_entry_is_strictly_after_announcement(spark):
-    (r,) = run(spark, legs_rows((d(9), d(17))), base_bars())
-    assert r["entry_date"] == d(10) and r["entry_open"] == 82
-    assert r["holding_period_trading_days"] == 6
-
-
-def test_exit_is_on_or_before_effective_date(spark):
-    (r,) = run(spark, legs_rows((d(8), d(14))), base_bars())
-    assert r["exit_date"] == d(12) and r["exit_close"] == 88
-    assert r["holding_period_trading_days"] == 4
-
-
-def test_far_dates_are_shortened_to_the_bars(spark):
-    (r,) = run(spark, legs_rows((d(1, 1, 2017), d(1, 1, 2020))), base_bars())
-    assert r["entry_date"] == d(9) and r["exit_date"] == d(17)
-    assert r["excess_return"] == pytest.approx(0.15, rel=1e-9)
-
-
-def test_single_bar_window_is_valid(spark):
-    (r,) = run(spark, legs_rows((d(8), d(9))), base_bars())
-    assert r["holding_period_trading_days"] == 1
-    assert r["stock_return"] == pytest.approx(0.05, rel=1e-9)
-    assert r["first_day_return"] == pytest.approx(0.05, rel=1e-9)
-
-
-@pytest.mark.parametrize("hedge", [SingleBenchmarkHedge("QQQ"), NoHedge()])
-def test_empty_window_nulls_all_eleven_columns(spark, hedge):
-    (r,) = run(spark, legs_rows((d(12), d(14))), base_bars(), hedge)
-    for c in ("entry_date", "exit_date", "entry_open", "exit_close", "hedge_entry_open", "hedge_exit_close",
-              "holding_period_trading_days", "stock_return", "hedge_return", "excess_return", "first_day_return"):
-        assert r[c] is None, c
-
-
-def test_first_repeat_in_input_order_supplies_prices(spark):
-    extra = [(d(17), "TICK", 90.0, 999.0, 5)]
-    (r,) = run(spark, legs_rows((d(8), d(17))), base_bars(extra=extra))
-    assert r["exit_close"] == 100
-    assert r["holding_period_trading_days"] == 8
-
-
-def test_zero_exit_close_nulls_returns_but_keeps_prices(spark):
-    (r,) = run(spark, legs_rows((d(8), d(17))), base_bars(tick_overrides={17: (90, 0)}))
-    assert r["exit_close"] == 0
-    assert r["stock_return"] is None and r["excess_return"] is None
-    assert r["first_day_return"] == pytest.approx(0.05, rel=1e-9)
-
-
-def test_zero_close_on_entry_day_gives_first_day_minus_one(spark):
-    (r,) = run(spark, legs_rows((d(8), d(17))), base_bars(tick_overrides={9: (80, 0)}))
-    assert r["first_day_return"] == pytest.approx(-1.0)
-    assert r["stock_return"] == pytest.approx(0.25, rel=1e-9)
-
-
-@pytest.mark.parametrize("bad_open", [None, math.nan])
-def test_missing_entry_open_does_not_move_entry(spark, bad_open):
-    (r,) = run(spark, legs_rows((d(8), d(17))), base_bars(tick_overrides={9: (bad_open, 84)}))
-    assert r["entry_date"] == d(9)
-    assert r["stock_return"] is None and r["excess_return"] is None and r["first_day_return"] is None
-
-
-def test_hedge_uses_its_own_calendar(spark):
-    (r,) = run(spark, legs_rows((d(8), d(17))), base_bars(skip_qqq=(9,)))
-    assert r["entry_date"] == d(9)
-    assert r["hedge_entry_open"] == 162
-    assert r["hedge_return"] == pytest.approx(14 / 162, rel=1e-9)
-
-
-def test_missing_benchmark_keeps_stock_columns(spark):
-    (r,) = run(spark, legs_rows((d(8), d(17))), base_bars(skip_qqq="all"))
-    assert r["stock_return"] == pytest.approx(0.25, rel=1e-9)
-    assert r["hedge_entry_open"] is None and r["hedge_return"] is None and r["excess_return"] is None
-
-
-def test_afternoon_bar_on_announcement_day_is_the_entry(spark):
-    extra = [(d(8, hour=16), "TICK", 79.0, 80.0, 5)]
-    (r,) = run(spark, legs_rows((d(8), d(17))), base_bars(extra=extra))
-    assert r["entry_date"] == d(8, hour=16) and r["entry_open"] == 79
-
-
-def test_afternoon_bar_on_effective_day_is_not_the_exit(spark):
-    extra = [(d(17, hour=16), "TICK", 120.0, 121.0, 5)]
-    (r,) = run(spark, legs_rows((d(8), d(17))), base_bars(extra=extra))
-    assert r["exit_date"] == d(17) and r["exit_close"] == 100
-
-
-def test_unknown_ticker_and_reversed_window_stay_with_nulls(spark):
-    rows = legs_rows((d(8), d(17)), ticker="NOPE") + [(1, 9, d(17), d(8), "TICK", "del", "annual", None)]
-    out = run(spark, rows, base_bars())
-    assert len(out) == 2
-    assert all(r["excess_return"] is None and r["entry_date"] is None for r in out)
-
-
-def test_repeated_legs_are_each_priced(spark):
-    rows = legs_rows((d(8), d(17)), (d(8), d(17)), (d(8), d(17)))
-    out = run(spark, rows, base_bars())
-    assert [r["excess_return"] for r in out] == pytest.approx([0.15] * 3, rel=1e-9)
-
-
-def test_no_legs_keeps_schema(spark):
-    out = enrich_events(spark.createDataFrame([], LEGS_SCHEMA), spark.createDataFrame(base_bars(), BARS_SCHEMA))
-    assert out.count() == 0 and "excess_return" in out.columns
-
-
-def test_bars_without_prices_are_rejected_before_running(spark):
-    bars = spark.createDataFrame(base_bars(), BARS_SCHEMA).drop("close")
+from eventlens.schemas import BARS_SCHEMA, ENRICHMENT_COLUMNS, LEGS_SCHEMA
+
+
+def at(days: float) -> datetime:
+    """A moment so many days after the last midnight of 2009."""
+    return datetime(2009, 12, 31) + timedelta(days=days)
+
+
+def price(spark, windows, stock, benchmark=(), hedge=None):
+    """Legs on KELP in ``windows``, priced with bars of (day, open, close) for KELP and for the benchmark REEF."""
+    lines = [("KELP", *bar) for bar in stock] + [("REEF", *bar) for bar in benchmark]
+    bars = spark.createDataFrame([(4, n, at(day), symbol, o, c, None) for n, (symbol, day, o, c) in enumerate(lines)], BARS_SCHEMA)
+    legs = spark.createDataFrame([(3, n, at(a), at(e), ticker, "del", "", None) for n, (ticker, a, e) in enumerate(windows)], LEGS_SCHEMA)
+    return [r.asDict() for r in enrich_events(legs, bars, hedge or SingleBenchmarkHedge("reef")).orderBy("sheet_row").collect()]
+
+
+RULES = {
+    "returns run from the first open to the last close": (
+        (1, 3), [(2, 50.0, 49.0), (3, 51.0, 55.0)], [(2, 400.0, 1.0), (3, 1.0, 420.0)],
+        {"stock_return": 0.10, "hedge_return": 0.05, "excess_return": 0.05, "first_day_return": -0.02, "holding_period_trading_days": 2}),
+    "the day of the announcement is too early to enter": (
+        (10, 14), [(10, 5.0, 5.0), (13, 8.0, 10.0)], [], {"entry_date": at(13), "entry_open": 8.0, "stock_return": 0.25}),
+    "the effective day itself still counts": (
+        (10, 14), [(12, 8.0, 8.0), (14, 1.0, 6.0), (15, 1.0, 99.0)], [], {"exit_date": at(14), "stock_return": -0.25}),
+    "an old bar stands in for a missing one at the end": (
+        (30, 300), [(31, 20.0, 20.0), (40, 20.0, 21.0)], [], {"exit_date": at(40), "exit_close": 21.0, "holding_period_trading_days": 2}),
+    "entry may lie far behind the announcement": (
+        (1, 900), [(800, 3.0, 6.0)], [], {"entry_date": at(800), "stock_return": 1.0, "first_day_return": 1.0, "holding_period_trading_days": 1}),
+    "a bar later on the day of the announcement is an entry": (
+        (20, 25), [(20.5, 7.0, 7.0), (21, 9.0, 14.0)], [], {"entry_date": at(20.5), "stock_return": 1.0}),
+    "a bar later on the effective day is no exit": (
+        (20, 25), [(24, 7.0, 14.0), (25.5, 9.0, 70.0)], [], {"exit_date": at(24), "stock_return": 1.0}),
+    "the first line of a repeated bar has the price and every line counts": (
+        (1, 5), [(2, 10.0, 10.0), (4, 10.0, 12.0), (4, 10.0, 77.0), (4, 66.0, 66.0)], [],
+        {"exit_close": 12.0, "stock_return": 0.2, "holding_period_trading_days": 4}),
+    "a zero close at the end leaves no return": (
+        (1, 5), [(2, 10.0, 11.0), (4, 10.0, 0.0)], [], {"exit_close": 0.0, "stock_return": None, "first_day_return": 0.1}),
+    "a zero close on the first day is a total loss of that day": (
+        (1, 5), [(2, 10.0, 0.0), (4, 10.0, 15.0)], [], {"first_day_return": -1.0, "stock_return": 0.5}),
+    "a missing open does not move the entry": (
+        (1, 5), [(2, None, 11.0), (3, 10.0, 12.0)], [], {"entry_date": at(2), "entry_open": None, "stock_return": None, "first_day_return": None}),
+    "an open that is no number is missing": (
+        (1, 5), [(2, math.nan, 11.0), (3, 10.0, 12.0)], [], {"entry_date": at(2), "entry_open": None, "stock_return": None}),
+    "the benchmark trades on days of its own": (
+        (1, 9), [(2, 10.0, 10.0), (8, 10.0, 13.0)], [(1, 9.0, 9.0), (5, 40.0, 41.0), (9, 1.0, 44.0)],
+        {"hedge_entry_open": 40.0, "hedge_exit_close": 44.0, "hedge_return": 0.1, "excess_return": 0.2}),
+    "without a benchmark the stock keeps its columns": (
+        (1, 9), [(2, 10.0, 13.0)], [(10, 1.0, 1.0)], {"stock_return": 0.3, "hedge_return": None, "hedge_entry_open": None, "excess_return": None}),
+}
+
+
+@pytest.mark.parametrize("rule", RULES)
+def test_rule(spark, rule):
+    window, stock, benchmark, expected = RULES[rule]
+    (leg,) = price(spark, [("KELP", *window)], stock, benchmark)
+    for column, value in expected.items():
+        assert leg[column] == (pytest.approx(value, rel=1e-9) if isinstance(value, float) else value), column
+
+
+@pytest.mark.parametrize("hedge", [None, NoHedge()])
+def test_windows_without_a_bar_stay_empty(spark, hedge):
+    windows = [("KELP", 4, 6), ("KELP", 7, 2), ("MOSS", 1, 9)]  # between bars, reversed, unknown ticker
+    legs = price(spark, windows, [(3, 1.0, 2.0), (7, 3.0, 4.0)], [(5, 1.0, 1.0)], hedge)
+    assert [leg[c] for leg in legs for c in ENRICHMENT_COLUMNS] == [None] * 3 * 11
+
+
+def test_unhedged_legs_keep_the_stock_return(spark):
+    (leg,) = price(spark, [("KELP", 1, 9)], [(2, 4.0, 7.0)], [(2, 1.0, 9.0)], NoHedge())
+    assert (leg["excess_return"], leg["hedge_return"], leg["hedge_exit_close"]) == (0.75, 0.0, None)
+
+
+def test_equal_legs_are_each_priced(spark):
+    legs = price(spark, [("KELP", 1, 9)] * 3 + [("KELP", 2, 9)], [(2, 4.0, 7.0), (3, 7.0, 7.0)], hedge=NoHedge())
+    assert [leg["excess_return"] for leg in legs] == [0.75, 0.75, 0.75, 0.0]
+
+
+def test_no_legs_and_no_prices(spark):
+    assert price(spark, [], [(2, 4.0, 7.0)]) == []
+    legs, bars = spark.createDataFrame([], LEGS_SCHEMA), spark.createDataFrame([], BARS_SCHEMA)
     with pytest.raises(DataQualityError):
-        enrich_events(spark.createDataFrame(legs_rows((d(8), d(17))), LEGS_SCHEMA), bars)
+        enrich_events(legs, bars.drop("close"))
 
 
 def test_hedge_names():

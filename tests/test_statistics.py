@@ -14,26 +14,15 @@ from eventlens.operators.stats import class_summary, flag_outliers, return_distr
 
 SCHEMA = "classification string, excess_return double, holding_period_trading_days bigint, first_day_return double"
 
-BASE = [
-    ("adhoc_add", 0.04, 3, 0.02),
-    ("adhoc_add", -0.01, 8, 0.00),
-    ("adhoc_add", 0.06, 4, -0.05),
-    ("annual_del", 0.05, 9, 0.03),
-    ("annual_del", -0.07, 2, 0.01),
-]
-
-
-def test_summary_of_the_base_rows(spark):
-    rows = class_summary(spark.createDataFrame(BASE, SCHEMA)).collect()
-    assert [r.classification for r in rows] == ["adhoc_add", "annual_del"]
-    a, b = rows
-    assert a.event_count == 3 and a.mean_excess_return == pytest.approx(0.03)
-    assert a.median_excess_return == pytest.approx(0.04) and a.win_rate == pytest.approx(2 / 3)
-    assert a.avg_holding_period_trading_days == 5.0
-    assert a.avg_first_day_return == pytest.approx(-0.01)
-    assert b.event_count == 2 and b.mean_excess_return == pytest.approx(-0.01)
-    assert b.median_excess_return == pytest.approx(-0.01) and b.win_rate == 0.5
-    assert b.avg_holding_period_trading_days == 5.5 and b.avg_first_day_return == pytest.approx(0.02)
+# A class whose mean, median and win rate all differ, with a gap in the first-day returns, and a single leg.
+LEGS = [("merger_del", x, days, first) for x, days, first in (
+    (0.30, 6, 0.04), (0.0, 1, None), (-0.12, 11, 0.0), (0.02, 2, -0.01))] + [("ipo_add", 0.08, 3, 0.5)]
+
+
+def test_summary_of_an_uneven_class_and_a_single_leg(spark):
+    single, uneven = (tuple(r) for r in class_summary(spark.createDataFrame(LEGS, SCHEMA)).collect())
+    assert single == ("ipo_add", 1, 0.08, 0.08, 1.0, 3.0, 0.5)
+    assert uneven[:2] == ("merger_del", 4) and uneven[2:] == pytest.approx((0.05, 0.01, 0.5, 5.0, 0.01))
 
 
 def test_only_measurable_legs_count_and_zero_is_not_a_win(spark):
@@ -52,7 +41,7 @@ def test_null_class_forms_its_own_summary_row_but_is_never_flagged(spark):
 
 def test_summary_requires_its_columns(spark):
     with pytest.raises(DataQualityError):
-        class_summary(spark.createDataFrame(BASE, SCHEMA).drop("excess_return"))
+        class_summary(spark.createDataFrame(LEGS, SCHEMA).drop("excess_return"))
 
 
 def test_six_legs_can_hold_an_outlier(spark):
@@ -66,12 +55,11 @@ def test_five_legs_cannot(spark):
     assert not any(r.is_outlier for r in flag_outliers(spark.createDataFrame(rows, SCHEMA)).collect())
 
 
-def test_threshold_zero_is_honoured_and_negative_rejected(spark):
-    df = spark.createDataFrame(BASE, SCHEMA)
-    flags = {(r.classification, r.excess_return): r.is_outlier for r in flag_outliers(df, 0.5).collect()}
-    assert flags[("adhoc_add", 0.04)] is False
-    assert sum(flags.values()) == 4
-    assert sum(r.is_outlier for r in flag_outliers(df, 0.0).collect()) == 5
+def test_threshold_counts_deviations_and_may_be_zero(spark):
+    df = spark.createDataFrame(LEGS, SCHEMA)
+    flagged = lambda threshold: sorted(r.excess_return for r in flag_outliers(df, threshold).collect() if r.is_outlier)
+    assert flagged(1.0) == [0.30] and flagged(0.2) == [-0.12, 0.0, 0.30]
+    assert flagged(0.0) == [-0.12, 0.0, 0.02, 0.30]  # a single leg has no deviation
     with pytest.raises(ValueError):
         flag_outliers(df, -1.0)
 
@@ -85,8 +73,9 @@ def _numpy_quantile(values, p):
     return float(np.quantile(np.array(values), p, method="linear"))
 
 
-@pytest.mark.parametrize("accuracy", [10_000, 2])
-def test_exact_quantiles_do_not_depend_on_the_sketch(spark, accuracy):
+@pytest.mark.parametrize("accuracy, most", [(10_000, 100_000), (2, 100_000), (10_000, 3), (20, 3)])
+def test_exact_quantiles_do_not_depend_on_the_sketch(spark, monkeypatch, accuracy, most):
+    monkeypatch.setattr("eventlens.operators.quantiles.RANKED_VALUES", most)
     rnd = random.Random(7)
     rows = []
     for g, n in (("big", 3001), ("mid", 40), ("one", 1), ("two", 2)):
