@@ -252,10 +252,8 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     keyed = texts.select(F.coalesce("id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text_hash"), "text")
     spans = stored(repeated_spans(keyed, window).groupBy("id", "text_hash").agg(
         F.collect_list("low").alias("lows"), F.collect_list("high").alias("highs")), "spans")
+    # Joined without a filter first: that would keep a second Python process busy beside each that cuts.
     rows = texts.select(
-        F.col("id").alias("own_id"), F.coalesce("id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text_hash"),
-        F.col("text").cast("binary").alias("data")).withColumn("maybe", seen(spans.select("text_hash"), again=False)("text_hash"))
-    whole = rows.filter("NOT maybe").select("own_id", "data", *(F.lit(None).cast("array<long>").alias(c) for c in ("lows", "highs")))
-    cut = rows.filter("maybe").join(spans, ["id", "text_hash"], "left").select("own_id", "data", "lows", "highs")
-    return whole.unionByName(cut).withColumnRenamed("own_id", "id").mapInArrow(
+        F.col("id").alias("own_id"), F.coalesce("id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("data"))
+    return rows.join(spans, ["id", "text_hash"], "left").select(F.col("own_id").alias("id"), "data", "lows", "highs").mapInArrow(
         _cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_col)
