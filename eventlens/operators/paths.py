@@ -63,16 +63,13 @@ def benchmark_gaps(legs: DataFrame, bars: DataFrame, benchmarks: Sequence[str])
     return legs.join(days, list(WINDOW)).select(*legs.columns, "benchmark", "missing_date")
 
 
-def excess_return_path(enriched: DataFrame, bars: DataFrame, benchmark: str = DEFAULT_BENCHMARK) -> DataFrame:
-    """Mean excess return since entry per class and holding day, with its legs and win rate.
+def holding_values(windows: DataFrame, bars: DataFrame, benchmark: str = DEFAULT_BENCHMARK) -> DataFrame:
+    """``windows`` with one row per bar from entry to exit: its ``date`` and number ``day``, and the excess
+    return ``_value`` since entry, null without a usable price.
 
-    ``enriched`` must be hedged with ``benchmark``. Days are the ticker's bars from entry to exit,
-    counted from 1. The benchmark counts at its last bar after the announcement and up to that day.
-    A day without a usable price on either side adds no value; nothing is filled in.
+    The benchmark counts at its last bar after the announcement and up to that date; without one the bar
+    has no row.
     """
-    # Equal legs are priced once and count as often as they occur.
-    same = ["classification", *WINDOW, "entry_date", "exit_date", "entry_open", "hedge_entry_open"]
-    windows = measurable_legs(enriched).groupBy(*same).agg(F.count(F.lit(1)).alias("_legs"))
     prices = checkpointed(collapse_bars(bars).select("symbol", "date", "open", "close", "bar_rows"), "prices")
     numbered = bars_inside(windows, prices.select("symbol", "date", "close")).withColumn(
         "day", F.row_number().over(Window.partitionBy("classification", *WINDOW).orderBy("date")).cast("bigint"))
@@ -82,7 +79,20 @@ def excess_return_path(enriched: DataFrame, bars: DataFrame, benchmark: str = DE
     hedge = stored_side(sweep(prices.where(F.col("symbol") == name), dates).select(
         F.col("t").alias("date"), F.col("prev_bar.date").alias("_hedge_date"), F.col("prev_bar.close").alias("_hedge_close")))
     value = excess_return(holding_return("entry_open", "close"), holding_return("hedge_entry_open", "_hedge_close"))
-    values = numbered.join(hedge, "date").where(F.col("_hedge_date") > F.col("ann_date")).withColumn("_value", value)
+    return numbered.join(hedge, "date").where(F.col("_hedge_date") > F.col("ann_date")).withColumn("_value", value)
+
+
+def excess_return_path(enriched: DataFrame, bars: DataFrame, benchmark: str = DEFAULT_BENCHMARK) -> DataFrame:
+    """Mean excess return since entry per class and holding day, with its legs and win rate.
+
+    ``enriched`` must be hedged with ``benchmark``. Days are the ticker's bars from entry to exit,
+    counted from 1. The benchmark counts at its last bar after the announcement and up to that day.
+    A day without a usable price on either side adds no value; nothing is filled in.
+    """
+    # Equal legs are priced once and count as often as they occur.
+    same = ["classification", *WINDOW, "entry_date", "exit_date", "entry_open", "hedge_entry_open"]
+    windows = measurable_legs(enriched).groupBy(*same).agg(F.count(F.lit(1)).alias("_legs"))
+    values = holding_values(windows, bars, benchmark)
     return (
         values.where(F.col("_value").isNotNull())
         .groupBy("classification", "day")

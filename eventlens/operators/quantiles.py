@@ -13,10 +13,10 @@ the sorted values), the definition numpy and DuckDB's ``quantile_cont`` use.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.session import checkpointed
@@ -59,7 +59,7 @@ def _narrowed(values: DataFrame, ranks: DataFrame, keys: Sequence[str], accuracy
 def exact_quantiles(
     df: DataFrame,
     value_col: str,
-    probs: Sequence[float],
+    probs: Sequence[float | Callable[[Column], Column]],
     names: Sequence[str],
     group_cols: Sequence[str] = (),
     accuracy: int = SKETCH_ACCURACY,
@@ -67,8 +67,9 @@ def exact_quantiles(
     """Exact interpolated quantiles of ``value_col`` per group; nulls are ignored.
 
     Returns ``group_cols`` plus one column per name in ``names``, one row per group with at
-    least one non-null value (null group keys form their own group). ``accuracy`` is that of the
-    sketch behind the bucket limits and only affects speed.
+    least one non-null value (null group keys form their own group). Instead of a share, ``probs`` may
+    hold a function that turns the number of values into the wanted position among them, from 0.
+    ``accuracy`` is that of the sketch behind the bucket limits and only affects speed.
     """
     if len(probs) != len(names):
         raise ValueError("probs and names must have the same length")
@@ -89,7 +90,7 @@ def exact_quantiles(
         "n": F.sum("c").over(own), "upto": F.sum("c").over(own.orderBy("bucket"))})
     wanted = []
     for i, p in enumerate(probs):
-        h = F.lit(p) * (F.col("n") - 1)
+        h = (p(F.col("n")) if callable(p) else F.lit(p) * (F.col("n") - 1)).cast("double")
         for step in (0, 1):
             rank = F.least(F.floor(h).cast("bigint") + 1 + step, F.col("n"))
             wanted.append(F.struct(F.lit(i).alias("i"), rank.alias("rank"), (h - F.floor(h)).alias("beyond")))

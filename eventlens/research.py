@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens import schemas as S
-from eventlens.operators import changes, paths, quality, quarantine, stats
+from eventlens.operators import changes, paths, quality, quarantine, revisions, stats, strategies
 from eventlens.operators.bars import load_bars
 from eventlens.operators.enrich import enrich_events
 from eventlens.operators.events import classify_legs, load_events
@@ -81,6 +81,34 @@ def beta_hedged_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(*KEY, "ticker", "pairs", "beta", "stock_return", "hedge_return", "beta_excess_return")
 
 
+def window_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each class would have returned with an earlier or later entry and exit."""
+    return strategies.window_search(classify_legs(_legs(spark, data_dir)), _bars(spark, data_dir))
+
+
+def strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily profit and drawdown of trading each index change once, in its latest version, against QQQ."""
+    latest = changes.latest_versions(_legs(spark, data_dir), read_deliveries(spark, data_dir))
+    bars = _bars(spark, data_dir)
+    return strategies.strategy_backtest(enrich_events(classify_legs(latest), bars), bars)
+
+
+def placebo_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Excess returns beside those of the same tickers in earlier windows, to tell an effect from chance."""
+    return strategies.placebo_test(_priced(spark, data_dir), _bars(spark, data_dir))
+
+
+def trade_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Excess returns by the size of the estimated index trade against the ticker's usual turnover."""
+    return strategies.trade_pressure(_priced(spark, data_dir), _bars(spark, data_dir))
+
+
+def result_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each leg's reported return changed as files arrived, and which file changed it."""
+    found = revisions.result_revisions(_legs(spark, data_dir), _bars(spark, data_dir), read_deliveries(spark, data_dir))
+    return found.select(*KEY, "revision", "revised_by", "revised_at", "excess_return", "previous_excess_return")
+
+
 def unpaired_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workbooks without a bar file of their own, and how many of their legs other files could price."""
     return quality.unpaired_workbooks(read_deliveries(spark, data_dir), _priced(spark, data_dir, NoHedge(), diagnostics=True))
