@@ -129,22 +129,25 @@ def test_result_revisions(spark, sample):
     for r in jobs.load_bars_job(spark, sample.folder).collect():
         lines[r.delivery_id].append((r.symbol, r.date, (r.delivery_id, r.row_in_file), r.open, r.close))
     order = lambda i: (received.get(i) or datetime.min, i)
-    first, prices, want, last = {}, defaultdict(dict), defaultdict(list), {}
+    first, prices, days, want, last = {}, defaultdict(dict), defaultdict(list), defaultdict(list), {}
+    legs = {key(r): r for r in sample.legs}
     for file in sorted({*lines, *(r.delivery_id for r in sample.legs)}, key=order):
         touched = set()
         for symbol, date, place, *price in lines[file]:
             if (symbol, date) not in first or place < first[symbol, date]:
+                if symbol is not None and (symbol, date) not in first:
+                    bisect.insort(days[symbol], date)
                 first[symbol, date], prices[symbol][date] = place, price
                 touched.add(symbol)
-        for r in {key(r): r for r in sample.legs}.values():
+        for r in legs.values():
             if order(r.delivery_id) > order(file) or (file != r.delivery_id and not touched & {r.ticker, "QQQ"}):
                 continue
-            own, hedge = ([d for d in prices.get(s, ()) if r.ann_date < d <= r.eff_date] for s in (r.ticker, "QQQ"))
+            own, hedge = (days[s][bisect.bisect_right(days[s], r.ann_date) : bisect.bisect_right(days[s], r.eff_date)] for s in (r.ticker, "QQQ"))
             state = (None,) * 6
             if own:
-                a, b = min(own), max(own)
+                a, b = own[0], own[-1]
                 state = (a, b, prices[r.ticker][a][0], prices[r.ticker][b][1], *(
-                    (prices["QQQ"][min(hedge)][0], prices["QQQ"][max(hedge)][1]) if hedge else (None, None)))
+                    (prices["QQQ"][hedge[0]][0], prices["QQQ"][hedge[-1]][1]) if hedge else (None, None)))
             if key(r) not in last or state != last[key(r)]:
                 last[key(r)] = state
                 before = want[key(r)][-1][2] if want[key(r)] else None
