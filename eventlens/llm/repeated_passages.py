@@ -9,6 +9,10 @@ prefix covers them.
 
 A symbol is a block of ``SYMBOL`` bytes, not one byte, so that a window takes a few rounds instead
 of hundreds; each text enters once for every alignment of its blocks, so no position is missed.
+
+Where an anchor is so frequent that its stretches are too much for one task, they are cut into
+parts whose windows share more than the anchor, and these parts meet by all that they share. The
+last parts are single windows, of which equal ones are one row, so every group gets small enough.
 """
 
 from __future__ import annotations
@@ -29,15 +33,21 @@ from eventlens.session import checkpointed, ship_package
 
 ANCHOR = 64
 SYMBOL = 80
-#: Bytes of the stretches round one anchor that are sorted together; beyond it windows are counted one by one.
+#: Bytes of the stretches round one anchor that are sorted together; beyond it they are cut by longer anchors.
 MOST_BYTES = 2 << 20
+#: Parts that a stretch is cut into at most, each time that its anchor gets longer.
+PARTS = 8
 _CHUNK = 1 << 20
 
 _KEY = ["anchor", "content"]
 
 
-def _anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Stretches of adjacent windows with the same anchor, with hashes of the anchor and of the stretch."""
+def _anchors(batches: Iterator[pa.RecordBatch], window: int, places: int) -> Iterator[pa.RecordBatch]:
+    """Stretches of adjacent windows with the same anchor, with hashes of the anchor and of the stretch.
+
+    The windows of a stretch have their anchor at up to ``places`` adjacent places. The fewer
+    these are, the more bytes all windows of a stretch share; the anchor's hash covers them all.
+    """
     reach = window - ANCHOR + 1
     for batch in batches:
         for first, end, data, bounds in flat_text.slices(batch.column("text")):
@@ -59,16 +69,20 @@ def _anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
             np.add.at(change, bounds[whole + 1] - window + 1, -1)
             start = np.flatnonzero(np.cumsum(change, dtype=np.int8)[:starts])
             anchor = (least[start] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-            new = np.flatnonzero((np.diff(anchor, prepend=-1) != 0) | (np.diff(start, prepend=-2) != 1))
+            part = (anchor - start) // places
+            new = np.flatnonzero(
+                (np.diff(anchor, prepend=-1) != 0) | (np.diff(start, prepend=-2) != 1) | (np.diff(part, prepend=-1) != 0))
             windows = np.diff(np.append(new, len(start)))
-            begin, anchor = start[new], anchor[new]
+            begin, anchor, part = start[new], anchor[new], part[new]
+            shared = hashed(anchor - part * places, anchor + window - np.minimum((part + 1) * places, reach) + 1)
             text = np.searchsorted(bounds, begin, "right") - 1
             content = flat_text.mix(hashed(begin, begin + windows + window - 1) + (anchor - begin).astype(np.uint64))
             rows = pa.array(first + text)
             yield pa.record_batch({
                 "id": batch.column("id").take(rows), "text_hash": batch.column("text_hash").take(rows),
+                "copies": batch.column("copies").take(rows),
                 "start": (begin - bounds[text]).astype(np.int32), "windows": windows.astype(np.int32),
-                "anchor": value[anchor].view(np.int64), "content": content.view(np.int64)})
+                "anchor": shared.view(np.int64), "content": content.view(np.int64)})
 
 
 def _insert(path: str, old: np.ndarray, at: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -174,50 +188,38 @@ def _compare(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
                 "low": low - bounds[text], "high": high - bounds[text] + window - 1})
 
 
-def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
-    """Byte ranges ``low`` to ``high`` of the texts (``id``, ``text_hash``, ``text``) that windows found elsewhere cover."""
+def repeated_spans(texts: DataFrame, window: int, places: int | None = None) -> DataFrame:
+    """Byte ranges ``low`` to ``high`` of the texts that windows found elsewhere cover.
+
+    ``texts`` has ``id``, ``text_hash``, ``text`` and the number of ``copies`` that a row stands
+    for. ``places`` says how far the anchor may move within the windows of a stretch: as far as it
+    can at first, less where stretches are cut again.
+    """
+    most_places = window - ANCHOR + 1
+    places = places or most_places
     every = checkpointed(texts.mapInArrow(
-        lambda batches: _anchors(batches, window),
-        "id long, text_hash long, start int, windows int, anchor long, content long"), "anchors")
-    found = every.filter(seen(every.select("anchor"), again=True)("anchor"))
-    kinds = found.groupBy(*_KEY, "windows").agg(F.count("*").alias("copies"), F.min(F.struct("id", "text_hash", "start")).alias("first"))
+        lambda batches: _anchors(batches, window, places),
+        "id long, text_hash long, copies long, start int, windows int, anchor long, content long"), "anchors")
+    # Stretches that are cut again come from frequent anchors, so a filter would hold few of them back.
+    found = every.filter(seen(every.select("anchor"), again=True)("anchor")) if places == most_places else every
+    kinds = found.groupBy(*_KEY, "windows").agg(F.sum("copies").alias("copies"), F.min(F.struct("id", "text_hash", "start")).alias("first"))
     anchors = kinds.groupBy("anchor").agg(F.sum("copies").alias("all"), F.sum(F.col("windows") + window).alias("bytes"))
     shared = stored(kinds.join(anchors.filter("all > 1"), "anchor").select(*_KEY, "windows", "copies", "bytes", "first.*"), "stretches")
 
     piece = F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("windows") + window - 1)
-    needed = texts.filter(seen(shared.select("text_hash"), again=False)("text_hash"))
-    pieces = shared.join(needed, ["id", "text_hash"]).select(*_KEY, "copies", "bytes", piece.alias("piece"))
-    sorted_ = pieces.filter(F.col("bytes") <= MOST_BYTES).drop("bytes").repartition("anchor").sortWithinPartitions("anchor")
-    spans = sorted_.mapInArrow(
+    needed = texts.filter(seen(shared.select("text_hash"), again=False)("text_hash")) if places == most_places else texts
+    pieces = shared.join(needed.drop("copies"), ["id", "text_hash"]).select(*_KEY, "copies", "bytes", piece.alias("piece"))
+    fits = F.lit(True) if places == 1 else F.col("bytes") <= MOST_BYTES
+    spans = pieces.filter(fits).drop("bytes").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         lambda batches: _compare(batches, window), "anchor long, content long, low long, high long")
-    if not shared.filter(F.col("bytes") > MOST_BYTES).isEmpty():
-        spans = spans.unionByName(_counted(pieces.filter(F.col("bytes") > MOST_BYTES), window))
+    if not shared.filter(~fits).isEmpty():
+        frequent = stored(pieces.filter(~fits).select(
+            F.col("anchor").alias("id"), F.col("content").alias("text_hash"), "copies", F.col("piece").alias("text")), "frequent-stretches")
+        spans = spans.union(repeated_spans(frequent, window, -(-places // PARTS)))
     return found.join(spans, _KEY).select(
         "id", "text_hash", (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high"))
 
 
-def _window_hashes(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first, end, data, bounds in flat_text.slices(batch.column("piece"), 1 << 20):
-            windows = np.diff(bounds) - window + 1
-            text = np.repeat(np.arange(end - first), windows)
-            low = np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows)
-            at, hashed = bounds[text] + low, flat_text.range_hasher(data)
-            rows = pa.array(first + text)
-            yield pa.record_batch({
-                **{k: batch.column(k).take(rows) for k in (*_KEY, "copies")}, "low": low,
-                "whole": hashed(at, at + window).view(np.int64), "half": hashed(at, at + window // 2).view(np.int64)})
-
-
-def _counted(pieces: DataFrame, window: int) -> DataFrame:
-    """Repeated windows of stretches whose anchor is too frequent for one task, counted by two hashes each."""
-    windows = pieces.mapInArrow(
-        lambda batches: _window_hashes(batches, window),
-        "anchor long, content long, copies long, low long, whole long, half long")
-    twice = windows.groupBy("whole", "half").agg(F.sum("copies").alias("all")).filter("all > 1")
-    return windows.join(twice, ["whole", "half"]).select(*_KEY, "low", (F.col("low") + window).alias("high"))
-
-
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in (b.slice(low, 500) for b in batches for low in range(0, b.num_rows, 500)):
         sizes, removed, spans, kept = [], [], [], []
@@ -249,7 +251,7 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     # Equal rows have equal results, so an id with its text's hash is key enough, also where ids are null.
-    keyed = texts.select(F.coalesce("id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text_hash"), "text")
+    keyed = texts.select(F.coalesce("id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text_hash"), F.lit(1).cast("long").alias("copies"), "text")
     spans = stored(repeated_spans(keyed, window).groupBy("id", "text_hash").agg(
         F.collect_list("low").alias("lows"), F.collect_list("high").alias("highs")), "spans")
     # Joined without a filter first: that would keep a second Python process busy beside each that cuts.

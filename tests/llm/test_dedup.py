@@ -53,18 +53,18 @@ def test_repeated_passages(spark, odd_rows):
     assert Counter((r.n_bytes, r.n_removed, bytes(r.kept)) for r in got) == want
 
 
-def test_frequent_anchors_are_counted_to_the_same_result(spark, monkeypatch, odd_rows):
-    texts = spark.createDataFrame([(i, i, t or "") for i, (_, t, _) in enumerate(odd_rows)], "id long, text_hash long, text string")
-
-    def spans():
-        cover = defaultdict(set)
-        for r in repeated_spans(texts, 400).collect():
-            cover[r.id].update(range(r.low, r.high))
-        return cover
-
-    sorted_ = spans()
-    monkeypatch.setattr("eventlens.llm.repeated_passages.MOST_BYTES", 0)
-    assert sorted_ and spans() == sorted_
+@pytest.mark.parametrize("most_bytes", [0, 5000])
+def test_frequent_passages_are_cut_until_they_fit(spark, monkeypatch, odd_rows, most_bytes):
+    """One passage in many texts, each time between others, with a limit that its stretches exceed."""
+    passage = prose(2, 90)
+    texts = [(t or "").encode() for _, t, _ in odd_rows if len(t or "") < 9000]
+    texts += [(prose(100 + i, 70) + passage + prose(200 + i, 70 * (i % 3))).encode() for i in range(25)]
+    rows = spark.createDataFrame([(i, i, 1, t.decode()) for i, t in enumerate(texts)], "id long, text_hash long, copies long, text string")
+    monkeypatch.setattr("eventlens.llm.repeated_passages.MOST_BYTES", most_bytes)
+    cover = [np.zeros(len(t), bool) for t in texts]
+    for r in repeated_spans(rows, 400).collect():
+        cover[r.id][r.low : r.high] = True
+    assert [c.tolist() for c in cover] == [g.tolist() for _, g in removed(texts, 400)]
 
 
 @pytest.mark.parametrize("symbol", [4, 10, 20])
