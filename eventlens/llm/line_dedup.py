@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from eventlens.llm import flat_text
 from eventlens.llm.seen_filter import Seen, seen
 from eventlens.llm.stored import stored
-from eventlens.session import ship_package
+from eventlens.session import checkpointed, ship_package
 
 
 def _line_keys(data: np.ndarray, bounds: np.ndarray, least_chars: int) -> tuple[np.ndarray, ...]:
@@ -94,7 +94,8 @@ def without_shared_lines(
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     # Equal rows lose equal lines, so an id with its text's hash is key enough.
     row = [F.coalesce("id", F.lit(0)).alias("row"), F.xxhash64("text").alias("text_hash")]
-    seen_again = seen(texts.select("text").mapInArrow(lambda batches: _hashes(batches, least_chars), "hash long"), again=True)
+    hashes = checkpointed(texts.select("text").mapInArrow(lambda batches: _hashes(batches, least_chars), "hash long"), "line-hashes")
+    seen_again = seen(hashes, again=True)
     suspects = stored(texts.select("text", "id", *row).mapInArrow(
         lambda batches: _suspects(batches, least_chars, seen_again), "row long, text_hash long, id long, key string"), "suspect-lines")
     frequent = suspects.groupBy("key").agg(F.count("*").alias("docs"), F.min("id").alias("first_id")).filter(F.col("docs") >= least_docs)

@@ -1,7 +1,9 @@
 """Two Bloom filters over a column of hashes: those seen once, and those seen again.
 
-They have a fixed size and let a job pass over rows that have no partner before it shuffles
-anything. The more hashes they hold, the more rows pass by mistake; none is ever held back wrongly.
+They let a job pass over rows that have no partner before it shuffles anything. No row is ever held
+back wrongly. Each range of hashes has filters of its own, filled by one task that gets all hashes
+of the range. Their size follows the number of distinct hashes, up to 64 MB in all; beyond
+``MOST_HASHES`` filters of that size would hold back too little, so none are built and every row passes.
 """
 
 from __future__ import annotations
@@ -15,73 +17,85 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BITS = 1 << 26
+from eventlens.llm import flat_text
+
+RANGES = 64
+MOST_HASHES = 1 << 27
+_MOST_BITS = 1 << 23
 _PROBES = 4
-_PART_BYTES = 1 << 20
 
 
-def _places(hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Byte and bit of ``hashes`` in a filter, for each probe."""
-    value = hashes.view(np.uint64)
-    step = (value >> np.uint64(32)) | np.uint64(1)
-    for i in range(_PROBES):
-        at = (value + np.uint64(i) * step) & np.uint64(BITS - 1)
-        yield at >> np.uint64(3), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8)
+def _range(hashes: np.ndarray) -> np.ndarray:
+    return (flat_text.mix(hashes.view(np.uint64)) >> np.uint64(58)).astype(np.int32)
 
 
-def _has(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    return np.logical_and.reduce([bits[byte] & bit != 0 for byte, bit in _places(hashes)])
+def _places(hashes: np.ndarray, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Byte and bit of ``hashes`` in the filter of their range, for each probe."""
+    value = flat_text.mix(hashes.view(np.uint64))
+    step = (value >> np.uint64(24)) | np.uint64(1)
+    for i in range(_PROBES):
+        at = (value + np.uint64(i) * step) & np.uint64(bits - 1)
+        yield at >> np.uint64(3), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8)
 
 
-def _fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    once, twice = np.zeros(BITS // 8, np.uint8), np.zeros(BITS // 8, np.uint8)
+def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hashes of each batch with their range, so that a frequent one is sent once a batch."""
     for batch in batches:
-        seen, times = np.unique(batch.column("hash").to_numpy(), return_counts=True)
-        again = seen[_has(once, seen) | (times > 1)]
-        for bits, hashes in ((once, seen), (twice, again)):
-            for byte, bit in _places(hashes):
-                np.bitwise_or.at(bits, byte, bit)
-    for part in range(0, len(once), _PART_BYTES):
-        yield pa.record_batch({
-            "part": pa.array([part // _PART_BYTES], pa.int32()),
-            "once": pa.array([once[part : part + _PART_BYTES].tobytes()], pa.binary()),
-            "twice": pa.array([twice[part : part + _PART_BYTES].tobytes()], pa.binary())})
+        hashes, times = np.unique(batch.column("hash").to_numpy(), return_counts=True)
+        yield pa.record_batch({"range": _range(hashes), "hash": hashes, "again": times > 1})
 
 
-def _unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Parts of the filters of many tasks; what two tasks have seen once was seen again."""
-    merged: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+def _fill(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
+    filters: dict[int, tuple[np.ndarray, np.ndarray]] = {}
     for batch in batches:
-        for part, *filters in zip(*(batch.column(c).to_pylist() for c in ("part", "once", "twice"))):
-            once, twice = (np.frombuffer(f, np.uint8) for f in filters)
-            if part in merged:
-                merged[part][1][:] |= twice | (merged[part][0] & once)
-                merged[part][0][:] |= once
-            else:
-                merged[part] = once.copy(), twice.copy()
-    for part, (once, twice) in merged.items():
+        ranges, hashes = batch.column("range").to_numpy(), batch.column("hash").to_numpy()
+        known = batch.column("again").to_numpy(zero_copy_only=False)
+        for part in np.unique(ranges).tolist():
+            once, twice = filters.setdefault(part, (np.zeros(bits // 8, np.uint8), np.zeros(bits // 8, np.uint8)))
+            # A batch may bring a hash from several tasks.
+            own, first, times = np.unique(hashes[ranges == part], return_index=True, return_counts=True)
+            again = known[ranges == part][first] | (times > 1)
+            again |= np.logical_and.reduce([once[byte] & bit != 0 for byte, bit in _places(own, bits)])
+            for filled, values in ((once, own), (twice, own[again])):
+                for byte, bit in _places(values, bits):
+                    np.bitwise_or.at(filled, byte, bit)
+    for part, (once, twice) in filters.items():
         yield pa.record_batch({
-            "part": pa.array([part], pa.int32()), "once": pa.array([once.tobytes()], pa.binary()), "twice": pa.array([twice.tobytes()], pa.binary())})
+            "range": pa.array([part], pa.int32()), "once": pa.array([once.tobytes()], pa.binary()), "twice": pa.array([twice.tobytes()], pa.binary())})
 
 
 class Seen:
-    """Tells which hashes may be in a column of hashes."""
+    """Tells which hashes may be in a column of hashes; without filters, all may be."""
 
-    def __init__(self, bits: Broadcast) -> None:
-        self.bits = bits
+    def __init__(self, filters: Broadcast | None, bits: int) -> None:
+        self.filters, self.bits = filters, bits
 
     def has(self, hashes: np.ndarray) -> np.ndarray:
-        bits = np.frombuffer(self.bits.value, np.uint8)
-        return _has(bits, hashes) if len(bits) else np.zeros(len(hashes), bool)
+        if self.filters is None:
+            return np.ones(len(hashes), bool)
+        filters = np.frombuffer(self.filters.value, np.uint8)
+        begin = _range(hashes).astype(np.uint64) * np.uint64(self.bits // 8)
+        return np.logical_and.reduce([filters[begin + byte] & bit != 0 for byte, bit in _places(hashes, self.bits)])
 
     def __call__(self, column: str) -> Column:
         """The same as a Spark condition on ``column``."""
+        if self.filters is None:
+            return F.lit(True)
         return F.pandas_udf(lambda hashes: pd.Series(self.has(hashes.to_numpy())), "boolean")(column)
 
 
 def seen(hashes: DataFrame, again: bool) -> Seen:
-    """A filter of the only column of ``hashes``; ``again`` leaves out those that occur just once."""
-    filled = hashes.toDF("hash").mapInArrow(_fill, "part int, once binary, twice binary")
-    field = "twice" if again else "once"
-    parts = filled.repartition("part").mapInArrow(_unite, "part int, once binary, twice binary").select("part", field).collect()
-    return Seen(hashes.sparkSession.sparkContext.broadcast(b"".join(bytes(p[field]) for p in sorted(parts))))
+    """A filter of the only column of ``hashes``; ``again`` leaves out those that occur just once.
+
+    ``hashes`` is read twice and should be a stored table.
+    """
+    hashes = hashes.toDF("hash")
+    distinct = hashes.agg(F.approx_count_distinct("hash")).first()[0]
+    if distinct > MOST_HASHES:
+        return Seen(None, 0)
+    bits = min(_MOST_BITS, 1 << max(12, (16 * distinct // RANGES).bit_length()))
+    filled = hashes.mapInArrow(_distinct, "range int, hash long, again boolean").repartition(RANGES, "range").mapInArrow(
+        lambda batches: _fill(batches, bits), "range int, once binary, twice binary")
+    parts = {r[0]: bytes(r[1]) for r in filled.select("range", "twice" if again else "once").collect()}
+    empty = bytes(bits // 8)
+    return Seen(hashes.sparkSession.sparkContext.broadcast(b"".join(parts.get(i, empty) for i in range(RANGES))), bits)
