@@ -18,7 +18,7 @@ A store is a folder (in the cluster's shared storage) of tables:
   ``taken_out`` — the same for deliveries that were withdrawn.
 
 Version numbers come from the committed versions, so a run stopped part-way rewrites the same
-uncommitted version on restart. The result equals the batch study on all files received so far.
+uncommitted version on restart. Intermediate tables are removed once a refresh has ended. The result equals the batch study on all files received so far.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ from eventlens.operators.enrich import attach_windows, finish_windows, leg_windo
 from eventlens.operators.events import classify_legs, load_events
 from eventlens.operators.hedges import Hedge, NoHedge, get_hedge
 from eventlens.operators.stats import DEFAULT_OUTLIER_THRESHOLD, class_summary, flag_outliers
-from eventlens.session import path_exists, stored_side
+from eventlens.session import passing_tables, path_exists, stored_side
 from eventlens.plans.price_store import PriceStore
 from eventlens.plans.row_log import RowLog
 from eventlens.sources.csv import SUMMARY_FOLDER, write_csv
@@ -110,11 +110,13 @@ class IncrementalStudy:
 
     def add_legs(self, legs: DataFrame) -> None:
         """Store loaded legs; legs that are stored already change nothing."""
-        self._legs.add(legs)
+        with passing_tables(self.spark):
+            self._legs.add(legs)
 
     def add_bars(self, bars: DataFrame) -> None:
         """Store cleaned bar lines and merge them into the prices; stored lines change nothing."""
-        self.prices.merge(bars)
+        with passing_tables(self.spark):
+            self.prices.merge(bars)
 
     # Refresh ------------------------------------------------------------------------------
 
@@ -126,36 +128,37 @@ class IncrementalStudy:
         the previous version. The hedge and the flags are recomputed for all legs, from the
         benchmark's bars and the class moments. Returns the committed version.
         """
-        previous = self.current_version()
-        version = 0 if previous is None else previous + 1
-        legs = self.legs()
-        touched = touched_symbols.select("symbol").where(F.col("symbol").isNotNull()).distinct()
-        # The symbols of one batch: stored, so that a small list is broadcast.
-        touched = stored_side(touched, "touched-symbols")
-
-        windows = leg_windows(legs)
-        redo = windows.join(touched, "symbol", "left_semi")
-        recomputed, _ = stock_windows(redo, self.prices.prices(touched))
-        if previous is None:
-            stock = recomputed
-        else:
-            kept = self.spark.read.parquet(self._path(f"windows/v={previous}")).join(touched, "symbol", "left_anti")
-            stock = kept.unionByName(recomputed)
-        # Windows whose legs are gone (a replaced delivery) are dropped with a semi join.
-        stock = stock.join(windows, ["symbol", "ann_date", "eff_date"], "left_semi")
-        stock.write.mode("overwrite").parquet(self._path(f"windows/v={version}"))
-        stock = self.spark.read.parquet(self._path(f"windows/v={version}"))
-
-        priced = finish_windows(stock, self.prices.prices(), self._hedge, self._hedge_answers(windows))
-        enriched = attach_windows(classify_legs(legs), priced)
-        flagged = flag_outliers(enriched, self.threshold)
-        flagged.write.mode("overwrite").parquet(self._path(f"enriched/v={version}"))
-        if summary_dir is not None:
-            summary = class_summary(self.spark.read.parquet(self._path(f"enriched/v={version}")))
-            write_csv(summary, f"{summary_dir.rstrip('/')}/{SUMMARY_FOLDER}", single_file=True)
-        self.spark.createDataFrame([(version,)], "v bigint").write.mode("append").parquet(self._path("committed"))
-        log.info("refresh committed version %s", version)
-        return version
+        with passing_tables(self.spark):
+            previous = self.current_version()
+            version = 0 if previous is None else previous + 1
+            legs = self.legs()
+            touched = touched_symbols.select("symbol").where(F.col("symbol").isNotNull()).distinct()
+            # The symbols of one batch: stored, so that a small list is broadcast.
+            touched = stored_side(touched, "touched-symbols")
+
+            windows = leg_windows(legs)
+            redo = windows.join(touched, "symbol", "left_semi")
+            recomputed, _ = stock_windows(redo, self.prices.prices(touched))
+            if previous is None:
+                stock = recomputed
+            else:
+                kept = self.spark.read.parquet(self._path(f"windows/v={previous}")).join(touched, "symbol", "left_anti")
+                stock = kept.unionByName(recomputed)
+            # Windows whose legs are gone (a replaced delivery) are dropped with a semi join.
+            stock = stock.join(windows, ["symbol", "ann_date", "eff_date"], "left_semi")
+            stock.write.mode("overwrite").parquet(self._path(f"windows/v={version}"))
+            stock = self.spark.read.parquet(self._path(f"windows/v={version}"))
+
+            priced = finish_windows(stock, self.prices.prices(), self._hedge, self._hedge_answers(windows))
+            enriched = attach_windows(classify_legs(legs), priced)
+            flagged = flag_outliers(enriched, self.threshold)
+            flagged.write.mode("overwrite").parquet(self._path(f"enriched/v={version}"))
+            if summary_dir is not None:
+                summary = class_summary(self.spark.read.parquet(self._path(f"enriched/v={version}")))
+                write_csv(summary, f"{summary_dir.rstrip('/')}/{SUMMARY_FOLDER}", single_file=True)
+            self.spark.createDataFrame([(version,)], "v bigint").write.mode("append").parquet(self._path("committed"))
+            log.info("refresh committed version %s", version)
+            return version
 
     def _hedge_answers(self, windows: DataFrame) -> DataFrame | None:
         probes = self._hedge.probes(windows)

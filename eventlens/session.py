@@ -7,6 +7,9 @@ import os
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,9 +56,30 @@ def shared_dir(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or local).rstrip("/")
 
 
+_passing: ContextVar[str | None] = ContextVar("folder of passing tables", default=None)
+
+
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused path in the shared folder, for one run's output."""
-    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{_passing.get() or shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[str]:
+    """Remove the intermediate tables that the block stores, when it ends or fails.
+
+    They lie in one new folder, whose path is given. DataFrames made in the block may read these
+    tables, so write what is to last to a place of its own before the block ends. Blocks may be
+    nested; each removes its own tables only.
+    """
+    folder = fresh_folder(spark, "passing")
+    outer = _passing.set(folder)
+    try:
+        yield folder
+    finally:
+        _passing.reset(outer)
+        made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made, True)
 
 
 def checkpointed(df: DataFrame, name: str = "stage") -> DataFrame:

@@ -4,11 +4,14 @@ Spark's CSV defaults trim white space, drop sub-millisecond digits of timestamps
 quotes with a backslash. The options here keep every value as it was: nulls are written as
 nothing and empty strings as ``""``, spaces are kept, timestamps carry all six fractional
 digits, and doubles use Java's round-tripping text form.
+
+Each row is one line of a file, so several tasks can share a large file: line breaks within text are
+written as ``\\n`` and ``\\r``, and a backslash as two.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -33,10 +36,25 @@ CSV_OPTIONS = {
 # The reader maps both an unquoted empty field and a quoted "" to its null value unless the
 # quoted one is given a different stand-in, so it is read as a NUL character and mapped back.
 _EMPTY_STAND_IN = "\u0000"
-READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": _EMPTY_STAND_IN, "mode": "FAILFAST", "multiLine": "true"}
+READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": _EMPTY_STAND_IN, "mode": "FAILFAST"}
+
+
+def _on_one_line(text: Column) -> Column:
+    for plain, written in (("\\", r"\\"), ("\n", r"\n"), ("\r", r"\r")):
+        text = F.replace(text, F.lit(plain), F.lit(written))
+    return text
+
+
+def _with_line_breaks(text: Column) -> Column:
+    # Between two written backslashes, every other one starts a line break.
+    def broken(part: Column) -> Column:
+        return F.replace(F.replace(part, F.lit(r"\n"), F.lit("\n")), F.lit(r"\r"), F.lit("\r"))
+
+    return F.array_join(F.transform(F.split(text, r"\\\\"), broken), "\\")
+
 
-# Text may hold line breaks, so a file is read by one task; this bounds what that task gets.
-ROWS_PER_FILE = 1_000_000
+def _text_columns(schema: T.StructType) -> list[str]:
+    return [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -45,8 +63,9 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     ``single_file`` coalesces to one part file; use it only for small tables such as the
     per-class summary.
     """
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE).options(**CSV_OPTIONS).csv(path)
+    out = df.withColumns({c: _on_one_line(F.col(c)) for c in _text_columns(df.schema)})
+    out = out.coalesce(1) if single_file else out
+    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -59,9 +78,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         raw = spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
     except AnalysisException as e:
         raise DataQualityError(f"cannot read CSV folder {path}: {e}") from e
-    fixes = {
-        f.name: F.when(F.col(f.name) == _EMPTY_STAND_IN, F.lit("")).otherwise(F.col(f.name))
-        for f in schema.fields
-        if isinstance(f.dataType, T.StringType)
-    }
-    return raw.withColumns(fixes) if fixes else raw
+    return raw.withColumns({
+        c: F.when(F.col(c) == _EMPTY_STAND_IN, F.lit("")).otherwise(_with_line_breaks(F.col(c))) for c in _text_columns(schema)
+    })

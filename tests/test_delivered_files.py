@@ -8,10 +8,12 @@ import time
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventlens.errors import DataQualityError
 from eventlens.operators.quality import enrichment_coverage
 from eventlens.schemas import RAW_BARS_SCHEMA
+from eventlens.session import checkpointed, passing_tables, path_exists
 from eventlens.sources.bar_files import read_bar_files
 from eventlens.sources.csv import read_csv, write_csv
 
@@ -34,12 +36,41 @@ def test_bar_file_names_with_spaces_and_signs(spark, tmp_path, caplog):
 
 
 def test_csv_keeps_line_breaks(spark, tmp_path):
-    rows = [("one\ntwo", 1), ("one\r\ntwo", 2), ("one\rtwo", 3), ('"quoted"\n', 4)]
+    texts = ["one\ntwo", "one\r\ntwo", "one\rtwo", '"quoted"\n', "\n", "", None, r"C:\new\rows", "\\", "\\\\n", "\\\n", "ends in \\", r"\\\n", ',"\n\\"']
+    rows = [(t, n) for n, t in enumerate(texts)]
     df = spark.createDataFrame(rows, "text string, n int")
     write_csv(df, str(tmp_path / "out"))
     assert sorted(map(tuple, read_csv(spark, str(tmp_path / "out"), df.schema).collect()), key=lambda r: r[1]) == rows
 
 
+def test_several_tasks_read_one_csv_file(spark, tmp_path):
+    df = spark.range(20_000).select("id", F.concat(F.lit("line\n"), F.repeat(F.lit("x"), 40), F.col("id").cast("string")).alias("text"))
+    write_csv(df, str(tmp_path / "out"), single_file=True)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        back = read_csv(spark, str(tmp_path / "out"), df.schema)
+        assert back.select(F.spark_partition_id()).distinct().count() > 3
+        assert back.exceptAll(df).isEmpty() and back.count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_passing_tables_go_when_their_block_ends(spark):
+    lasting = checkpointed(spark.range(3), "lasting")
+    with passing_tables(spark) as outer:
+        own = checkpointed(spark.range(5), "own")
+        with passing_tables(spark) as inner:
+            assert checkpointed(own, "inner").count() == 5
+            assert inner.startswith(outer)
+        assert own.count() == 5 and not path_exists(spark, inner)
+    with pytest.raises(ZeroDivisionError), passing_tables(spark) as failed:
+        checkpointed(spark.range(1), "failed")
+        1 / 0
+    assert not path_exists(spark, outer) and not path_exists(spark, failed)
+    assert lasting.count() == 3
+
+
 def test_coverage_dates_do_not_follow_the_local_zone(spark, monkeypatch):
     monkeypatch.setenv("TZ", "America/New_York")
     time.tzset()
