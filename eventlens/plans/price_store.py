@@ -116,7 +116,8 @@ class PriceStore:
         if pairs is not None:
             kept = kept.join(pairs, ["bucket", "symbol", "date"], "left_anti")
         path = f"{self.root}/prices/v={version}"
-        _first_lines(kept.unionByName(fresh)).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+        # Dealt by bucket before prices are merged, so that stored prices move once, not for the merge and again for its files.
+        _first_lines(kept.unionByName(fresh).repartition("bucket")).write.mode("overwrite").partitionBy("bucket").parquet(path)
         written = [b for b in buckets if path_exists(self.spark, f"{path}/bucket={b}")]
         for bucket in set(buckets) - set(written):  # a bucket that has lost its last price
             self.spark.createDataFrame([], _PRICES).write.mode("overwrite").parquet(f"{path}/bucket={bucket}")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.operators.events import typed
-from eventlens.session import checkpointed, path_exists, stored_side
+from eventlens.session import path_exists, stored_side
 
 
 @dataclass
@@ -71,11 +71,13 @@ class RowLog:
         """
         known = batch.select(*[f.name for f in self.schema.fields if f.name in batch.columns])
         filled = self.spark.createDataFrame([], self.schema).unionByName(known, allowMissingColumns=True)
-        rows = checkpointed(typed(filled, self.schema).dropDuplicates(list(self.key)), "arrived-rows")
-        arrived = stored_side(rows.select("delivery_id").distinct(), "arrived-files")
+        rows = typed(filled, self.schema).dropDuplicates(list(self.key))
+        arrived = stored_side(batch.select("delivery_id").distinct(), "arrived-files")
         before = [r.v for r in self.files().join(arrived, "delivery_id", "left_semi").select("v").distinct().collect()]
         if before:
-            rows = rows.join(self.all_rows(versions=before).select(*self.key), list(self.key), "left_anti")
+            # Only stored rows of the files that came again are compared; the new rows are dealt once for both steps.
+            stored = self.all_rows(versions=before).select(*self.key).join(arrived, "delivery_id", "left_semi")
+            rows = rows.join(stored, list(self.key), "left_anti")
         version = self.version() + 1
         path = f"{self.path}/rows/v={version}"
         rows.write.mode("overwrite").parquet(path)

@@ -13,6 +13,7 @@ from eventlens.operators.events import load_events
 from eventlens.plans.incremental import IncrementalStudy
 from eventlens.plans.price_store import PriceStore
 from eventlens.plans.study import run_event_study
+from eventlens.session import passing_tables
 from eventlens.sources.tables import read_announcements, read_daily_bars
 from tests.compare import assert_same_rows
 
@@ -106,3 +107,12 @@ def test_withdrawn_files_leave_the_study_as_without_them(spark, tables, tmp_path
     assert len(store.versions()) == 3
     left = [t.join(out, "delivery_id", "left_anti") for t in tables]
     assert_same_rows(store.enriched().select(*COLUMNS), run_event_study(*left, report=False, run_summary=False).flagged.toPandas())
+
+
+def test_new_lines_are_stored_once(spark, tmp_path):
+    log = PriceStore(spark, str(tmp_path / "prices")).lines
+    with passing_tables(spark) as folder:
+        log.add(bars(spark, *((1, r, 0, "AA", 1.0, 1.0) for r in range(50))))
+        passing = spark.read.option("recursiveFileLookup", "true").schema("delivery_id bigint").parquet(folder).count()
+    assert log.rows().count() == 50
+    assert passing < 50  # a list of files, no second copy of their lines
