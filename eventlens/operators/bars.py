@@ -18,6 +18,7 @@ from eventlens import schemas as S
 from eventlens.errors import DataQualityError
 from eventlens.functions.returns import nan_to_null
 from eventlens.functions.text import normalize_symbol
+from eventlens.session import checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -126,6 +127,14 @@ def collapse_bars(bars: DataFrame, order_cols: Sequence[str] = S.BAR_ROW_KEY) ->
     )
 
 
+def stored_prices(bars: DataFrame) -> DataFrame:
+    """The price records of :func:`collapse_bars` as a stored table, for several steps that read them.
+
+    Records that ``bars`` holds already are not stored again.
+    """
+    return collapse_bars(bars) if "bar_rows" in bars.columns else checkpointed(collapse_bars(bars), "prices")
+
+
 def bars_profile(bars: DataFrame) -> DataFrame:
     """Row count, first and last timestamp and distinct non-null symbols of cleaned bars."""
     return bars.agg(

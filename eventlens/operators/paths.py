@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.returns import excess_return, holding_return
 from eventlens.operators.asof import sweep
-from eventlens.operators.bars import collapse_bars
+from eventlens.operators.bars import collapse_bars, stored_prices
 from eventlens.operators.enrich import leg_windows, stock_windows
 from eventlens.operators.hedges import DEFAULT_BENCHMARK, SingleBenchmarkHedge, normalize_symbol_text
 from eventlens.operators.stats import measurable_legs
@@ -70,7 +70,7 @@ def holding_values(windows: DataFrame, bars: DataFrame, benchmark: str = DEFAULT
     The benchmark counts at its last bar after the announcement and up to that date; without one the bar
     has no row.
     """
-    prices = checkpointed(collapse_bars(bars).select("symbol", "date", "open", "close", "bar_rows"), "prices")
+    prices = stored_prices(bars)
     numbered = bars_inside(windows, prices.select("symbol", "date", "close")).withColumn(
         "day", F.row_number().over(Window.partitionBy("classification", *WINDOW).orderBy("date")).cast("bigint"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventlens import schemas as S
 from eventlens.operators import changes, paths, quality, quarantine, revisions, stats, strategies
-from eventlens.operators.bars import load_bars
+from eventlens.operators.bars import load_bars, stored_prices
 from eventlens.operators.enrich import enrich_events
 from eventlens.operators.events import classify_legs, load_events
 from eventlens.operators.hedges import Hedge, NoHedge
@@ -35,6 +35,12 @@ def _priced(spark: SparkSession, data_dir: str, hedge: Hedge | None = None, diag
     return enrich_events(classify_legs(_legs(spark, data_dir)), _bars(spark, data_dir), hedge, diagnostics)
 
 
+def _priced_with_prices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Priced legs and the price records behind them, which are collapsed once for both."""
+    prices = stored_prices(_bars(spark, data_dir))
+    return enrich_events(classify_legs(_legs(spark, data_dir)), prices), prices
+
+
 def corrected_event_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The hedged study on each index change once, in the version delivered last.
 
@@ -72,7 +78,7 @@ def benchmark_gaps(spark: SparkSession, data_dir: str, benchmarks: tuple[str, ..
 
 def excess_return_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the excess return over QQQ builds up day by day, per class."""
-    return paths.excess_return_path(_priced(spark, data_dir), _bars(spark, data_dir), "QQQ")
+    return paths.excess_return_path(*_priced_with_prices(spark, data_dir), "QQQ")
 
 
 def beta_hedged_returns(spark: SparkSession, data_dir: str) -> DataFrame:
