@@ -95,8 +95,8 @@ def window_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily profit and drawdown of trading each index change once, in its latest version, against QQQ."""
     latest = changes.latest_versions(_legs(spark, data_dir), read_deliveries(spark, data_dir))
-    bars = _bars(spark, data_dir)
-    return strategies.strategy_backtest(enrich_events(classify_legs(latest), bars), bars)
+    prices = stored_prices(_bars(spark, data_dir))
+    return strategies.strategy_backtest(enrich_events(classify_legs(latest), prices), prices)
 
 
 def placebo_test(spark: SparkSession, data_dir: str) -> DataFrame:
