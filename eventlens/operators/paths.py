@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.returns import excess_return, holding_return
 from eventlens.operators.asof import sweep
-from eventlens.operators.bars import collapse_bars, stored_prices
+from eventlens.operators.bars import stored_prices
 from eventlens.operators.enrich import leg_windows, stock_windows
 from eventlens.operators.hedges import DEFAULT_BENCHMARK, SingleBenchmarkHedge, normalize_symbol_text
 from eventlens.operators.stats import measurable_legs
-from eventlens.session import checkpointed, stored_side
+from eventlens.session import stored_side
 
 WINDOW = ("ticker", "ann_date", "eff_date")
 
@@ -116,7 +116,7 @@ def beta_hedged_returns(
     or a benchmark that never moved. Running moments per ticker serve all its legs in one pass.
     """
     legs = measurable_legs(enriched)
-    closes = checkpointed(collapse_bars(bars).where("close > 0").select("symbol", "date", "close"), "closes")
+    closes = stored_prices(bars).where("close > 0").select("symbol", "date", "close")
     hedge = stored_side(closes.where(F.col("symbol") == normalize_symbol_text(benchmark)).select(
         "date", F.col("close").alias("hedge_close")))
     before = Window.partitionBy("symbol").orderBy("date")

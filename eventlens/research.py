@@ -83,7 +83,7 @@ def excess_return_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def beta_hedged_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legs hedged by their ticker's own sensitivity to QQQ before the announcement."""
-    found = paths.beta_hedged_returns(_priced(spark, data_dir), _bars(spark, data_dir), "QQQ")
+    found = paths.beta_hedged_returns(*_priced_with_prices(spark, data_dir), "QQQ")
     return found.select(*KEY, "ticker", "pairs", "beta", "stock_return", "hedge_return", "beta_excess_return")
 
 

@@ -22,7 +22,7 @@ def folder(spark, tmp_path_factory):
     return root
 
 
-@pytest.mark.parametrize("job, rows", [(research.excess_return_path, 3)])
+@pytest.mark.parametrize("job, rows", [(research.excess_return_path, 3), (research.beta_hedged_returns, 1)])
 def test_bar_lines_are_collapsed_once(spark, folder, monkeypatch, job, rows):
     collapsed, order = [], bars.input_order
     monkeypatch.setattr(bars, "input_order", lambda *given: collapsed.append(given) or order(*given))
