@@ -101,7 +101,7 @@ def strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def placebo_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Excess returns beside those of the same tickers in earlier windows, to tell an effect from chance."""
-    return strategies.placebo_test(_priced(spark, data_dir), _bars(spark, data_dir))
+    return strategies.placebo_test(*_priced_with_prices(spark, data_dir))
 
 
 def trade_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
