@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.operators.events import typed
+from eventlens.operators.quantiles import null_safe_join
 from eventlens.session import path_exists, stored_side
 
 
@@ -71,21 +72,26 @@ class RowLog:
         """
         known = batch.select(*[f.name for f in self.schema.fields if f.name in batch.columns])
         filled = self.spark.createDataFrame([], self.schema).unionByName(known, allowMissingColumns=True)
-        rows = typed(filled, self.schema).dropDuplicates(list(self.key))
-        arrived = stored_side(batch.select("delivery_id").distinct(), "arrived-files")
+        rows = typed(filled, self.schema)
+        # Only the keys are compared to find the files that bring a row twice; the rows of all others stay where they are.
+        times = batch.groupBy(*self.key).agg(F.count(F.lit(1)).alias("times"))
+        arrived = stored_side(times.groupBy("delivery_id").agg((F.max("times") > 1).alias("twice")), "arrived-files")
+        if not arrived.where("twice").isEmpty():
+            marked = null_safe_join(rows, arrived, ["delivery_id"])
+            rows = marked.where("NOT twice").unionByName(marked.where("twice").dropDuplicates(list(self.key))).drop("twice")
         before = [r.v for r in self.files().join(arrived, "delivery_id", "left_semi").select("v").distinct().collect()]
         if before:
-            # Only stored rows of the files that came again are compared; the new rows are dealt once for both steps.
+            # Only stored rows of the files that came again are compared.
             stored = self.all_rows(versions=before).select(*self.key).join(arrived, "delivery_id", "left_semi")
             rows = rows.join(stored, list(self.key), "left_anti")
         version = self.version() + 1
         path = f"{self.path}/rows/v={version}"
         rows.write.mode("overwrite").parquet(path)
-        held = self.spark.read.schema(self.schema).parquet(path).select(F.lit(version).cast("bigint").alias("v"), "delivery_id").distinct()
+        held = self.spark.read.schema(self.schema).parquet(path).select("delivery_id").distinct() if before else arrived.select("delivery_id")
         if held.isEmpty():
             return version - 1
         # One file, which appears whole or not at all.
-        held.coalesce(1).write.mode("append").parquet(f"{self.path}/files")
+        held.select(F.lit(version).cast("bigint").alias("v"), "delivery_id").coalesce(1).write.mode("append").parquet(f"{self.path}/files")
         return version
 
     def withdraw(self, deliveries: DataFrame) -> None:

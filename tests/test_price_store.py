@@ -116,3 +116,12 @@ def test_new_lines_are_stored_once(spark, tmp_path):
         passing = spark.read.option("recursiveFileLookup", "true").schema("delivery_id bigint").parquet(folder).count()
     assert log.rows().count() == 50
     assert passing < 50  # a list of files, no second copy of their lines
+
+
+def test_lines_stay_where_they_are_unless_their_file_repeats_some(spark, tmp_path):
+    log = PriceStore(spark, str(tmp_path / "prices")).lines
+    log.add(bars(spark, *((1, r, 0, "AA", 1.0, 1.0) for r in range(30))).repartition(3))
+    assert log.rows().select(F.input_file_name()).distinct().count() == 3
+    twice = bars(spark, (2, 0, 0, "AA", 1.0, 1.0), (3, 0, 0, "BB", 1.0, 1.0), (2, 0, 0, "AA", 1.0, 1.0), (2, 1, 0, "AA", 1.0, 1.0))
+    log.add(twice)
+    assert sorted((r.delivery_id, r.row_in_file) for r in log.rows(after=1).collect()) == [(2, 0), (2, 1), (3, 0)]
