@@ -138,7 +138,8 @@ class IncrementalStudy:
 
             windows = leg_windows(legs)
             redo = windows.join(touched, "symbol", "left_semi")
-            recomputed, _ = stock_windows(redo, self.prices.prices(touched))
+            # Many symbols of a bar file are in no leg: their prices are not read.
+            recomputed, _ = stock_windows(redo, self.prices.prices(redo))
             if previous is None:
                 stock = recomputed
             else:

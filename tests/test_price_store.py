@@ -125,3 +125,26 @@ def test_lines_stay_where_they_are_unless_their_file_repeats_some(spark, tmp_pat
     twice = bars(spark, (2, 0, 0, "AA", 1.0, 1.0), (3, 0, 0, "BB", 1.0, 1.0), (2, 0, 0, "AA", 1.0, 1.0), (2, 1, 0, "AA", 1.0, 1.0))
     log.add(twice)
     assert sorted((r.delivery_id, r.row_in_file) for r in log.rows(after=1).collect()) == [(2, 0), (2, 1), (3, 0)]
+
+
+def test_a_merge_does_not_write_many_stored_prices_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("eventlens.plans.price_store.FEW_RECORDS", 2)
+    monkeypatch.setattr("eventlens.plans.price_store.MOST_PARTS", 3)
+    store = PriceStore(spark, str(tmp_path / "prices"), buckets=1)
+    store.merge(bars(spark, *((5, i, i, "AA", 1.0, 1.0) for i in range(4))))
+    parts = []
+    for delivery in (4, 6, 3):
+        store.merge(bars(spark, (delivery, 0, 0, "AA", float(delivery), 9.0)))
+        parts.append([p.records for p in store._parts()[0]])
+    assert parts == [[4, 1], [4, 1, 1], [4]]
+    assert prices(store) == {("AA", 1): (3.0, 9.0, 4, 3, 0)} | {("AA", d): (1.0, 1.0, 1, 5, d - 1) for d in (2, 3, 4)}
+
+
+def test_parts_are_read_as_one_price_per_date(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("eventlens.plans.price_store.FEW_RECORDS", 0)
+    store = PriceStore(spark, str(tmp_path / "prices"), buckets=2)
+    for line in ((7, 1, 0, "AA", 7.0, None), (2, 5, 0, "AA", None, 2.0), (2, 4, 0, "AA", float("nan"), 4.0), (9, 0, 1, "AA", 9.0, 9.0)):
+        store.merge(bars(spark, line))
+    assert prices(store) == {("AA", 1): (None, 4.0, 3, 2, 4), ("AA", 2): (9.0, 9.0, 1, 9, 0)}
+    store.withdraw(spark.createDataFrame([(2,)], "delivery_id long"))
+    assert prices(store) == {("AA", 1): (7.0, None, 1, 7, 1), ("AA", 2): (9.0, 9.0, 1, 9, 0)}
