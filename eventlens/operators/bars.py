@@ -101,10 +101,10 @@ def input_order(bars: DataFrame, order_cols: Sequence[str] = S.BAR_ROW_KEY):
     return F.struct(F.col("open"), F.col("close"))
 
 
-def collapse_bars(bars: DataFrame, order_cols: Sequence[str] = S.BAR_ROW_KEY) -> DataFrame:
+def collapse_bars(bars: DataFrame, order_cols: Sequence[str] = S.BAR_ROW_KEY, also: Sequence[str] = ()) -> DataFrame:
     """One price record per (symbol, exact timestamp): the first line's prices and the count.
 
-    Output ``symbol, date, open, close, bar_rows``. Prices come from the first line in input
+    Output ``symbol, date, open, close, bar_rows`` and the columns in ``also``, from the first line, too. Prices come from the first line in input
     order, taken as they are (null, zero or negative; NaN counts as null) and never filled from
     another line;
     ``bar_rows`` counts every line of the pair. Bars with a null symbol are left out.
@@ -114,7 +114,7 @@ def collapse_bars(bars: DataFrame, order_cols: Sequence[str] = S.BAR_ROW_KEY) ->
     """
     require_price_columns(bars)
     if "bar_rows" in bars.columns:
-        return bars.where(F.col("symbol").isNotNull()).select("symbol", "date", "open", "close", "bar_rows")
+        return bars.where(F.col("symbol").isNotNull()).select("symbol", "date", "open", "close", "bar_rows", *also)
     order = input_order(bars, order_cols)
     return (
         bars.where(F.col("symbol").isNotNull())
@@ -123,16 +123,18 @@ def collapse_bars(bars: DataFrame, order_cols: Sequence[str] = S.BAR_ROW_KEY) ->
             F.min_by(nan_to_null("open"), order).alias("open"),
             F.min_by(nan_to_null("close"), order).alias("close"),
             F.count(F.lit(1)).alias("bar_rows"),
+            *[F.min_by(c, order).alias(c) for c in also],
         )
     )
 
 
-def stored_prices(bars: DataFrame) -> DataFrame:
+def stored_prices(bars: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """The price records of :func:`collapse_bars` as a stored table, for several steps that read them.
 
     Records that ``bars`` holds already are not stored again.
     """
-    return collapse_bars(bars) if "bar_rows" in bars.columns else checkpointed(collapse_bars(bars), "prices")
+    records = collapse_bars(bars, also=also)
+    return records if "bar_rows" in bars.columns else checkpointed(records, "prices")
 
 
 def bars_profile(bars: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.returns import excess_return, holding_return, nan_to_null
 from eventlens.operators.asof import sweep
-from eventlens.operators.bars import collapse_bars, input_order
+from eventlens.operators.bars import collapse_bars
 from eventlens.operators.enrich import leg_windows
 from eventlens.operators.hedges import DEFAULT_BENCHMARK, Hedge, SingleBenchmarkHedge, normalize_symbol_text
 from eventlens.operators.paths import WINDOW, holding_values
@@ -170,21 +170,23 @@ def trade_pressure(enriched: DataFrame, bars: DataFrame, days: int = 20) -> Data
     estimated trade are left out. Each action's legs are cut into fifths by pressure, where equal
     pressures stay together. The cuts are exact, yet no task puts a whole action in order.
     """
+    legs = checkpointed(measurable_legs(enriched).where(nan_to_null("trade_est_mm") > 0).select(
+        "action", "ticker", "ann_date", "trade_est_mm", "excess_return"), "legs-with-trades")
+    asked = stored_side(legs.select(F.col("ticker").alias("symbol"), F.col("ann_date").alias("date"), F.lit(1).alias("asked")).distinct())
     turnover = (
-        bars.where(F.col("symbol").isNotNull()).groupBy("symbol", "date")
-        .agg(F.min_by(F.struct("close", "volume"), input_order(bars)).alias("line"))
-        .where("line.close > 0 AND line.volume > 0")
-        .select("symbol", "date", (F.col("line.close") * F.col("line.volume")).alias("turnover"))
+        collapse_bars(bars, also=("volume",)).join(asked, "symbol", "left_semi").where("close > 0 AND volume > 0")
+        .select("symbol", "date", F.lit(0).alias("asked"), (F.col("close") * F.col("volume")).alias("turnover"))
     )
-    latest = Window.partitionBy("symbol").orderBy("date").rowsBetween(1 - days, 0)
-    usual = turnover.select("symbol", "date", F.lit(0).alias("asked"), F.struct(
-        F.avg("turnover").over(latest).alias("mean"), F.count("turnover").over(latest).alias("dates")).alias("usual"))
-    legs = measurable_legs(enriched).where(nan_to_null("trade_est_mm") > 0)
-    asked = legs.select(F.col("ticker").alias("symbol"), F.col("ann_date").alias("date")).distinct().withColumn("asked", F.lit(1))
+    latest = Window.partitionBy("symbol", "asked").orderBy("date").rowsBetween(1 - days, 0)
     so_far = Window.partitionBy("symbol").orderBy("date", "asked").rowsBetween(Window.unboundedPreceding, 0)
-    known = usual.unionByName(asked, allowMissingColumns=True).withColumn("usual", F.last("usual", ignorenulls=True).over(so_far)).where(
-        (F.col("asked") == 1) & (F.col("usual.dates") == days)).select(
-        F.col("symbol").alias("ticker"), F.col("date").alias("ann_date"), F.col("usual.mean").alias("usual"))
+    usual = F.when(F.col("asked") == 0, F.struct(F.avg("turnover").over(latest).alias("mean"), F.count("turnover").over(latest).alias("dates")))
+    # Dealt by symbol once for both windows.
+    known = (
+        turnover.unionByName(asked, allowMissingColumns=True).repartition("symbol").withColumn("usual", usual)
+        .withColumn("usual", F.last("usual", ignorenulls=True).over(so_far))
+        .where((F.col("asked") == 1) & (F.col("usual.dates") == days))
+        .select(F.col("symbol").alias("ticker"), F.col("date").alias("ann_date"), F.col("usual.mean").alias("usual"))
+    )
     pressed = checkpointed(legs.join(known, ["ticker", "ann_date"]).select(
         "action", "excess_return", (F.col("trade_est_mm") * 1_000_000 / F.col("usual")).alias("pressure")), "pressed-legs")
 

@@ -35,9 +35,9 @@ def _priced(spark: SparkSession, data_dir: str, hedge: Hedge | None = None, diag
     return enrich_events(classify_legs(_legs(spark, data_dir)), _bars(spark, data_dir), hedge, diagnostics)
 
 
-def _priced_with_prices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _priced_with_prices(spark: SparkSession, data_dir: str, also: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Priced legs and the price records behind them, which are collapsed once for both."""
-    prices = stored_prices(_bars(spark, data_dir))
+    prices = stored_prices(_bars(spark, data_dir), also)
     return enrich_events(classify_legs(_legs(spark, data_dir)), prices), prices
 
 
@@ -106,7 +106,7 @@ def placebo_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Excess returns by the size of the estimated index trade against the ticker's usual turnover."""
-    return strategies.trade_pressure(_priced(spark, data_dir), _bars(spark, data_dir))
+    return strategies.trade_pressure(*_priced_with_prices(spark, data_dir, ("volume",)))
 
 
 def result_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

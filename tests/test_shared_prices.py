@@ -28,3 +28,10 @@ def test_bar_lines_are_collapsed_once(spark, folder, monkeypatch, job, rows):
     monkeypatch.setattr(bars, "input_order", lambda *given: collapsed.append(given) or order(*given))
     assert job(spark, folder).count() == rows
     assert len(collapsed) == 1
+
+
+def test_trade_pressure_reads_bar_lines_once(spark, folder, monkeypatch):
+    loaded, load = [], research.load_bars
+    monkeypatch.setattr(research, "load_bars", lambda raw: loaded.append(raw) or load(raw))
+    assert research.trade_pressure(spark, folder).count() == 0  # no leg has an estimated trade
+    assert len(loaded) == 1
