@@ -8,7 +8,8 @@ window are a difference of two counts.
 
 Spark has no as-of join, and an inequality join would pair every probe with its symbol's whole
 history. Instead this is one sort-based sweep: collapsed bars and probes are unioned, partitioned
-by symbol and scanned once in each direction with running window frames (O(n) per partition).
+by symbol and scanned in time order with running window frames (O(n) per partition). Only the probes
+and the bars right behind one are then scanned backwards, so a long calendar is put in order once.
 Bars sort before probes at equal times, which makes the backward match inclusive and the forward
 match strict. Because bars are collapsed to one row per (symbol, timestamp) first and probes are
 deduplicated, a partition holds one symbol's calendar plus its distinct probe times, however many
@@ -17,23 +18,26 @@ bar files or repeated legs mention that symbol.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_BAR_FIELDS = ("date", "open", "close")
+BAR_FIELDS = ("date", "open", "close")
 
 
-def sweep(collapsed: DataFrame, probes: DataFrame) -> DataFrame:
+def sweep(collapsed: DataFrame, probes: DataFrame, bar_fields: Sequence[str] = BAR_FIELDS) -> DataFrame:
     """Attach forward and backward bar matches to each probe row.
 
     ``collapsed`` has ``symbol, date, open, close, bar_rows`` (one row per symbol and
     timestamp). ``probes`` has ``symbol`` and ``t`` plus any payload columns, which are kept.
     Returns the probe rows with ``next_bar`` (struct date/open/close of the first bar with
     ``date > t``), ``prev_bar`` (the last bar with ``date <= t``) and ``rows_through`` (bar lines
-    with ``date <= t``); the structs are null when no such bar exists.
+    with ``date <= t``); the structs are null when no such bar exists. ``bar_fields`` may add columns of
+    ``collapsed`` to them.
     """
     payload = [c for c in probes.columns if c not in ("symbol", "t")]
-    bar_struct = F.struct(*[F.col(c) for c in _BAR_FIELDS])
+    bar_struct = F.struct(*[F.col(c) for c in bar_fields])
     bar_rows = collapsed.select(
         "symbol",
         F.col("date").alias("t"),
@@ -51,11 +55,8 @@ def sweep(collapsed: DataFrame, probes: DataFrame) -> DataFrame:
         *payload,
     )
     both = bar_rows.unionByName(probe_rows)
-    upward = (
-        Window.partitionBy("symbol")
-        .orderBy(F.col("t").asc(), F.col("is_probe").asc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    in_order = Window.partitionBy("symbol").orderBy(F.col("t").asc(), F.col("is_probe").asc())
+    upward = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     downward = (
         Window.partitionBy("symbol")
         .orderBy(F.col("t").desc(), F.col("is_probe").desc())
@@ -66,11 +67,15 @@ def sweep(collapsed: DataFrame, probes: DataFrame) -> DataFrame:
         "t",
         "is_probe",
         *payload,
+        "bar",
         F.last("bar", ignorenulls=True).over(upward).alias("prev_bar"),
         F.sum("bar_rows").over(upward).alias("rows_through"),
-        F.last("bar", ignorenulls=True).over(downward).alias("next_bar"),
+        F.lag("is_probe").over(in_order).alias("_behind_probe"),
     )
-    return scanned.where(F.col("is_probe") == 1).drop("is_probe")
+    # The next bar of a probe is the first one behind it or behind the probes that follow it.
+    near = scanned.where((F.col("is_probe") == 1) | (F.col("_behind_probe") == 1))
+    found = near.withColumn("next_bar", F.last("bar", ignorenulls=True).over(downward))
+    return found.where(F.col("is_probe") == 1).select("symbol", "t", *payload, "prev_bar", "rows_through", "next_bar")
 
 
 def _legs_points(legs: DataFrame, time_col: str) -> DataFrame:

@@ -28,6 +28,7 @@ from eventlens.session import checkpointed
 
 log = logging.getLogger(__name__)
 
+WINDOW = ("symbol", "ann_date", "eff_date")
 DIAGNOSTIC_COLUMNS = ("found_entry_date", "found_exit_date", "ticker_has_bars")
 
 
@@ -81,23 +82,55 @@ def stock_windows(
         if extra_probes is not None
         else None
     )
+    return windows_of_bars(found.withColumns({
+        "bar_lines": F.col("rows_eff") - F.col("rows_ann"),
+        "ticker_has_bars": F.col("exit_bar").isNotNull() | F.col("after_eff_bar").isNotNull(),
+    })), answers
+
+
+def windows_of_bars(found: DataFrame) -> DataFrame:
+    """Stock-side results from each window's ``entry_bar``, ``exit_bar``, ``bar_lines`` and ``ticker_has_bars``."""
     valid = (
         F.col("entry_bar.date").isNotNull()
         & F.col("exit_bar.date").isNotNull()
         & (F.col("exit_bar.date") >= F.col("entry_bar.date"))
     )
-    stock = found.select(
+    return found.select(
         "symbol", "ann_date", "eff_date",
         valid.alias("valid"),
         F.col("entry_bar.date").alias("entry_date"),
         F.col("exit_bar.date").alias("exit_date"),
         F.col("entry_bar.open").alias("entry_open"),
         F.col("exit_bar.close").alias("exit_close"),
-        (F.col("rows_eff") - F.col("rows_ann")).alias("holding_period_trading_days"),
+        F.col("bar_lines").alias("holding_period_trading_days"),
         intraday_return("entry_bar.open", "entry_bar.close").alias("first_day_return"),
-        (F.col("exit_bar").isNotNull() | F.col("after_eff_bar").isNotNull()).alias("ticker_has_bars"),
+        "ticker_has_bars",
     )
-    return stock, answers
+
+
+def window_bars(windows: DataFrame, records: DataFrame) -> DataFrame:
+    """Each window's entry and exit bar by ``records``, in a form that :func:`merge_window_bars` joins.
+
+    ``records`` are price records with the place of their first line, as a price store has them.
+    """
+    place = ("delivery_id", "row_in_file")
+    swept = sweep(records, _window_probes(windows), ("date", *place, "open", "close"))
+    at_ann, at_eff = F.col("role") == 0, F.col("role") == 1
+    # Of bars at one time the first line counts: turned round, its place is the largest.
+    turned = F.struct("prev_bar.date", *[F.bitwise_not(F.coalesce(f"prev_bar.{c}", F.lit(-(2**63)))).alias(c) for c in place],
+                      "prev_bar.open", "prev_bar.close")
+    return swept.groupBy(*WINDOW).agg(
+        F.max(F.when(at_ann, F.col("next_bar"))).alias("entry_bar"),
+        F.max(F.when(at_eff & F.col("prev_bar").isNotNull(), turned)).alias("exit_bar"),
+        F.sum(F.when(at_eff, F.col("rows_through")).otherwise(-F.col("rows_through"))).alias("bar_lines"),
+        F.max(F.col("prev_bar").isNotNull() | F.col("next_bar").isNotNull()).alias("ticker_has_bars"))
+
+
+def merge_window_bars(parts: DataFrame) -> DataFrame:
+    """One row per window from rows that :func:`window_bars` made of separate lines."""
+    return parts.groupBy(*WINDOW).agg(
+        F.min("entry_bar").alias("entry_bar"), F.max("exit_bar").alias("exit_bar"),
+        F.sum("bar_lines").alias("bar_lines"), F.max("ticker_has_bars").alias("ticker_has_bars"))
 
 
 def finish_windows(

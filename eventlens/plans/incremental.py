@@ -7,9 +7,8 @@ A store is a folder (in the cluster's shared storage) of tables:
 * ``prices`` — bar lines, stored once by row, and one price record per symbol and timestamp, into
   which new lines are merged (:class:`~eventlens.plans.price_store.PriceStore`). A refresh reads the
   records of the symbols it needs, not the bar lines that earlier files brought.
-* ``windows/v=<n>`` — stock-side as-of results per distinct ``(ticker, ann_date, eff_date)``.
-  A new version recomputes only the windows of tickers that received new legs or bars and
-  copies the rest.
+* ``windows/v=<n>`` — entry and exit bar and the lines between them per distinct ``(ticker, ann_date,
+  eff_date)``. A new version joins those of the last one with what newly stored bar lines change.
 * ``enriched/v=<n>`` — every leg with the enrichment columns and ``is_outlier``; the hedge is
   recomputed from the benchmark's own bars only (its calendar bounds that work) and the flags
   from per-class moments.
@@ -33,17 +32,27 @@ from eventlens import schemas as S
 from eventlens.functions.dates import zoneless
 from eventlens.operators.asof import sweep
 from eventlens.operators.bars import collapse_bars, load_bars
-from eventlens.operators.enrich import attach_windows, finish_windows, leg_windows, stock_windows
+from eventlens.operators.enrich import (
+    WINDOW,
+    attach_windows,
+    finish_windows,
+    leg_windows,
+    merge_window_bars,
+    window_bars,
+    windows_of_bars,
+)
 from eventlens.operators.events import classify_legs, load_events
 from eventlens.operators.hedges import Hedge, NoHedge, get_hedge
 from eventlens.operators.stats import DEFAULT_OUTLIER_THRESHOLD, class_summary, flag_outliers
-from eventlens.session import passing_tables, path_exists, stored_side
+from eventlens.session import checkpointed, passing_tables, path_exists, stored_side
 from eventlens.plans.price_store import PriceStore
 from eventlens.plans.row_log import RowLog
 from eventlens.sources.csv import SUMMARY_FOLDER, write_csv
 
 log = logging.getLogger(__name__)
 
+_COMMITTED = "v bigint, legs_version bigint, lines_version bigint"
+
 
 @dataclass
 class IncrementalStudy:
@@ -120,35 +129,50 @@ class IncrementalStudy:
 
     # Refresh ------------------------------------------------------------------------------
 
-    def refresh(self, touched_symbols: DataFrame, summary_dir: str | None = None) -> int:
+    def _covered(self) -> tuple[int, int]:
+        """The versions of the stored legs and bar lines that the last refresh has seen."""
+        path = self._path("committed")
+        if not path_exists(self.spark, path):
+            return 0, 0
+        marks = self.spark.read.schema(_COMMITTED).parquet(path)
+        return tuple(v or 0 for v in marks.agg(F.max("legs_version"), F.max("lines_version")).first())
+
+    def is_behind(self) -> bool:
+        """Whether legs or bar lines were stored that no refresh has seen."""
+        return self._covered() != (self._legs.version(), self.prices.lines.version())
+
+    def refresh(self, touched_symbols: DataFrame | None = None, summary_dir: str | None = None) -> int:
         """Recompute what the newly stored rows can change and commit a new version.
 
-        ``touched_symbols`` (column ``symbol``) lists the tickers that received new legs or
-        bars. Their windows are re-swept against their own bars; other windows are copied from
-        the previous version. The hedge and the flags are recomputed for all legs, from the
-        benchmark's bars and the class moments. Returns the committed version.
+        Windows new to the store are looked up in all prices of their tickers, and so are those of
+        ``touched_symbols`` (column ``symbol``), if given. The others only meet the bar lines stored since
+        the last refresh, so its cost follows what has arrived. The hedge and the flags are recomputed
+        for all legs, from the benchmark's bars and the class moments. Returns the committed version.
         """
         with passing_tables(self.spark):
             previous = self.current_version()
             version = 0 if previous is None else previous + 1
+            self.prices.catch_up()
+            seen, stored = self._covered(), (self._legs.version(), self.prices.lines.version())
             legs = self.legs()
-            touched = touched_symbols.select("symbol").where(F.col("symbol").isNotNull()).distinct()
-            # The symbols of one batch: stored, so that a small list is broadcast.
-            touched = stored_side(touched, "touched-symbols")
-
-            windows = leg_windows(legs)
-            redo = windows.join(touched, "symbol", "left_semi")
-            # Many symbols of a bar file are in no leg: their prices are not read.
-            recomputed, _ = stock_windows(redo, self.prices.prices(redo))
-            if previous is None:
-                stock = recomputed
+            windows = checkpointed(leg_windows(legs), "windows")
+
+            before = self._path(f"windows/v={previous}")
+            if previous is None or "bar_lines" not in self.spark.read.parquet(before).columns:
+                found = window_bars(windows, self.prices.prices(windows))
             else:
-                kept = self.spark.read.parquet(self._path(f"windows/v={previous}")).join(touched, "symbol", "left_anti")
-                stock = kept.unionByName(recomputed)
-            # Windows whose legs are gone (a replaced delivery) are dropped with a semi join.
-            stock = stock.join(windows, ["symbol", "ann_date", "eff_date"], "left_semi")
-            stock.write.mode("overwrite").parquet(self._path(f"windows/v={version}"))
-            stock = self.spark.read.parquet(self._path(f"windows/v={version}"))
+                # Windows whose legs are gone (a withdrawn delivery) are dropped with a semi join.
+                kept = self.spark.read.parquet(before).join(windows, list(WINDOW), "left_semi")
+                if touched_symbols is not None:
+                    kept = kept.join(stored_side(touched_symbols.select("symbol").distinct(), "touched-symbols"), "symbol", "left_anti")
+                kept = checkpointed(kept, "kept-windows")
+                fresh = stored_side(windows.join(kept, list(WINDOW), "left_anti"), "fresh-windows")
+                found = kept.unionByName(window_bars(fresh, self.prices.prices(fresh)))
+                if stored[1] > seen[1]:
+                    found = found.unionByName(window_bars(kept.select(*WINDOW), self.prices.news(seen[1], kept)))
+                found = merge_window_bars(found)
+            found.write.mode("overwrite").parquet(self._path(f"windows/v={version}"))
+            stock = windows_of_bars(self.spark.read.parquet(self._path(f"windows/v={version}")))
 
             priced = finish_windows(stock, self.prices.prices(), self._hedge, self._hedge_answers(windows))
             enriched = attach_windows(classify_legs(legs), priced)
@@ -157,7 +181,7 @@ class IncrementalStudy:
             if summary_dir is not None:
                 summary = class_summary(self.spark.read.parquet(self._path(f"enriched/v={version}")))
                 write_csv(summary, f"{summary_dir.rstrip('/')}/{SUMMARY_FOLDER}", single_file=True)
-            self.spark.createDataFrame([(version,)], "v bigint").write.mode("append").parquet(self._path("committed"))
+            self.spark.createDataFrame([(version, *stored)], _COMMITTED).write.mode("append").parquet(self._path("committed"))
             log.info("refresh committed version %s", version)
             return version
 
@@ -215,18 +239,21 @@ class IncrementalStudy:
         if received_until is not None:
             pending = pending.where(F.col("received_at") <= zoneless(received_until))
         pending = pending.join(self.processed().select("delivery_id"), "delivery_id", "left_anti")
-        pending = pending.select("delivery_id", "kind")
-        if pending.limit(1).count() == 0:
-            return self.enriched()
+        with passing_tables(self.spark):
+            # Stored, so that a list of files is broadcast and the raw rows stay where they are.
+            self._process(stored_side(pending.select("delivery_id", "kind"), "pending"), announcements, raw_bars, summary_dir)
+        return self.enriched()
+
+    def _process(self, pending: DataFrame, announcements: DataFrame, raw_bars: DataFrame, summary_dir: str | None) -> None:
+        if pending.isEmpty():
+            return
         new_events = pending.where(F.col("kind") == "events").select("delivery_id")
         new_bar_files = pending.where(F.col("kind") == "bars").select("delivery_id")
         legs = load_events(announcements.join(new_events, "delivery_id", "left_semi"))
         bars = load_bars(raw_bars.join(new_bar_files, "delivery_id", "left_semi"))
         self.add_legs(legs)
         self.add_bars(bars)
-        touched = legs.select(F.col("ticker").alias("symbol")).unionByName(bars.select("symbol"))
-        version = self.refresh(touched, summary_dir)
+        version = self.refresh(summary_dir=summary_dir)
         pending.select("delivery_id", F.lit(version).cast("bigint").alias("v")).write.mode("append").parquet(
             self._path("processed")
         )
-        return self.enriched()

@@ -109,6 +109,19 @@ class PriceStore:
         buckets = [r.bucket for r in symbols.select(self._bucket()).distinct().collect()]
         return self._read(buckets, symbols)
 
+    def news(self, after: int, symbols: DataFrame) -> DataFrame:
+        """Price records of ``symbols`` made from the lines of the versions ``after`` one alone.
+
+        A merge that only added parts has written these records already.
+        """
+        symbols = stored_side(symbols.select("symbol").distinct(), "symbols")
+        parts = self._state().where((F.col("lines_version") > after) & F.col("bucket").isNotNull()).collect()
+        if parts and all(part.adds for part in parts):
+            found = self.spark.read.schema(_PRICES).parquet(*(f"{self.root}/prices/v={part.v}/bucket={part.bucket}" for part in parts))
+            found = found.join(symbols, "symbol", "left_semi")
+            return found if len({part.v for part in parts}) == 1 else _first_lines(found)
+        return _first_lines(self._as_records(self.lines.rows(after)).join(symbols, "symbol", "left_semi"))
+
     def merge(self, bars: DataFrame) -> None:
         """Take in cleaned bar lines; lines that are stored already change nothing."""
         self.lines.add(bars)

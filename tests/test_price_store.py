@@ -148,3 +148,32 @@ def test_parts_are_read_as_one_price_per_date(spark, tmp_path, monkeypatch):
     assert prices(store) == {("AA", 1): (None, 4.0, 3, 2, 4), ("AA", 2): (9.0, 9.0, 1, 9, 0)}
     store.withdraw(spark.createDataFrame([(2,)], "delivery_id long"))
     assert prices(store) == {("AA", 1): (7.0, None, 1, 7, 1), ("AA", 2): (9.0, 9.0, 1, 9, 0)}
+
+
+def test_row_numbers_far_apart_are_told_apart(spark, tmp_path):
+    log = PriceStore(spark, str(tmp_path / "prices")).lines
+    log.add(bars(spark, *((1, r, 0, "AA", 1.0, 1.0) for r in (0, 63, 64, 127, 128, 63, 2**40, 2**40 + 64))))
+    assert sorted(r.row_in_file for r in log.rows().collect()) == [0, 63, 64, 127, 128, 2**40, 2**40 + 64]
+
+
+def test_a_refresh_reads_no_earlier_prices_of_known_windows(spark, tmp_path, monkeypatch):
+    store = IncrementalStudy(spark, str(tmp_path / "store"), hedge="no_hedge")
+    # A leg made up for the test.
+    store.add_legs(spark.sql("""SELECT 1L AS delivery_id, 2L AS sheet_row, 'add' AS action, 'AA' AS ticker, 'annual' AS event_type,
+        (SELECT min(date) FROM {b}) AS ann_date, (SELECT max(date) FROM {b}) AS eff_date""", b=bars(spark, (0, 0, 0, "AA", 0.0, 0.0), (0, 1, 5, "AA", 0.0, 0.0))))
+    store.add_bars(bars(spark, (5, 0, 1, "AA", 10.0, 11.0), (5, 1, 4, "AA", 12.0, 13.0)))
+    store.refresh()
+    asked, prices_of = [], PriceStore.prices
+    monkeypatch.setattr(PriceStore, "prices", lambda self, symbols=None: asked.append(symbols and symbols.count()) or prices_of(self, symbols))
+
+    def stored():
+        return [(r.entry_open, r.exit_close, r.holding_period_trading_days) for r in store.enriched().collect()]
+
+    assert stored() == [(10.0, 13.0, 2)]
+    store.add_bars(bars(spark, (4, 0, 1, "AA", 20.0, 21.0), (6, 0, 4, "AA", 30.0, 31.0)))  # the first file of a day counts
+    store.refresh()
+    assert stored() == [(20.0, 13.0, 4)]
+    store.add_bars(bars(spark, (3, 7, 4, "AA", 40.0, 41.0), (3, 8, 5, "BB", 50.0, 51.0)))
+    store.refresh()
+    assert stored() == [(20.0, 41.0, 5)]
+    assert set(asked) == {0, None}
