@@ -27,7 +27,7 @@ from eventlens.session import path_exists, stored_side
 
 @dataclass
 class RowLog:
-    """Rows of ``schema`` under ``path``, told apart by ``key``, which begins with ``delivery_id``."""
+    """Rows of ``schema`` under ``path``, told apart by ``key``: ``delivery_id``, the row's number, and others if any."""
 
     spark: SparkSession
     path: str
@@ -65,6 +65,18 @@ class RowLog:
         gone = self.withdrawn()
         return rows if gone.isEmpty() else rows.join(gone, "delivery_id", "left_anti")
 
+    def _arrived(self, batch: DataFrame) -> DataFrame:
+        """``delivery_id`` of the files in ``batch`` and whether one brings a row ``twice``.
+
+        64 neighbouring row numbers share one group, in which each sets a bit of its own: with fewer bits than
+        rows, a number came again. Rows of a file lie together, so few groups leave their task.
+        """
+        file, number, *others = self.key
+        bit = F.coalesce(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(number, F.lit(64)).cast("int")), F.lit(1).cast("bigint"))
+        groups = batch.groupBy(file, *others, F.shiftright(number, 6).alias("_group")).agg(
+            (F.bit_count(F.bit_or(bit)) < F.count(F.lit(1))).alias("twice"))
+        return groups.groupBy(file).agg(F.max("twice").alias("twice"))
+
     def add(self, batch: DataFrame) -> int:
         """Store the rows of ``batch`` that are not stored yet; returns the last version.
 
@@ -74,8 +86,7 @@ class RowLog:
         filled = self.spark.createDataFrame([], self.schema).unionByName(known, allowMissingColumns=True)
         rows = typed(filled, self.schema)
         # Only the keys are compared to find the files that bring a row twice; the rows of all others stay where they are.
-        times = batch.groupBy(*self.key).agg(F.count(F.lit(1)).alias("times"))
-        arrived = stored_side(times.groupBy("delivery_id").agg((F.max("times") > 1).alias("twice")), "arrived-files")
+        arrived = stored_side(self._arrived(batch), "arrived-files")
         if not arrived.where("twice").isEmpty():
             marked = null_safe_join(rows, arrived, ["delivery_id"])
             rows = marked.where("NOT twice").unionByName(marked.where("twice").dropDuplicates(list(self.key))).drop("twice")

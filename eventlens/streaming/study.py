@@ -2,8 +2,10 @@
 
 Two streams, one over arriving announcement files and one over arriving bar files, feed an
 :class:`~eventlens.plans.incremental.IncrementalStudy` store. Each micro-batch stores its legs or
-bars (replacing its deliveries' rows if replayed) and refreshes what they can change: the
-windows of touched tickers, then the hedge, flags and summary for all legs. Bars that arrive
+bars (rows that are stored already change nothing). Once both streams have taken in what has
+landed, one refresh brings up to date what it can change: the windows of touched tickers, then
+the hedge, flags and summary for all legs. The store knows which rows no refresh has seen, so a
+stop in between loses none. Bars that arrive
 long after their legs re-price them, and a class whose mean or deviation moves is re-flagged.
 The streams share one store, so they run one after another (``available_now`` triggers), never
 at the same time.
@@ -12,7 +14,6 @@ at the same time.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventlens import schemas as S
 from eventlens.operators.bars import load_bars
@@ -37,14 +38,10 @@ def run_study_streams(
     root = checkpoint_root.rstrip("/")
 
     def legs_batch(batch: DataFrame, batch_id: int) -> None:
-        legs = load_events(batch)
-        store.add_legs(legs)
-        store.refresh(legs.select(F.col("ticker").alias("symbol")), summary_dir)
+        store.add_legs(load_events(batch))
 
     def bars_batch(batch: DataFrame, batch_id: int) -> None:
-        bars = load_bars(batch)
-        store.add_bars(bars)
-        store.refresh(bars.select("symbol"), summary_dir)
+        store.add_bars(load_bars(batch))
 
     for landing, schema, handler, name in (
         (announcements_landing, S.ANNOUNCEMENTS_SCHEMA, legs_batch, "announcements"),
@@ -58,3 +55,5 @@ def run_study_streams(
             .start()
         )
         query.awaitTermination()
+    if store.current_version() is None or store.is_behind():
+        store.refresh(summary_dir=summary_dir)

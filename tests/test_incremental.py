@@ -104,3 +104,4 @@ def test_study_streams_equal_the_batch_study(spark, tables, batch, tmp_path):
         land_bars()
         run_study_streams(spark, ann_landing, bar_landing, store, str(tmp_path / "ck"))
     assert_same_rows(store.enriched().select(*COLUMNS), batch)
+    assert len(store.versions()) == 2  # one refresh for all that landed together
